@@ -296,20 +296,26 @@ def overall_kpis(t: DataFrame) -> DataFrame:
 def overall_kpis_approx(t: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Headline figures with HyperLogLog distinct counts; the other figures are exact.
 
-    Each sketch is computed in its own one-row aggregate: a single aggregate
-    holding four large sketches generates an unwieldy buffer.
+    The four sketches are computed over one exploded stream, one sketch per
+    group, so no single aggregation buffer holds four large sketches.
     """
-    exact = _kpi_row(t, lambda *c: F.lit(None).cast("long"))
-    sketches = {
-        "total_titulares": F.struct("nome_titular", "final_cartao"),
-        "total_categorias": F.col("categoria"),
-        "total_estabelecimentos": F.col("descricao"),
-        "dias_com_transacao": F.col("data_compra"),
-    }
-    row = exact.drop(*sketches)
-    for name, target in sketches.items():
-        row = row.crossJoin(t.agg(F.approx_count_distinct(target, rsd).alias(name)))
-    return row.select(*[F.col(c).cast("long").alias(c) if c in _COUNT_KPIS else F.col(c) for c in KPI_COLUMNS])
+    exact = overall_kpis(t.limit(0)).schema  # column types of the exact row
+    wide = _kpi_row(t, lambda *c: F.lit(None).cast("long")).drop(*_SKETCHED).first().asDict()
+    kinds = F.explode(F.array(
+        F.struct(F.lit("total_titulares").alias("k"), F.xxhash64("nome_titular", "final_cartao").alias("v")),
+        F.struct(F.lit("total_categorias").alias("k"), F.xxhash64("categoria").alias("v")),
+        F.struct(F.lit("total_estabelecimentos").alias("k"), F.xxhash64("descricao").alias("v")),
+        F.struct(F.lit("dias_com_transacao").alias("k"), F.xxhash64("data_compra").alias("v")),
+    ))
+    sketches = t.select(kinds.alias("s")).groupBy("s.k").agg(F.approx_count_distinct("s.v", rsd).alias("n"))
+    wide.update({k: 0 for k in _SKETCHED})
+    for r in sketches.collect():
+        wide[r["k"]] = r["n"]
+    row = tuple(wide.get(c) for c in KPI_COLUMNS)
+    return t.sparkSession.createDataFrame([row], exact)
+
+
+_SKETCHED = ["total_titulares", "total_categorias", "total_estabelecimentos", "dias_com_transacao"]
 
 
 def overall_kpis_long(t: DataFrame) -> DataFrame:
