@@ -13,6 +13,30 @@ RATE = "decimal(10,4)"
 _NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+def keep_number_chars(raw: Column) -> Column:
+    """Delete every character except digits, '.', ',' and '-'."""
+    return F.regexp_replace(raw, r"[^0-9.,\-]", "")
+
+
+def decimal_mark_to_dot(kept: Column) -> Column:
+    """Resolve the decimal mark of text holding only digits, '.', ',' and '-'."""
+    brazilian = kept.rlike(r",[^.]*$")
+    return F.when(brazilian, F.translate(F.regexp_replace(kept, r"\.", ""), ",", ".")).otherwise(
+        F.regexp_replace(kept, ",", "")
+    )
+
+
+def number_from_text(text: Column, decimal_type: str = MONEY) -> Column:
+    """Normalized number text to ``decimal_type``; NULL when malformed, an error when out of range."""
+    value = text.try_cast(decimal_type)
+    return F.when(
+        text.rlike(_NUMBER),
+        F.when(value.isNotNull(), value).otherwise(
+            F.raise_error(F.concat(F.lit(f"amount out of range for {decimal_type}: "), text)).cast(decimal_type)
+        ),
+    )
+
+
 def normalize_number_text(raw: Column) -> Column:
     """Keep digits, '.', ',' and '-'; the later of ',' and '.' is the decimal mark.
 
@@ -20,11 +44,7 @@ def normalize_number_text(raw: Column) -> Column:
     thousands separators and the comma is the decimal mark. Otherwise commas
     are thousands separators. A lone separator is therefore always decimal.
     """
-    kept = F.regexp_replace(raw, r"[^0-9.,\-]", "")
-    brazilian = kept.rlike(r",[^.]*$")
-    return F.when(brazilian, F.translate(F.regexp_replace(kept, r"\.", ""), ",", ".")).otherwise(
-        F.regexp_replace(kept, ",", "")
-    )
+    return decimal_mark_to_dot(keep_number_chars(raw))
 
 
 def parse_amount(raw: Column, decimal_type: str = MONEY) -> Column:
@@ -33,12 +53,4 @@ def parse_amount(raw: Column, decimal_type: str = MONEY) -> Column:
     A well-formed number too large for ``decimal_type`` raises an error instead
     of silently turning into NULL.
     """
-    text = normalize_number_text(raw)
-    well_formed = ~is_missing(raw) & text.rlike(_NUMBER)
-    value = text.try_cast(decimal_type)
-    return F.when(
-        well_formed,
-        F.when(value.isNotNull(), value).otherwise(
-            F.raise_error(F.concat(F.lit(f"amount out of range for {decimal_type}: "), raw)).cast(decimal_type)
-        ),
-    )
+    return F.when(~is_missing(raw), number_from_text(normalize_number_text(raw), decimal_type))

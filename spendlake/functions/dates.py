@@ -13,14 +13,14 @@ _DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 def parse_purchase_date(raw: Column) -> Column:
     """Day-first ``d/M/yyyy`` text to DATE; NULL when missing, malformed, impossible or out of range."""
-    text = strip(raw)
-    parsed = F.try_to_date(text, "d/M/yyyy")
-    ok = (
-        ~is_missing(raw)
-        & text.rlike(_DAY_FIRST)
-        & parsed.between(F.lit(MIN_PURCHASE_DATE).cast("date"), F.lit(MAX_PURCHASE_DATE).cast("date"))
-    )
-    return F.when(ok, parsed)
+    return parse_stripped_date(strip(raw), is_missing(raw))
+
+
+def parse_stripped_date(text: Column, missing: Column) -> Column:
+    """``parse_purchase_date`` for text already stripped, given whether the landed field was missing."""
+    parsed = F.when(~missing & text.rlike(_DAY_FIRST), F.try_to_date(text, "d/M/yyyy"))
+    lo, hi = F.lit(MIN_PURCHASE_DATE).cast("date"), F.lit(MAX_PURCHASE_DATE).cast("date")
+    return F.when(parsed.between(lo, hi), parsed)
 
 
 def weekday_name(d: Column) -> Column:

@@ -34,8 +34,8 @@ from spendlake.constants import (
     UNCATEGORIZED,
     UNKNOWN_MERCHANT,
 )
-from spendlake.functions.amounts import MONEY, RATE, parse_amount
-from spendlake.functions.dates import calendar_columns, parse_purchase_date
+from spendlake.functions.amounts import MONEY, RATE, decimal_mark_to_dot, keep_number_chars, number_from_text, parse_amount
+from spendlake.functions.dates import calendar_columns, parse_purchase_date, parse_stripped_date
 from spendlake.functions.installments import installment_parts
 from spendlake.functions.text import clean_text, col_or_null, is_missing, strip
 from spendlake.operators.joins import flag_membership
@@ -99,44 +99,74 @@ def apply_row_rules(raw: DataFrame) -> DataFrame:
     Keeps the landed fields in the struct ``landed``. Amounts are parsed only
     for lines that survive the row-local rules, so a removed line can never
     fail the job with an out-of-range amount.
+
+    The work is split into steps that each append columns (missing flags and
+    stripped text, then cleaned values, then rules, then amounts) and are
+    pruned once at the end. Each intermediate column is used several times,
+    so Spark keeps the steps apart and evaluates every expression once; and
+    because each step reads all columns of the previous one, whole-stage
+    code generation gives each step its own method instead of one method too
+    large to compile.
     """
     cols = raw.columns
-    f = {name: col_or_null(name, cols) for name in STATEMENT_FIELDS}
-    data = parse_purchase_date(f["data_compra"])
-    merchant = normalize_merchant(clean_text(f["descricao"]))
-    pre_rule = (
-        F.when(is_blank_line(cols), F.lit(RULE_BLANK))
-        .when(data.isNull(), F.lit(RULE_BAD_DATE))
-        .when(is_bill_payment(merchant), F.lit(RULE_BILL_PAYMENT))
-    )
     passthrough = [c for c in cols if c not in STATEMENT_FIELDS]
-    out = raw.select(
-        *passthrough,
-        F.struct(*[f[n].alias(n) for n in STATEMENT_FIELDS]).alias("landed"),
-        data.alias("data_compra"),
-        clean_text(f["nome_titular"]).alias("nome_titular"),
-        clean_text(f["final_cartao"]).alias("final_cartao"),
-        default_category(clean_text(f["categoria"])).alias("categoria"),
-        merchant.alias("descricao"),
-        clean_text(f["parcela"]).alias("parcela"),
-        pre_rule.alias("_pre_rule"),
+    text_fields = ["data_compra", "nome_titular", "final_cartao", "categoria", "descricao", "parcela"]
+    amounts = {"valor_usd": MONEY, "cotacao": RATE, "valor_brl": MONEY}
+    df = raw.select(*passthrough, *[col_or_null(f, cols).alias(f"_l_{f}") for f in STATEMENT_FIELDS])
+    df = df.select(
+        "*",
+        *[is_missing(F.col(f"_l_{f}")).alias(f"_m_{f}") for f in STATEMENT_FIELDS],
+        *[strip(F.col(f"_l_{f}")).alias(f"_s_{f}") for f in text_fields],
     )
-    live = F.col("_pre_rule").isNull()
-    return out.select(
+
+    def cleaned(f: str) -> Column:
+        return F.when(F.col(f"_m_{f}"), F.lit("")).otherwise(F.col(f"_s_{f}"))
+
+    blank = F.lit(True)
+    for f in STATEMENT_FIELDS:
+        blank = blank & F.col(f"_m_{f}")
+    df = df.select(
         "*",
-        F.when(live, parse_amount(F.col("landed.valor_usd"), MONEY)).alias("valor_usd"),
-        F.when(live, parse_amount(F.col("landed.cotacao"), RATE)).alias("cotacao"),
-        F.when(live, parse_amount(F.col("landed.valor_brl"), MONEY)).alias("valor_brl"),
+        parse_stripped_date(F.col("_s_data_compra"), F.col("_m_data_compra")).alias("data_compra"),
+        cleaned("nome_titular").alias("nome_titular"),
+        cleaned("final_cartao").alias("final_cartao"),
+        default_category(cleaned("categoria")).alias("categoria"),
+        normalize_merchant(cleaned("descricao")).alias("descricao"),
+        cleaned("parcela").alias("parcela"),
+        blank.alias("_blank"),
+    )
+    pre_rule = (
+        F.when(F.col("_blank"), F.lit(RULE_BLANK))
+        .when(F.col("data_compra").isNull(), F.lit(RULE_BAD_DATE))
+        .when(is_bill_payment(F.col("descricao")), F.lit(RULE_BILL_PAYMENT))
+    )
+    df = df.select("*", pre_rule.alias("_pre_rule"))
+    live = F.col("_pre_rule").isNull()
+    df = df.select(
+        "*", *[F.when(live & ~F.col(f"_m_{a}"), keep_number_chars(F.col(f"_l_{a}"))).alias(f"_k_{a}") for a in amounts]
+    )
+    df = df.select("*", *[decimal_mark_to_dot(F.col(f"_k_{a}")).alias(f"_t_{a}") for a in amounts])
+    df = df.select("*", *[number_from_text(F.col(f"_t_{a}"), t).alias(a) for a, t in amounts.items()])
+    return df.select(
+        *passthrough,
+        F.struct(*[F.col(f"_l_{f}").alias(f) for f in STATEMENT_FIELDS]).alias("landed"),
+        "data_compra", "nome_titular", "final_cartao", "categoria", "descricao", "parcela",
+        "_pre_rule", *amounts,
     )
 
 
 def foreign_fee_keys(ruled: DataFrame, group_cols: tuple[str, ...] = ("data_compra", "descricao")) -> DataFrame:
-    """Distinct (date, merchant) keys that have a surviving line with a positive USD amount."""
-    return (
-        ruled.where(F.col("_pre_rule").isNull() & (F.col("valor_usd") > 0))
-        .select(*group_cols)
-        .distinct()
-    )
+    """Distinct (date, merchant) keys that have a surviving line with a positive USD amount.
+
+    Each USD line emits its key through ``explode`` of a zero-or-one element
+    array instead of passing a filter. Spark would otherwise push that filter
+    (and the not-NULL filters it infers from the later join) down through
+    the cleaning projections into the scan, repeating all of their work in
+    one oversized generated method.
+    """
+    usd_line = F.col("_pre_rule").isNull() & (F.col("valor_usd") > 0)
+    emitted = ruled.select(F.explode(F.array_compact(F.array(F.when(usd_line, F.struct(*group_cols))))).alias("_k"))
+    return emitted.select(*[F.col(f"_k.{c}").alias(c) for c in group_cols]).distinct()
 
 
 def annotate_lines(
@@ -257,3 +287,79 @@ def foreign_fee_audit(rows: DataFrame) -> DataFrame:
             F.col("_same_card").isNull().alias("outro_cartao"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Each rule on its own, over landed lines (one output row per input row
+# unless the rule removes lines)
+# ---------------------------------------------------------------------------
+
+TEXT_FIELDS = ["nome_titular", "final_cartao", "categoria", "descricao", "parcela"]
+
+
+def _field(rows: DataFrame, name: str) -> Column:
+    return col_or_null(name, rows.columns)
+
+
+def drop_blank_rows(rows: DataFrame) -> DataFrame:
+    """Rows with at least one of the nine fields not missing, unchanged; repeats stay."""
+    return rows.where(~is_blank_line(rows.columns))
+
+
+def parse_purchase_dates(rows: DataFrame) -> DataFrame:
+    """(arquivo_origem, linha, data_compra) for rows whose purchase date parses."""
+    parsed = rows.select("arquivo_origem", "linha", parse_purchase_date(_field(rows, "data_compra")).alias("data_compra"))
+    return parsed.where(F.col("data_compra").isNotNull())
+
+
+def clean_text_fields(rows: DataFrame) -> DataFrame:
+    """Holder, card, category, merchant and installment text: missing as '', stripped."""
+    return rows.select("arquivo_origem", "linha", *[clean_text(_field(rows, f)).alias(f) for f in TEXT_FIELDS])
+
+
+def default_category_column(rows: DataFrame) -> DataFrame:
+    """(arquivo_origem, linha, categoria) with the default for empty or '-' categories."""
+    return rows.select("arquivo_origem", "linha", default_category(clean_text(_field(rows, "categoria"))).alias("categoria"))
+
+
+def normalize_merchant_column(rows: DataFrame) -> DataFrame:
+    """(arquivo_origem, linha, descricao) upper-cased, with the default for missing merchants."""
+    return rows.select("arquivo_origem", "linha", normalize_merchant(clean_text(_field(rows, "descricao"))).alias("descricao"))
+
+
+def exclude_bill_payments(rows: DataFrame, term: str = BILL_PAYMENT_TERM) -> DataFrame:
+    """Rows whose normalized merchant does not contain the bill-payment term."""
+    merchants = normalize_merchant_column(rows)
+    return merchants.where(~is_bill_payment(F.col("descricao"), term))
+
+
+def normalize_amounts(rows: DataFrame) -> DataFrame:
+    """BRL, USD and exchange-rate text of every row as decimals (NULL when unparsable)."""
+    return rows.select(
+        "arquivo_origem", "linha",
+        parse_amount(_field(rows, "valor_usd"), MONEY).alias("valor_usd"),
+        parse_amount(_field(rows, "cotacao"), RATE).alias("cotacao"),
+        parse_amount(_field(rows, "valor_brl"), MONEY).alias("valor_brl"),
+    )
+
+
+def drop_foreign_fee_rows(rows: DataFrame) -> DataFrame:
+    """Lines left after the fee rule (earlier rules applied first)."""
+    lines = annotate_lines(rows, LINE_KEY)
+    return lines.where(F.col("regra").isNull()).select(
+        "arquivo_origem", "linha", "data_compra", "descricao", "valor_usd", "valor_brl"
+    )
+
+
+def parse_installments(rows: DataFrame) -> DataFrame:
+    """(arquivo_origem, linha, parcela, num_parcela, total_parcelas) for every row."""
+    cleaned = rows.select("arquivo_origem", "linha", clean_text(_field(rows, "parcela")).alias("parcela"))
+    num, total = installment_parts(F.col("parcela"))
+    return cleaned.select("*", num.alias("num_parcela"), total.alias("total_parcelas"))
+
+
+def calendar_attributes(rows: DataFrame) -> DataFrame:
+    """Dated rows with day, month, quarter, year and Portuguese weekday and month names."""
+    dated = parse_purchase_dates(rows)
+    cal = calendar_columns(F.col("data_compra"))
+    return dated.select("*", *[c.alias(n) for n, c in cal.items()])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.constants import MAX_PURCHASE_DATE, MIN_PURCHASE_DATE
-from spendlake.operators.measures import IS_PURCHASE, IS_REFUND, TOTAL, V
+from spendlake.operators.measures import TOTAL, amount, is_purchase, is_refund
 
 SIG = ["_h", "_c", "_yf", "_yt"]
 _MIN_YEAR = int(MIN_PURCHASE_DATE[:4])
@@ -76,11 +76,11 @@ def kpi_cells(t: DataFrame) -> DataFrame:
     """Additive KPI measures per (holder, card, category, year)."""
     return t.groupBy("nome_titular", "final_cartao", "categoria", F.year("data_compra").alias("ano")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(IS_PURCHASE, V)).alias("n_pos"),
-        F.sum(F.when(IS_PURCHASE, V)).alias("sum_pos"),
-        F.sum(F.when(IS_REFUND, F.abs(V))).alias("sum_neg"),
-        F.sum(V).alias("sum_all"),
-        F.max(V).alias("max_v"),
+        F.count(F.when(is_purchase(), amount())).alias("n_pos"),
+        F.sum(F.when(is_purchase(), amount())).alias("sum_pos"),
+        F.sum(F.when(is_refund(), F.abs(amount()))).alias("sum_neg"),
+        F.sum(amount()).alias("sum_all"),
+        F.max(amount()).alias("max_v"),
     )
 
 
@@ -113,9 +113,9 @@ def dashboard_kpis_per_request(t: DataFrame, requests: DataFrame) -> DataFrame:
 def merchant_cells(t: DataFrame) -> DataFrame:
     """Purchase count and total per (holder, category, year, merchant)."""
     return (
-        t.where(IS_PURCHASE)
+        t.where(is_purchase())
         .groupBy("nome_titular", "categoria", F.year("data_compra").alias("ano"), "descricao")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(V).alias("s"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(amount()).alias("s"))
     )
 
 

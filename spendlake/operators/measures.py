@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 TOTAL = "decimal(25,2)"
 
-V = F.col("valor_brl")
-IS_PURCHASE = V > 0
-IS_REFUND = V < 0
+def amount() -> Column:
+    """The signed BRL amount of a transaction."""
+    return F.col("valor_brl")
+
+
+def is_purchase() -> Column:
+    """valor_brl > 0."""
+    return amount() > 0
+
+
+def is_refund() -> Column:
+    """valor_brl < 0 (a refund or credit)."""
+    return amount() < 0
 
 
 def mean(c: Column) -> Column:
@@ -25,8 +35,8 @@ def total(c: Column) -> Column:
 def refunds_abs(otherwise_zero: bool = False) -> Column:
     """Sum of |valor_brl| over refunds; NULL (or 0.00) when there are none."""
     if otherwise_zero:
-        return F.sum(F.when(IS_REFUND, F.abs(V)).otherwise(F.lit(0))).cast(TOTAL)
-    return F.sum(F.when(IS_REFUND, F.abs(V))).cast(TOTAL)
+        return F.sum(F.when(is_refund(), F.abs(amount())).otherwise(F.lit(0))).cast(TOTAL)
+    return F.sum(F.when(is_refund(), F.abs(amount()))).cast(TOTAL)
 
 
 def percent_half_up(part: str, whole: str) -> Column:

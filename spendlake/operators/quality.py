@@ -21,7 +21,7 @@ from spendlake.operators.dimensions import (
     FACTS,
     ID_COLUMN,
 )
-from spendlake.operators.measures import IS_PURCHASE, IS_REFUND, TOTAL, V
+from spendlake.operators.measures import TOTAL, amount, is_purchase, is_refund
 
 DEFAULT_YEARS = (2025, 2026)
 
@@ -61,7 +61,7 @@ def check_uncategorized(t: DataFrame) -> DataFrame:
 
 def check_zero_amounts(t: DataFrame) -> DataFrame:
     """Transactions whose valor_brl is 0 or NULL; informational."""
-    return t.agg(F.count_if(F.coalesce(V, F.lit(0)) == 0).cast("long").alias("n"))
+    return t.agg(F.count_if(F.coalesce(amount(), F.lit(0)) == 0).cast("long").alias("n"))
 
 
 def check_date_range(t: DataFrame, ano_min: int = DEFAULT_YEARS[0], ano_max: int = DEFAULT_YEARS[1]) -> DataFrame:
@@ -77,7 +77,7 @@ DUPLICATE_KEY = ["data_compra", "nome_titular", "final_cartao", "descricao", "va
 
 
 def duplicate_fact_groups(t: DataFrame) -> DataFrame:
-    """Groups of transactions sharing date, card, merchant and amount (NULL amounts together)."""
+    """Groups of transactions sharing date, card, merchant and amount() (NULL amounts together)."""
     return (
         t.groupBy(*DUPLICATE_KEY)
         .agg(
@@ -103,7 +103,7 @@ def check_source_files(t: DataFrame) -> DataFrame:
 
 def check_min_purchase(t: DataFrame) -> DataFrame:
     """Smallest positive valor_brl; NULL when there is none; informational."""
-    return t.agg(F.min(F.when(IS_PURCHASE, V)).cast("decimal(15,2)").alias("valor"))
+    return t.agg(F.min(F.when(is_purchase(), amount())).cast("decimal(15,2)").alias("valor"))
 
 
 CHECK_LABELS = [
@@ -176,8 +176,8 @@ def load_summary(star: dict[str, DataFrame]) -> DataFrame:
     facts = star[FACTS]
     f = facts.agg(
         F.count(F.lit(1)).alias("total_transacoes"),
-        F.round(F.sum(F.when(IS_PURCHASE, V)), 2).cast(TOTAL).alias("soma_compras_brl"),
-        F.round(F.sum(F.when(IS_REFUND, V)), 2).cast(TOTAL).alias("soma_estornos_brl"),
+        F.round(F.sum(F.when(is_purchase(), amount())), 2).cast(TOTAL).alias("soma_compras_brl"),
+        F.round(F.sum(F.when(is_refund(), amount())), 2).cast(TOTAL).alias("soma_estornos_brl"),
         F.count_if(F.col("id_data").isNull()).alias("fatos_sem_data"),
         F.count_if(F.col("id_titular").isNull()).alias("fatos_sem_titular"),
     ).first()

@@ -16,10 +16,10 @@ from spendlake.functions.dates import weekday_order
 from spendlake.functions.installments import installment_band, installment_band_order
 from spendlake.operators.median import exact_median
 from spendlake.operators.measures import (
-    IS_PURCHASE,
-    IS_REFUND,
     TOTAL,
-    V,
+    amount,
+    is_purchase,
+    is_refund,
     cents_half_up_mean,
     mean,
     percent_half_up,
@@ -29,7 +29,7 @@ from spendlake.operators.measures import (
 
 
 def _purchases(t: DataFrame) -> DataFrame:
-    return t.where(IS_PURCHASE)
+    return t.where(is_purchase())
 
 
 def spend_by_card(t: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def spend_by_card(t: DataFrame) -> DataFrame:
         .groupBy("nome_titular", "final_cartao")
         .agg(
             F.count(F.lit(1)).alias("total_transacoes"),
-            total(V).alias("gasto_total_brl"),
-            mean(V).alias("ticket_medio_brl"),
+            total(amount()).alias("gasto_total_brl"),
+            mean(amount()).alias("ticket_medio_brl"),
             F.min("data_compra").alias("primeira_compra"),
             F.max("data_compra").alias("ultima_compra"),
         )
@@ -53,7 +53,7 @@ def spend_by_holder_month(t: DataFrame) -> DataFrame:
     return (
         _purchases(t)
         .groupBy("nome_titular", "ano", "mes", "nome_mes")
-        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(V).alias("gasto_brl"))
+        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(amount()).alias("gasto_brl"))
         .orderBy("nome_titular", "ano", "mes")
     )
 
@@ -65,8 +65,8 @@ def category_totals(t: DataFrame) -> DataFrame:
         .groupBy(F.col("categoria").alias("nome_categoria"))
         .agg(
             F.count(F.lit(1)).alias("total_transacoes"),
-            total(V).alias("gasto_total_brl"),
-            mean(V).alias("ticket_medio"),
+            total(amount()).alias("gasto_total_brl"),
+            mean(amount()).alias("ticket_medio"),
         )
     )
 
@@ -98,7 +98,7 @@ def categories_by_holder(t: DataFrame) -> DataFrame:
     return (
         _purchases(t)
         .groupBy("nome_titular", F.col("categoria").alias("nome_categoria"))
-        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(V).alias("gasto_total_brl"))
+        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(amount()).alias("gasto_total_brl"))
         .orderBy("nome_titular", F.desc("gasto_total_brl"), "nome_categoria")
     )
 
@@ -109,8 +109,8 @@ def monthly_trend(t: DataFrame) -> DataFrame:
         t.groupBy("ano", "mes")
         .agg(
             F.count(F.lit(1)).alias("total_transacoes"),
-            total(V).alias("gasto_total_brl"),
-            mean(V).alias("ticket_medio"),
+            total(amount()).alias("gasto_total_brl"),
+            mean(amount()).alias("ticket_medio"),
             refunds_abs(otherwise_zero=True).alias("total_estornos_brl"),
         )
         .select(
@@ -128,10 +128,10 @@ def holder_comparison(t: DataFrame) -> DataFrame:
     p = _purchases(t)
     base = p.groupBy("nome_titular").agg(
         F.count(F.lit(1)).alias("qtd_transacoes"),
-        total(V).alias("gasto_total_brl"),
-        mean(V).alias("ticket_medio"),
-        F.max(V).alias("maior_compra"),
-        F.min(V).alias("menor_compra"),
+        total(amount()).alias("gasto_total_brl"),
+        mean(amount()).alias("ticket_medio"),
+        F.max(amount()).alias("maior_compra"),
+        F.min(amount()).alias("menor_compra"),
         F.countDistinct("mes").alias("meses_ativos"),
         F.countDistinct("categoria").alias("categorias_distintas"),
         F.countDistinct("descricao").alias("estabelecimentos_distintos"),
@@ -157,11 +157,11 @@ def holder_comparison_approx(t: DataFrame, rank_accuracy: int = 10_000, distinct
         p.groupBy("nome_titular")
         .agg(
             F.count(F.lit(1)).alias("qtd_transacoes"),
-            total(V).alias("gasto_total_brl"),
-            mean(V).alias("ticket_medio"),
-            F.percentile_approx(V.cast("double"), 0.5, rank_accuracy).alias("mediana_brl"),
-            F.max(V).alias("maior_compra"),
-            F.min(V).alias("menor_compra"),
+            total(amount()).alias("gasto_total_brl"),
+            mean(amount()).alias("ticket_medio"),
+            F.percentile_approx(amount().cast("double"), 0.5, rank_accuracy).alias("mediana_brl"),
+            F.max(amount()).alias("maior_compra"),
+            F.min(amount()).alias("menor_compra"),
             F.countDistinct("mes").alias("meses_ativos"),
             F.approx_count_distinct("categoria", distinct_rsd).alias("categorias_distintas"),
             F.approx_count_distinct("descricao", distinct_rsd).alias("estabelecimentos_distintos"),
@@ -184,8 +184,8 @@ def top_merchants(t: DataFrame, k: int = 15) -> DataFrame:
         .groupBy(F.col("descricao").alias("nome_estabelecimento"))
         .agg(
             F.count(F.lit(1)).alias("total_transacoes"),
-            total(V).alias("gasto_total_brl"),
-            mean(V).alias("ticket_medio"),
+            total(amount()).alias("gasto_total_brl"),
+            mean(amount()).alias("ticket_medio"),
             F.countDistinct("nome_titular", "final_cartao").cast("long").alias("titulares_distintos"),
         )
         .orderBy(F.desc("gasto_total_brl"), "nome_estabelecimento")
@@ -201,8 +201,8 @@ def installment_bands(t: DataFrame) -> DataFrame:
         installment_band_order(F.col("total_parcelas")).alias("_ord"),
     ).agg(
         F.count(F.lit(1)).alias("total_transacoes"),
-        total(V).alias("gasto_total_brl"),
-        mean(V).alias("ticket_medio"),
+        total(amount()).alias("gasto_total_brl"),
+        mean(amount()).alias("ticket_medio"),
     )
     # At most five rows reach this window.
     with_all = per_band.withColumn("_all", F.sum("total_transacoes").over(Window.partitionBy()))
@@ -223,8 +223,8 @@ def weekday_profile(t: DataFrame) -> DataFrame:
         .groupBy("dia_semana")
         .agg(
             F.count(F.lit(1)).alias("total_transacoes"),
-            total(V).alias("gasto_total_brl"),
-            mean(V).alias("ticket_medio"),
+            total(amount()).alias("gasto_total_brl"),
+            mean(amount()).alias("ticket_medio"),
         )
         .orderBy(weekday_order(F.col("dia_semana")))
     )
@@ -233,11 +233,11 @@ def weekday_profile(t: DataFrame) -> DataFrame:
 def refunds(t: DataFrame) -> DataFrame:
     """Refunds and credits per holder name and category: count, |total|, first and last date."""
     return (
-        t.where(IS_REFUND)
+        t.where(is_refund())
         .groupBy("nome_titular", F.col("categoria").alias("nome_categoria"))
         .agg(
             F.count(F.lit(1)).alias("qtd_estornos"),
-            F.sum(F.abs(V)).cast(TOTAL).alias("total_estornado_brl"),
+            F.sum(F.abs(amount())).cast(TOTAL).alias("total_estornado_brl"),
             F.min("data_compra").alias("primeiro_estorno"),
             F.max("data_compra").alias("ultimo_estorno"),
         )
@@ -253,7 +253,7 @@ def international_spend(t: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("qtd_transacoes"),
             total(F.col("valor_usd")).alias("total_usd"),
-            total(V).alias("total_brl"),
+            total(amount()).alias("total_brl"),
             mean(F.col("cotacao")).alias("cotacao_media"),
         )
         .orderBy(F.desc_nulls_first("total_brl"), "nome_titular", "nome_categoria")
@@ -276,14 +276,14 @@ def _kpi_row(t: DataFrame, distinct) -> DataFrame:
         distinct("categoria").alias("total_categorias"),
         distinct("descricao").alias("total_estabelecimentos"),
         distinct("data_compra").alias("dias_com_transacao"),
-        F.sum(F.when(IS_PURCHASE, V)).cast(TOTAL).alias("receita_bruta_brl"),
+        F.sum(F.when(is_purchase(), amount())).cast(TOTAL).alias("receita_bruta_brl"),
         refunds_abs().alias("total_estornos_brl"),
-        total(V).alias("saldo_liquido_brl"),
-        mean(F.when(IS_PURCHASE, V)).alias("ticket_medio_brl"),
-        F.max(V).alias("maior_compra_brl"),
+        total(amount()).alias("saldo_liquido_brl"),
+        mean(F.when(is_purchase(), amount())).alias("ticket_medio_brl"),
+        F.max(amount()).alias("maior_compra_brl"),
         F.min("data_compra").alias("inicio_periodo"),
         F.max("data_compra").alias("fim_periodo"),
-        F.count(F.when(IS_PURCHASE, V)).alias("_n_pos"),
+        F.count(F.when(is_purchase(), amount())).alias("_n_pos"),
     )
 
 

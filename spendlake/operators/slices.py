@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spendlake.constants import MONTH_NAMES
 from spendlake.functions.dates import weekday_name, weekday_order
 from spendlake.functions.installments import installment_band
-from spendlake.operators.measures import IS_PURCHASE, TOTAL, V, mean, refunds_abs, total
+from spendlake.operators.measures import TOTAL, amount, is_purchase, mean, refunds_abs, total
 
 SLICE_COLUMNS = [
     "arquivo_origem", "linha", "data_compra", "nome_titular", "final_cartao", "categoria",
@@ -64,11 +64,11 @@ def slice_kpis(s: DataFrame) -> DataFrame:
     return s.agg(
         F.count(F.lit(1)).alias("total_transacoes"),
         F.countDistinct("nome_titular", "final_cartao").cast("long").alias("total_titulares"),
-        F.sum(F.when(IS_PURCHASE, V)).cast(TOTAL).alias("receita_bruta"),
+        F.sum(F.when(is_purchase(), amount())).cast(TOTAL).alias("receita_bruta"),
         refunds_abs().alias("total_estornos"),
-        total(V).alias("saldo_liquido"),
-        mean(F.when(IS_PURCHASE, V)).alias("ticket_medio"),
-        F.max(V).alias("maior_compra"),
+        total(amount()).alias("saldo_liquido"),
+        mean(F.when(is_purchase(), amount())).alias("ticket_medio"),
+        F.max(amount()).alias("maior_compra"),
         F.countDistinct("categoria").cast("long").alias("categorias_ativas"),
     )
 
@@ -80,10 +80,10 @@ def slice_monthly(s: DataFrame) -> DataFrame:
         s.groupBy(ano.alias("ano"), mes.alias("mes"))
         .agg(
             F.count(F.lit(1)).alias("total_transacoes"),
-            total(V).alias("gasto_total"),
-            F.sum(F.when(IS_PURCHASE, V)).cast(TOTAL).alias("compras"),
+            total(amount()).alias("gasto_total"),
+            F.sum(F.when(is_purchase(), amount())).cast(TOTAL).alias("compras"),
             refunds_abs().alias("estornos"),
-            mean(F.when(IS_PURCHASE, V)).alias("ticket_medio"),
+            mean(F.when(is_purchase(), amount())).alias("ticket_medio"),
         )
         .select(
             F.make_date("ano", "mes", F.lit(1)).alias("periodo"),
@@ -98,9 +98,9 @@ def slice_monthly(s: DataFrame) -> DataFrame:
 def slice_categories(s: DataFrame) -> DataFrame:
     """Purchase count and total per category, all categories, largest first."""
     return (
-        s.where(IS_PURCHASE)
+        s.where(is_purchase())
         .groupBy(F.col("categoria").alias("nome_categoria"))
-        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(V).alias("gasto_total"))
+        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(amount()).alias("gasto_total"))
         .orderBy(F.desc("gasto_total"), "nome_categoria")
     )
 
@@ -108,9 +108,9 @@ def slice_categories(s: DataFrame) -> DataFrame:
 def slice_holders(s: DataFrame) -> DataFrame:
     """Purchase count, total and mean per holder name (cards merged), largest first."""
     return (
-        s.where(IS_PURCHASE)
+        s.where(is_purchase())
         .groupBy("nome_titular")
-        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(V).alias("gasto_total"), mean(V).alias("ticket_medio"))
+        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(amount()).alias("gasto_total"), mean(amount()).alias("ticket_medio"))
         .orderBy(F.desc("gasto_total"), "nome_titular")
     )
 
@@ -118,9 +118,9 @@ def slice_holders(s: DataFrame) -> DataFrame:
 def slice_weekdays(s: DataFrame) -> DataFrame:
     """Purchase count and total per weekday, Monday first."""
     return (
-        s.where(IS_PURCHASE)
+        s.where(is_purchase())
         .groupBy(weekday_name(F.col("data_compra")).alias("dia_semana"))
-        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(V).alias("gasto_total"))
+        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(amount()).alias("gasto_total"))
         .orderBy(weekday_order(F.col("dia_semana")))
     )
 
@@ -128,9 +128,9 @@ def slice_weekdays(s: DataFrame) -> DataFrame:
 def slice_top_merchants(s: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` merchants with the largest purchase totals; ties go to the smaller name."""
     return (
-        s.where(IS_PURCHASE)
+        s.where(is_purchase())
         .groupBy(F.col("descricao").alias("nome_estabelecimento"))
-        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(V).alias("gasto_total"))
+        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(amount()).alias("gasto_total"))
         .orderBy(F.desc("gasto_total"), "nome_estabelecimento")
         .limit(int(n))
     )
@@ -140,9 +140,9 @@ def slice_installments(s: DataFrame) -> DataFrame:
     """Purchases with a known installment count per dashboard band, in band order."""
     tp = F.col("total_parcelas")
     return (
-        s.where(IS_PURCHASE & tp.isNotNull())
+        s.where(is_purchase() & tp.isNotNull())
         .groupBy(installment_band(tp, report_labels=False).alias("faixa"))
-        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(V).alias("gasto_total"), F.min(tp).alias("_min"))
+        .agg(F.count(F.lit(1)).alias("total_transacoes"), total(amount()).alias("gasto_total"), F.min(tp).alias("_min"))
         .orderBy("_min")
         .drop("_min")
     )
