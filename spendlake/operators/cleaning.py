@@ -18,6 +18,8 @@ computed with map-side de-duplication, then joined back (see ``flag_membership``
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,21 @@ from spendlake.operators.joins import flag_membership
 
 LINE_KEY = ["arquivo_origem", "linha"]
 
+_metric_ids = itertools.count(1)
+
+
+def publish_row_count(df: DataFrame, label: str) -> DataFrame:
+    """Attach an observed row-count metric named ``<label>_<n>`` to ``df``.
+
+    Besides reporting how many rows a step produced (to query listeners),
+    the metric node keeps filters written on top of the cleaned columns from
+    being pushed back down into the cleaning projections. Pushed down, a
+    filter such as ``valor_brl > 0`` would be rewritten in terms of the whole
+    parsing expression, and inferring constraints over that takes the
+    optimizer minutes; on top, it is a plain comparison.
+    """
+    return df.observe(f"{label}_{next(_metric_ids)}", F.count(F.lit(1)).alias("linhas"))
+
 CLEAN_COLUMNS = [
     "data_compra", "nome_titular", "final_cartao", "categoria", "descricao", "parcela",
     "valor_usd", "cotacao", "valor_brl", "num_parcela", "total_parcelas",
@@ -193,7 +210,7 @@ def annotate_lines(
     flagged = flag_membership(ruled, keys, list(group_cols), "_usd_group", salt_cols=salt)
     fee = F.col("_usd_group") & (F.coalesce(F.col("valor_usd"), F.lit(0)) == 0)
     regra = F.coalesce(F.col("_pre_rule"), F.when(fee, F.lit(RULE_FOREIGN_FEE)))
-    return flagged.withColumn("regra", regra).drop("_usd_group", "_pre_rule")
+    return publish_row_count(flagged.withColumn("regra", regra).drop("_usd_group", "_pre_rule"), "linhas_anotadas")
 
 
 def finish_clean(lines: DataFrame, passthrough: list[str]) -> DataFrame:
@@ -201,13 +218,14 @@ def finish_clean(lines: DataFrame, passthrough: list[str]) -> DataFrame:
     kept = lines.where(F.col("regra").isNull())
     num, total = installment_parts(F.col("parcela"))
     cal = calendar_columns(F.col("data_compra"))
-    return kept.select(
+    clean = kept.select(
         *passthrough,
         "data_compra", "nome_titular", "final_cartao", "categoria", "descricao", "parcela",
         "valor_usd", "cotacao", "valor_brl",
         num.alias("num_parcela"), total.alias("total_parcelas"),
         *[c.alias(n) for n, c in cal.items()],
     )
+    return publish_row_count(clean, "transacoes_limpas")
 
 
 def clean_statements(rows: DataFrame) -> DataFrame:

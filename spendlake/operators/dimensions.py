@@ -68,10 +68,13 @@ def dim_merchant(t: DataFrame) -> DataFrame:
 def fact_table(t: DataFrame, line_cols: list[str] | None = None) -> DataFrame:
     """One fact per clean transaction (identical lines are all kept), keys resolved by projection.
 
-    ``line_cols`` identify the source line (e.g. file and line number) and
-    feed ``id_transacao``.
+    ``line_cols`` identify the source line (file and line or record number);
+    they feed ``id_transacao``, and the line number is kept as
+    ``linha_origem`` so every fact traces back to its statement line.
     """
     line_cols = line_cols or [c for c in ("arquivo_origem", "linha") if c in t.columns]
+    number = next((c for c in ("linha", "registro") if c in t.columns), None)
+    line_no = F.col(number).cast("int") if number else F.lit(None).cast("int")
     return t.select(
         F.xxhash64(*[F.col(c) for c in line_cols]).alias("id_transacao"),
         date_id(F.col("data_compra")).alias("id_data"),
@@ -81,6 +84,7 @@ def fact_table(t: DataFrame, line_cols: list[str] | None = None) -> DataFrame:
         "valor_brl", "valor_usd", "cotacao",
         F.col("parcela").alias("parcela_texto"),
         "num_parcela", "total_parcelas", "arquivo_origem",
+        line_no.alias("linha_origem"),
     )
 
 

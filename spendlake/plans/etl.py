@@ -112,7 +112,7 @@ def _loaded_transactions(wh: Warehouse, gen: int, batch: int) -> DataFrame:
         F.col("data").alias("data_compra"), "nome_titular", "final_cartao",
         F.col("nome_categoria").alias("categoria"), F.col("nome_estabelecimento").alias("descricao"),
         F.col("parcela_texto").alias("parcela"), "valor_usd", "cotacao", "valor_brl", "arquivo_origem",
-        "num_parcela", "total_parcelas", "id_transacao",
+        "num_parcela", "total_parcelas", "id_transacao", F.col("linha_origem").alias("linha"),
     )
 
 
@@ -190,7 +190,7 @@ def _loaded_schema() -> str:
     return (
         "data_compra date, nome_titular string, final_cartao string, categoria string, descricao string, "
         "parcela string, valor_usd decimal(15,2), cotacao decimal(10,4), valor_brl decimal(15,2), "
-        "arquivo_origem string, num_parcela int, total_parcelas int, id_transacao bigint"
+        "arquivo_origem string, num_parcela int, total_parcelas int, id_transacao bigint, linha int"
     )
 
 
