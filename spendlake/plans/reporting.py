@@ -86,16 +86,22 @@ def export_report_csv(spark: SparkSession, report: DataFrame, name: str, out_dir
 
 
 def describe_csv(spark: SparkSession, target: str, relative: str) -> DataFrame:
-    """Read an exported file back: header line (without the mark), data lines, whether it has the mark."""
-    first = spark.read.text(target).limit(1).first()
-    header = first[0] if first else ""
-    has_bom = header.startswith(BOM)
+    """Read an exported file back: header line (without the mark), data lines, whether it has the mark.
+
+    The mark is checked on the raw bytes: Hadoop's line reader drops a
+    leading UTF-8 byte-order mark, so a text read could not see it.
+    """
+    raw = spark.read.format("binaryFile").load(target).select(
+        (F.substring("content", 1, 3) == F.lit(bytearray(b"\xef\xbb\xbf"))).alias("bom"),
+        F.substring_index(F.decode("content", "UTF-8"), "\n", 1).alias("first_line"),
+    ).first()
+    header = raw["first_line"].lstrip(BOM).rstrip("\r")
     data_lines = (
         spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
         .option("multiLine", True).csv(target).count()
     )
     return spark.createDataFrame(
-        [(relative, header.lstrip(BOM), data_lines, has_bom)], "arquivo string, cabecalho string, linhas bigint, bom boolean"
+        [(relative, header, data_lines, bool(raw["bom"]))], "arquivo string, cabecalho string, linhas bigint, bom boolean"
     )
 
 
