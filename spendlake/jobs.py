@@ -11,6 +11,7 @@ warehouse and output locations.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,8 +233,11 @@ def incremental_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _star(spark: SparkSession, folder: str, persist: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Clean transactions and the star schema built from them (in memory, not written)."""
     t = _t(spark, folder)
+    if persist:
+        t = t.persist(StorageLevel.MEMORY_AND_DISK)
     return t, dimensions.build_star(t)
 
 
@@ -280,13 +284,17 @@ def check_min_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    t, star = _star(spark, folder)
-    return quality.quality_report(t, star)
+    """The ten checks; the transactions they share are computed once and kept for the run."""
+    t, star = _star(spark, folder, persist=True)
+    report = quality.quality_report(t, star)
+    t.unpersist()
+    return report
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    t, star = _star(spark, folder)
+    t, star = _star(spark, folder, persist=True)
     report, _passed = reporting.quality_gate(t, star)
+    t.unpersist()
     return report
 
 

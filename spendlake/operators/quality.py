@@ -120,28 +120,70 @@ CHECK_LABELS = [
 ]
 
 
+def _status(value, expect_zero: bool) -> str:
+    return ("OK" if value == 0 else "FALHA") if expect_zero else "INFO"
+
+
+def _text(value) -> str | None:
+    if value is None:
+        return None
+    if hasattr(value, "quantize"):
+        return f"{value:.2f}"
+    return str(value)
+
+
 def run_checks(spark: SparkSession, checks: list[tuple[str, Callable[[], DataFrame], bool]]) -> DataFrame:
     """Run each check as its own small job; an exception marks only that check ERRO."""
     rows = []
     for label, make, expect_zero in checks:
         try:
             value = make().first()[0]
-            if value is None:
-                text = None
-            elif hasattr(value, "quantize"):
-                text = f"{value:.2f}"
-            else:
-                text = str(value)
-            status = ("OK" if value == 0 else "FALHA") if expect_zero else "INFO"
+            rows.append((label, _text(value), _status(value, expect_zero)))
         except Exception as exc:  # a failing check must not stop the others
-            text, status = str(exc).splitlines()[0][:500], "ERRO"
-        rows.append((label, text, status))
+            rows.append((label, str(exc).splitlines()[0][:500], "ERRO"))
     return spark.createDataFrame(rows, "Check string, Resultado string, Status string")
 
 
+def transaction_checks(t: DataFrame, ano_min: int = DEFAULT_YEARS[0], ano_max: int = DEFAULT_YEARS[1]) -> DataFrame:
+    """The five transaction-level checks in one pass: uncategorized, zero amounts, dates
+    outside the years, source files and smallest purchase."""
+    y = F.year("data_compra")
+    return t.agg(
+        F.count_if(F.col("categoria") == UNCATEGORIZED).cast("long").alias("check_uncategorized"),
+        F.count_if(F.coalesce(amount(), F.lit(0)) == 0).cast("long").alias("check_zero_amounts"),
+        F.countDistinct(F.when((y < ano_min) | (y > ano_max), F.col("data_compra"))).cast("long").alias("check_date_range"),
+        F.countDistinct("arquivo_origem").cast("long").alias("check_source_files"),
+        F.min(F.when(is_purchase(), amount())).cast("decimal(15,2)").alias("check_min_purchase"),
+    )
+
+
+_KEY_CHECK = {
+    DIM_DATE: "check_missing_date_key",
+    DIM_CARDHOLDER: "check_missing_holder_key",
+    DIM_CATEGORY: "check_missing_category_key",
+    DIM_MERCHANT: "check_missing_merchant_key",
+}
+
+
+def key_checks(star: dict[str, DataFrame]) -> DataFrame:
+    """The four orphan-key checks in one pass over the facts (one left join per dimension)."""
+    facts = star[FACTS].select(*ID_COLUMN.values())
+    for dim, key in ID_COLUMN.items():
+        ids = star[dim].select(key).distinct().withColumn(f"_hit_{key}", F.lit(True))
+        facts = facts.join(ids, key, "left")
+    return facts.agg(*[
+        F.count_if(F.col(f"_hit_{key}").isNull()).cast("long").alias(_KEY_CHECK[dim]) for dim, key in ID_COLUMN.items()
+    ])
+
+
 def quality_report(t: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
-    """The ten checks as (Check, Resultado, Status) rows."""
-    impl = {
+    """The ten checks as (Check, Resultado, Status) rows.
+
+    The checks run fused (one job over the facts' keys, one over the
+    transactions, one for duplicate groups). If a fused job fails, its checks
+    are rerun one by one so that only the failing check is marked ERRO.
+    """
+    single = {
         "check_missing_date_key": lambda: check_missing_date_key(star),
         "check_missing_holder_key": lambda: check_missing_holder_key(star),
         "check_missing_category_key": lambda: check_missing_category_key(star),
@@ -153,7 +195,24 @@ def quality_report(t: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
         "check_source_files": lambda: check_source_files(t),
         "check_min_purchase": lambda: check_min_purchase(t),
     }
-    return run_checks(t.sparkSession, [(label, impl[name], expect_zero) for label, name, expect_zero in CHECK_LABELS])
+    fused_jobs = [
+        lambda: key_checks(star),
+        lambda: transaction_checks(t),
+        lambda: check_duplicates(t).withColumnRenamed("n", "check_duplicates"),
+    ]
+    values: dict[str, object] = {}
+    for job in fused_jobs:
+        try:
+            values.update(job().first().asDict())
+        except Exception:  # the checks of a failed job are rerun one by one below
+            pass
+    rows = []
+    for label, name, expect_zero in CHECK_LABELS:
+        if name in values:
+            rows.append((label, _text(values[name]), _status(values[name], expect_zero)))
+        else:
+            rows.append(tuple(run_checks(t.sparkSession, [(label, single[name], expect_zero)]).first()))
+    return t.sparkSession.createDataFrame(rows, "Check string, Resultado string, Status string")
 
 
 def quality_passed(report: DataFrame) -> bool:
