@@ -19,6 +19,7 @@ from spendlake.operators import analysis, cleaning, dashboard_requests, dimensio
 from spendlake.plans import dashboard, etl, reporting
 from spendlake.plans.warehouse import Warehouse
 from spendlake.session import new_run_dir
+from spendlake.streaming import ingest, monthly
 from spendlake.sources import statement_files as sf
 from spendlake.sources import tables
 
@@ -455,3 +456,36 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     summary = dashboard.refresh_summary(views)
     views["slice"].unpersist()
     return summary
+
+
+# -- streams ------------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landed table read as a file stream (its Parquet file picked by name in the folder)."""
+    schema = tables.read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def stream_statement_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed files as a stream on top of the ``loaded_files`` manifest; all ingested transactions."""
+    run = new_run_dir(spark, "stream-ingest")
+    root = f"{run}/warehouse"
+    wh = Warehouse(spark, root)
+    wh.seed_manifest(tables.loaded_files(spark, folder), 1)
+    wh.publish(1)
+    query = ingest.start_ingest(spark, _table_stream(spark, folder, tables.STATEMENT_FILES), root, f"{run}/checkpoint")
+    query.awaitTermination()
+    return ingest.ingested(spark, root)
+
+
+def stream_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly series maintained by a stream over the landed lines."""
+    run = new_run_dir(spark, "stream-monthly")
+    query = monthly.start_monthly_spend(
+        spark, _table_stream(spark, folder, tables.STATEMENT_ROWS), f"{run}/state", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return monthly.monthly_spend(spark, f"{run}/state")
