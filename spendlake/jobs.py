@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.operators import analysis, cleaning, dashboard_requests, dimensions, quality, reports, slices
+from spendlake.operators import analysis, classifier, cleaning, dashboard_requests, dimensions, quality, reports, slices
 from spendlake.plans import dashboard, etl, reporting
 from spendlake.plans.warehouse import Warehouse
 from spendlake.session import new_run_dir
@@ -114,6 +114,11 @@ def merchant_category_suggest(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.merchant_category_suggest(_t(spark, folder))
 
 
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted categories for uncategorized lines, from a model fitted on the categorized ones."""
+    return classifier.category_classifier(_t(spark, folder))
+
+
 def incremental_vs_full_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.incremental_vs_full_reconcile(_rows(spark, folder), tables.loaded_files(spark, folder))
 
