@@ -1,10 +1,315 @@
 """DuckDB SQL that states independently what some jobs return.
 
-Used by the tests to check the Spark jobs against a second engine. Each
-statement reads the landed tables as views named ``statement_rows``,
-``statement_files``, ``loaded_files`` and ``dashboard_requests``.
+The tests run these statements in DuckDB over the same Parquet tables
+(registered as views ``statement_rows``, ``statement_files``,
+``loaded_files``, ``dashboard_requests``) and compare with the Spark jobs.
+``CLEAN_STATEMENTS_SQL`` restates every cleaning rule; the report statements
+build on it as the CTE ``t``.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from spendlake.constants import NULL_TOKENS, WHITESPACE_CHARS
+
+
+def _sql_text(s: str) -> str:
+    """A SQL string literal made of chr() calls (safe for any character)."""
+    return " || ".join(f"chr({ord(c)})" for c in s)
+
+
+_WS = _sql_text(WHITESPACE_CHARS)
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} = '' OR {c} IN ({_TOKENS}))"
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN {_missing(c)} THEN '' ELSE trim({c}, {_WS}) END"
+
+
+def _amount(c: str, typ: str) -> str:
+    kept = f"regexp_replace({c}, '[^0-9.,-]', '', 'g')"
+    text = (f"CASE WHEN regexp_matches({kept}, ',[^.]*$') THEN replace(replace({kept}, '.', ''), ',', '.') "
+            f"ELSE replace({kept}, ',', '') END")
+    return (f"CASE WHEN NOT {_missing(c)} AND regexp_full_match({text}, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
+            f"THEN CAST({text} AS {typ}) END")
+
+
+_FIELDS = ["data_compra", "nome_titular", "final_cartao", "categoria", "descricao", "parcela", "valor_usd", "cotacao", "valor_brl"]
+_BLANK = " AND ".join(_missing(f) for f in _FIELDS)
+_DATE_TEXT = f"trim(data_compra, {_WS})"
+_DATE = (
+    f"CASE WHEN NOT {_missing('data_compra')} AND regexp_full_match({_DATE_TEXT}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN "
+    f"try_cast(printf('%04d-%02d-%02d', CAST(split_part({_DATE_TEXT}, '/', 3) AS INT), "
+    f"CAST(split_part({_DATE_TEXT}, '/', 2) AS INT), CAST(split_part({_DATE_TEXT}, '/', 1) AS INT)) AS DATE) END"
+)
+_MERCHANT = (f"trim(upper(CASE WHEN {_clean('descricao')} IN ('', '-') THEN 'Não Informado' ELSE {_clean('descricao')} END), {_WS})")
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE_CHARS) + "]"
+
+CLEAN_STATEMENTS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT * FROM statement_rows
+), ruled AS (
+  SELECT arquivo_origem, linha,
+    {_BLANK} AS blank,
+    CASE WHEN ({_DATE}) BETWEEN DATE '1677-09-22' AND DATE '2262-04-11' THEN ({_DATE}) END AS data_compra,
+    {_clean('nome_titular')} AS nome_titular,
+    {_clean('final_cartao')} AS final_cartao,
+    CASE WHEN {_clean('categoria')} IN ('', '-') THEN 'Não Categorizado' ELSE {_clean('categoria')} END AS categoria,
+    {_MERCHANT} AS descricao,
+    {_clean('parcela')} AS parcela,
+    valor_usd AS raw_usd, cotacao AS raw_rate, valor_brl AS raw_brl
+  FROM lines
+), live AS (
+  SELECT arquivo_origem, linha, data_compra, nome_titular, final_cartao, categoria, descricao, parcela,
+    {_amount('raw_usd', 'DECIMAL(15,2)')} AS valor_usd,
+    {_amount('raw_rate', 'DECIMAL(10,4)')} AS cotacao,
+    {_amount('raw_brl', 'DECIMAL(15,2)')} AS valor_brl
+  FROM ruled
+  WHERE NOT blank AND data_compra IS NOT NULL AND position('INCLUSAO DE PAGAMENTO' IN descricao) = 0
+), kept AS (
+  SELECT * FROM live l
+  WHERE NOT (coalesce(l.valor_usd, 0) = 0 AND EXISTS (
+    SELECT 1 FROM live u WHERE u.valor_usd > 0 AND u.data_compra = l.data_compra AND u.descricao = l.descricao))
+), t AS (
+  SELECT arquivo_origem, linha, data_compra, nome_titular, final_cartao, categoria, descricao, parcela,
+    valor_usd, cotacao, valor_brl,
+    CASE WHEN lower(parcela) IN ('única', 'unica', '1', '') THEN 1
+         ELSE TRY_CAST(regexp_extract(parcela, '^([0-9]+){_WS_CLASS}*/{_WS_CLASS}*([0-9]+)', 1) AS INTEGER) END AS num_parcela,
+    CASE WHEN lower(parcela) IN ('única', 'unica', '1', '') THEN 1
+         ELSE TRY_CAST(regexp_extract(parcela, '^([0-9]+){_WS_CLASS}*/{_WS_CLASS}*([0-9]+)', 2) AS INTEGER) END AS total_parcelas,
+    CAST(day(data_compra) AS INTEGER) AS dia, CAST(month(data_compra) AS INTEGER) AS mes,
+    CAST(quarter(data_compra) AS INTEGER) AS trimestre, CAST(year(data_compra) AS INTEGER) AS ano,
+    ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado', 'Domingo'][isodow(data_compra)] AS dia_semana,
+    ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro', 'Outubro', 'Novembro', 'Dezembro'][month(data_compra)] AS nome_mes
+  FROM kept
+)
+"""
+
+
+def _with_t(body: str) -> str:
+    return CLEAN_STATEMENTS_SQL + body
+
+
+_MEAN = "CAST(sum(valor_brl) AS DOUBLE) / count(valor_brl)"
+
+TOP_CATEGORIES_SQL = _with_t(f"""
+, c AS (SELECT categoria AS nome_categoria, count(*) AS total_transacoes,
+               CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl, {_MEAN} AS ticket_medio
+        FROM t WHERE valor_brl > 0 GROUP BY categoria)
+SELECT nome_categoria, total_transacoes, gasto_total_brl,
+       CAST(round(100.0 * gasto_total_brl / sum(gasto_total_brl) OVER (), 2) AS DOUBLE) AS pct_total, ticket_medio
+FROM c ORDER BY gasto_total_brl DESC, nome_categoria LIMIT 10
+""")
+
+SPEND_BY_CARD_SQL = _with_t(f"""
+SELECT nome_titular, final_cartao, count(*) AS total_transacoes, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl,
+       {_MEAN} AS ticket_medio_brl, min(data_compra) AS primeira_compra, max(data_compra) AS ultima_compra
+FROM t WHERE valor_brl > 0 GROUP BY nome_titular, final_cartao
+""")
+
+MONTHLY_TREND_SQL = _with_t(f"""
+SELECT ano, mes, nome_mes, make_date(ano, mes, 1) AS periodo, count(*) AS total_transacoes,
+       CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl, {_MEAN} AS ticket_medio,
+       CAST(sum(CASE WHEN valor_brl < 0 THEN abs(valor_brl) ELSE 0 END) AS DECIMAL(25,2)) AS total_estornos_brl
+FROM t GROUP BY ano, mes, nome_mes
+""")
+
+REFUNDS_SQL = _with_t("""
+SELECT nome_titular, categoria AS nome_categoria, count(*) AS qtd_estornos,
+       CAST(sum(abs(valor_brl)) AS DECIMAL(25,2)) AS total_estornado_brl,
+       min(data_compra) AS primeiro_estorno, max(data_compra) AS ultimo_estorno
+FROM t WHERE valor_brl < 0 GROUP BY nome_titular, categoria
+""")
+
+INTERNATIONAL_SPEND_SQL = _with_t("""
+SELECT nome_titular, categoria AS nome_categoria, count(*) AS qtd_transacoes,
+       CAST(sum(valor_usd) AS DECIMAL(25,2)) AS total_usd, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS total_brl,
+       CAST(sum(cotacao) AS DOUBLE) / count(cotacao) AS cotacao_media
+FROM t WHERE valor_usd > 0 GROUP BY nome_titular, categoria
+""")
+
+OVERALL_KPIS_SQL = _with_t("""
+SELECT count(*) AS total_transacoes,
+       count(DISTINCT (nome_titular, final_cartao)) AS total_titulares,
+       count(DISTINCT categoria) AS total_categorias,
+       count(DISTINCT descricao) AS total_estabelecimentos,
+       count(DISTINCT data_compra) AS dias_com_transacao,
+       CAST(sum(valor_brl) FILTER (WHERE valor_brl > 0) AS DECIMAL(25,2)) AS receita_bruta_brl,
+       CAST(sum(abs(valor_brl)) FILTER (WHERE valor_brl < 0) AS DECIMAL(25,2)) AS total_estornos_brl,
+       CAST(sum(valor_brl) AS DECIMAL(25,2)) AS saldo_liquido_brl,
+       CAST(sum(valor_brl) FILTER (WHERE valor_brl > 0) AS DOUBLE) / count(valor_brl) FILTER (WHERE valor_brl > 0) AS ticket_medio_brl,
+       max(valor_brl) AS maior_compra_brl, min(data_compra) AS inicio_periodo, max(data_compra) AS fim_periodo
+FROM t
+""")
+
+HOLDER_COMPARISON_SQL = _with_t(f"""
+SELECT nome_titular, count(*) AS qtd_transacoes, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl,
+       {_MEAN} AS ticket_medio, quantile_cont(CAST(valor_brl AS DOUBLE), 0.5) AS mediana_brl,
+       max(valor_brl) AS maior_compra, min(valor_brl) AS menor_compra, count(DISTINCT mes) AS meses_ativos,
+       count(DISTINCT categoria) AS categorias_distintas, count(DISTINCT descricao) AS estabelecimentos_distintos
+FROM t WHERE valor_brl > 0 GROUP BY nome_titular
+""")
+
+CHECK_DUPLICATES_SQL = _with_t("""
+SELECT count(*) AS n FROM (
+  SELECT 1 FROM t GROUP BY data_compra, nome_titular, final_cartao, descricao, valor_brl HAVING count(*) > 1)
+""")
+
+CLEANING_RULE_COUNTS_SQL = _with_t("""
+SELECT 'lidas' AS regra, (SELECT count(*) FROM statement_rows) AS linhas
+UNION ALL SELECT 'repetidas', (SELECT count(*) FROM statement_rows) - (SELECT count(*) FROM lines)
+UNION ALL SELECT 'em_branco', (SELECT count(*) FROM ruled WHERE blank)
+UNION ALL SELECT 'data_invalida', (SELECT count(*) FROM ruled WHERE NOT blank AND data_compra IS NULL)
+UNION ALL SELECT 'pagamento_fatura', (SELECT count(*) FROM ruled WHERE NOT blank AND data_compra IS NOT NULL
+                                        AND position('INCLUSAO DE PAGAMENTO' IN descricao) > 0)
+UNION ALL SELECT 'taxa_estrangeira', (SELECT count(*) FROM live) - (SELECT count(*) FROM kept)
+UNION ALL SELECT 'mantidas', (SELECT count(*) FROM t)
+""")
+
+SPEND_BY_HOLDER_MONTH_SQL = _with_t("""
+SELECT nome_titular, ano, mes, nome_mes, count(*) AS total_transacoes, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_brl
+FROM t WHERE valor_brl > 0 GROUP BY nome_titular, ano, mes, nome_mes
+""")
+
+CATEGORIES_BY_HOLDER_SQL = _with_t("""
+SELECT nome_titular, categoria AS nome_categoria, count(*) AS total_transacoes, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl
+FROM t WHERE valor_brl > 0 GROUP BY nome_titular, categoria
+""")
+
+TOP_MERCHANTS_SQL = _with_t(f"""
+SELECT descricao AS nome_estabelecimento, count(*) AS total_transacoes, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl,
+       {_MEAN} AS ticket_medio, count(DISTINCT (nome_titular, final_cartao)) AS titulares_distintos
+FROM t WHERE valor_brl > 0 GROUP BY descricao ORDER BY gasto_total_brl DESC, nome_estabelecimento LIMIT 15
+""")
+
+_BAND = ("CASE WHEN total_parcelas = 1 THEN '{0}' WHEN total_parcelas <= 3 THEN '{1}' WHEN total_parcelas <= 6 THEN '{2}' "
+         "WHEN total_parcelas <= 12 THEN '{3}' ELSE '{4}' END")
+_REPORT_BAND = _BAND.format("À Vista", "Parcelado 2-3x", "Parcelado 4-6x", "Parcelado 7-12x", "Parcelado 13x+")
+_DASH_BAND = _BAND.format("1x (À Vista)", "2-3x", "4-6x", "7-12x", "13x+")
+
+INSTALLMENT_BANDS_SQL = _with_t(f"""
+, b AS (SELECT {_REPORT_BAND} AS faixa_parcelamento, count(*) AS total_transacoes,
+               CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl, {_MEAN} AS ticket_medio
+        FROM t WHERE valor_brl > 0 AND total_parcelas IS NOT NULL GROUP BY 1)
+SELECT faixa_parcelamento, total_transacoes, gasto_total_brl, ticket_medio,
+       CAST(round(100.0 * total_transacoes / sum(total_transacoes) OVER (), 2) AS DOUBLE) AS pct_transacoes
+FROM b
+""")
+
+WEEKDAY_PROFILE_SQL = _with_t(f"""
+SELECT dia_semana, count(*) AS total_transacoes, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total_brl, {_MEAN} AS ticket_medio
+FROM t WHERE valor_brl > 0 GROUP BY dia_semana
+""")
+
+SLICE_KPIS_SQL = _with_t("""
+SELECT count(*) AS total_transacoes, count(DISTINCT (nome_titular, final_cartao)) AS total_titulares,
+       CAST(sum(valor_brl) FILTER (WHERE valor_brl > 0) AS DECIMAL(25,2)) AS receita_bruta,
+       CAST(sum(abs(valor_brl)) FILTER (WHERE valor_brl < 0) AS DECIMAL(25,2)) AS total_estornos,
+       CAST(sum(valor_brl) AS DECIMAL(25,2)) AS saldo_liquido,
+       CAST(sum(valor_brl) FILTER (WHERE valor_brl > 0) AS DOUBLE) / count(valor_brl) FILTER (WHERE valor_brl > 0) AS ticket_medio,
+       max(valor_brl) AS maior_compra, count(DISTINCT categoria) AS categorias_ativas
+FROM t
+""")
+
+SLICE_MONTHLY_SQL = _with_t("""
+SELECT make_date(ano, mes, 1) AS periodo, ano, mes, nome_mes, count(*) AS total_transacoes,
+       CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total,
+       CAST(sum(valor_brl) FILTER (WHERE valor_brl > 0) AS DECIMAL(25,2)) AS compras,
+       CAST(sum(abs(valor_brl)) FILTER (WHERE valor_brl < 0) AS DECIMAL(25,2)) AS estornos,
+       CAST(sum(valor_brl) FILTER (WHERE valor_brl > 0) AS DOUBLE) / count(valor_brl) FILTER (WHERE valor_brl > 0) AS ticket_medio
+FROM t GROUP BY ano, mes, nome_mes
+""")
+
+SLICE_INSTALLMENTS_SQL = _with_t(f"""
+SELECT {_DASH_BAND} AS faixa, count(*) AS total_transacoes, CAST(sum(valor_brl) AS DECIMAL(25,2)) AS gasto_total
+FROM t WHERE valor_brl > 0 AND total_parcelas IS NOT NULL GROUP BY 1
+""")
+
+FILTER_DOMAINS_SQL = _with_t("""
+SELECT DISTINCT 'titulares' AS lista, nome_titular AS valor FROM t
+UNION ALL SELECT DISTINCT 'categorias', categoria FROM t
+UNION ALL SELECT DISTINCT 'anos', CAST(ano AS VARCHAR) FROM t
+""")
+
+DUPLICATE_FACT_GROUPS_SQL = _with_t("""
+SELECT data_compra, nome_titular, final_cartao, descricao, valor_brl, count(*) AS linhas,
+       count(DISTINCT arquivo_origem) AS arquivos, count(DISTINCT num_parcela) AS parcelas_distintas
+FROM t GROUP BY data_compra, nome_titular, final_cartao, descricao, valor_brl HAVING count(*) > 1
+""")
+
+INSTALLMENT_PLANS_SQL = _with_t("""
+SELECT nome_titular, final_cartao, data_compra, descricao, valor_brl, total_parcelas,
+       count(DISTINCT num_parcela) AS parcelas_vistas, max(num_parcela) AS ultima_parcela,
+       count(DISTINCT arquivo_origem) AS arquivos, CAST(valor_brl * total_parcelas AS DECIMAL(25,2)) AS valor_previsto,
+       total_parcelas - max(num_parcela) AS parcelas_restantes
+FROM t WHERE total_parcelas > 1 GROUP BY nome_titular, final_cartao, data_compra, descricao, valor_brl, total_parcelas
+""")
+
+MERCHANT_CATEGORY_SUGGEST_SQL = _with_t("""
+, c AS (SELECT descricao, categoria, count(*) AS n FROM t GROUP BY descricao, categoria),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY descricao ORDER BY n DESC, categoria) AS r
+             FROM c WHERE categoria <> 'Não Categorizado'),
+  u AS (SELECT descricao, n FROM c WHERE categoria = 'Não Categorizado')
+SELECT u.descricao AS nome_estabelecimento, ranked.categoria AS categoria_sugerida, u.n AS linhas_sem_categoria, ranked.n AS apoio
+FROM u JOIN ranked ON ranked.descricao = u.descricao AND ranked.r = 1
+""")
+
+CHECK_UNCATEGORIZED_SQL = _with_t("SELECT count(*) FILTER (WHERE categoria = 'Não Categorizado') AS n FROM t")
+CHECK_ZERO_AMOUNTS_SQL = _with_t("SELECT count(*) FILTER (WHERE coalesce(valor_brl, 0) = 0) AS n FROM t")
+CHECK_DATE_RANGE_SQL = _with_t("SELECT count(DISTINCT data_compra) FILTER (WHERE ano < 2025 OR ano > 2026) AS n FROM t")
+CHECK_SOURCE_FILES_SQL = _with_t("SELECT count(DISTINCT arquivo_origem) AS n FROM t")
+CHECK_MIN_PURCHASE_SQL = _with_t("SELECT min(valor_brl) FILTER (WHERE valor_brl > 0) AS valor FROM t")
+
+PARSE_PURCHASE_DATES_SQL = f"""
+SELECT arquivo_origem, linha, d AS data_compra FROM (
+  SELECT arquivo_origem, linha, {_DATE} AS d FROM statement_rows)
+WHERE d BETWEEN DATE '1677-09-22' AND DATE '2262-04-11'
+"""
+
+NORMALIZE_AMOUNTS_SQL = f"""
+SELECT arquivo_origem, linha, {_amount('valor_usd', 'DECIMAL(15,2)')} AS valor_usd,
+       {_amount('cotacao', 'DECIMAL(10,4)')} AS cotacao, {_amount('valor_brl', 'DECIMAL(15,2)')} AS valor_brl
+FROM statement_rows
+"""
+
+NORMALIZE_MERCHANT_SQL = f"SELECT arquivo_origem, linha, {_MERCHANT} AS descricao FROM statement_rows"
+
+DROP_BLANK_ROWS_SQL = f"SELECT * FROM statement_rows WHERE NOT ({_BLANK})"
+
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_statements": CLEAN_STATEMENTS_SQL + "SELECT * FROM t",
+    "top_categories": TOP_CATEGORIES_SQL,
+    "spend_by_card": SPEND_BY_CARD_SQL,
+    "monthly_trend": MONTHLY_TREND_SQL,
+    "refunds": REFUNDS_SQL,
+    "international_spend": INTERNATIONAL_SPEND_SQL,
+    "overall_kpis": OVERALL_KPIS_SQL,
+    "holder_comparison": HOLDER_COMPARISON_SQL,
+    "check_duplicates": CHECK_DUPLICATES_SQL,
+    "cleaning_rule_counts": CLEANING_RULE_COUNTS_SQL,
+    "spend_by_holder_month": SPEND_BY_HOLDER_MONTH_SQL,
+    "categories_by_holder": CATEGORIES_BY_HOLDER_SQL,
+    "top_merchants": TOP_MERCHANTS_SQL,
+    "installment_bands": INSTALLMENT_BANDS_SQL,
+    "weekday_profile": WEEKDAY_PROFILE_SQL,
+    "slice_kpis": SLICE_KPIS_SQL,
+    "slice_monthly": SLICE_MONTHLY_SQL,
+    "slice_installments": SLICE_INSTALLMENTS_SQL,
+    "filter_domains": FILTER_DOMAINS_SQL,
+    "duplicate_fact_groups": DUPLICATE_FACT_GROUPS_SQL,
+    "installment_plans": INSTALLMENT_PLANS_SQL,
+    "merchant_category_suggest": MERCHANT_CATEGORY_SUGGEST_SQL,
+    "check_uncategorized": CHECK_UNCATEGORIZED_SQL,
+    "check_zero_amounts": CHECK_ZERO_AMOUNTS_SQL,
+    "check_date_range": CHECK_DATE_RANGE_SQL,
+    "check_source_files": CHECK_SOURCE_FILES_SQL,
+    "check_min_purchase": CHECK_MIN_PURCHASE_SQL,
+    "parse_purchase_dates": PARSE_PURCHASE_DATES_SQL,
+    "normalize_amounts": NORMALIZE_AMOUNTS_SQL,
+    "normalize_merchant": NORMALIZE_MERCHANT_SQL,
+    "drop_blank_rows": DROP_BLANK_ROWS_SQL,
+}
