@@ -1,45 +1,28 @@
-"""Session-level helpers: shared scratch space and lineage cuts.
+"""Session-level helpers: the shared scratch space.
 
-Jobs never assume a machine-local folder on a cluster. Anything a job writes
-for itself (staging tables, checkpoints, warehouses of one run) goes under the
-folder the cluster names in ``spark.checkpoint.dir``. Only when that setting
-is absent and Spark runs in local mode does a job pick a local folder, since
-then the "cluster" is this machine.
+Jobs never use a machine-local temporary folder. What a job writes for itself
+(staging tables, checkpoints, warehouses of one run) goes under the folder that
+the cluster names in ``spark.checkpoint.dir``. Where that is unset, it goes
+beside Spark's own tables, under ``spark.sql.warehouse.dir``, which every
+executor can reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide scratch folder (``spark.checkpoint.dir``)."""
+    """The cluster-wide scratch folder."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a shared folder is needed for "
-            "checkpoints and staging tables on a cluster"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="spendlake-ckpt-"))
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
     return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared scratch space for one run of a job."""
     return f"{shared_dir(spark)}/spendlake/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives lost executors)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
