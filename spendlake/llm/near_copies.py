@@ -117,7 +117,7 @@ def _link(table: pa.Table) -> pa.Table:
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
-    """Every row's doc_id, row_key, n_shingles, component_id (least doc_id of its component) and ``kept``.
+    """Every row's doc_id, row_key, root (its component's key), n_shingles, component_id (least doc_id of its component) and ``kept``.
 
     ``kept`` rows carry their component's id. Texts without words are linked with
     nothing and kept. Texts shorter than a shingle form one shingle. Equal rows
@@ -165,7 +165,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
             | F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
             | (F.col("component_id").isNull() & (F.col("row_key") == F.col("least_key"))),
         )
-        .select("doc_id", "row_key", "n_shingles", "component_id", "kept")
+        .select("doc_id", "row_key", "root", "n_shingles", "component_id", "kept")
     )
 
 
@@ -173,4 +173,4 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 def near_copy_components(spark, folder: str) -> DataFrame:
     """Set size, component and verdict of every document."""
-    return near_copies(spark.read.parquet(f"{folder}/documents.parquet")).drop("row_key")
+    return near_copies(spark.read.parquet(f"{folder}/documents.parquet")).drop("row_key", "root")
