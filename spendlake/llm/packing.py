@@ -50,7 +50,7 @@ def encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 class Known:
     """Ids of cuts that a worker has met, found by hash; it stops growing at ``most`` cuts."""
 
-    most = 1_000_000
+    most = 500_000
 
     def __init__(self) -> None:
         self.hashes = np.zeros(0, np.uint64)

@@ -29,7 +29,7 @@ SIZE = 20
 #: Words of a minimiser; single words or pairs would send much of the corpus to the bucket of a frequent one.
 MINIMISER = 4
 #: Packed bytes that a task holds back to send larger parts.
-HELD_BYTES = 24 << 20
+HELD_BYTES = 12 << 20
 NULL_ID = -(2**63)
 _PLACE = "doc long, tag long, start long"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlake.session import shared_dir
 
 #: Bytes of one Arrow batch; with long texts a batch of the default row count would not fit a worker.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
