@@ -101,13 +101,13 @@ def is_bill_payment(merchant: Column, term: str = BILL_PAYMENT_TERM) -> Column:
 def dedupe_lines(rows: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
     """One row per line, with ``_copies``, the number of landed copies.
 
-    Rows sharing ``key`` are exact copies, so grouping on all columns gives
-    one row per key. Grouping on every column keeps the aggregation
-    hash-based (no sort, no per-column ``first`` buffers); it is a single
-    shuffle on a near-unique key, so no task gets a hot group.
+    Rows sharing ``key`` are exact copies, so any one's values serve. Each other
+    column is an aggregate of its own, which Spark drops from the scan and the
+    shuffle where a query does not use the column. The key is near-unique, so
+    no task gets a hot group.
     """
-    cols = list(key) + [c for c in rows.columns if c not in key]
-    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rest = [c for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias("_copies"))
 
 
 def apply_row_rules(raw: DataFrame) -> DataFrame:
@@ -157,8 +157,10 @@ def apply_row_rules(raw: DataFrame) -> DataFrame:
         .when(F.col("data_compra").isNull(), F.lit(RULE_BAD_DATE))
         .when(is_bill_payment(F.col("descricao")), F.lit(RULE_BILL_PAYMENT))
     )
-    df = df.select("*", pre_rule.alias("_pre_rule"))
-    live = F.col("_pre_rule").isNull()
+    # A blank line has no date, so kept lines are known without looking at every field.
+    live = F.col("data_compra").isNotNull() & ~is_bill_payment(F.col("descricao"))
+    df = df.select("*", pre_rule.alias("_pre_rule"), live.alias("_live"))
+    live = F.col("_live")
     df = df.select(
         "*", *[F.when(live & ~F.col(f"_m_{a}"), keep_number_chars(F.col(f"_l_{a}"))).alias(f"_k_{a}") for a in amounts]
     )
@@ -168,7 +170,7 @@ def apply_row_rules(raw: DataFrame) -> DataFrame:
         *passthrough,
         F.struct(*[F.col(f"_l_{f}").alias(f) for f in STATEMENT_FIELDS]).alias("landed"),
         "data_compra", "nome_titular", "final_cartao", "categoria", "descricao", "parcela",
-        "_pre_rule", *amounts,
+        "_pre_rule", "_live", *amounts,
     )
 
 
@@ -181,7 +183,7 @@ def foreign_fee_keys(ruled: DataFrame, group_cols: tuple[str, ...] = ("data_comp
     the cleaning projections into the scan, repeating all of their work in
     one oversized generated method.
     """
-    usd_line = F.col("_pre_rule").isNull() & (F.col("valor_usd") > 0)
+    usd_line = F.col("_live") & (F.col("valor_usd") > 0)
     emitted = ruled.select(F.explode(F.array_compact(F.array(F.when(usd_line, F.struct(*group_cols))))).alias("_k"))
     return emitted.select(*[F.col(f"_k.{c}").alias(c) for c in group_cols]).distinct()
 
@@ -191,7 +193,7 @@ def annotate_lines(
     key: list[str] | None = LINE_KEY,
     group_cols: tuple[str, ...] = ("data_compra", "descricao"),
 ) -> DataFrame:
-    """Every distinct line with cleaned values and ``regra``, the rule that removes it (NULL if kept).
+    """Every distinct line with cleaned values and ``regra``, the rule that removes it (NULL if kept), and ``mantida``, whether it is kept.
 
     ``key`` names the columns identifying a line; rows sharing it are copies
     and count once (``_copies`` holds how many landed). With ``key=None``
@@ -210,12 +212,13 @@ def annotate_lines(
     flagged = flag_membership(ruled, keys, list(group_cols), "_usd_group", salt_cols=salt)
     fee = F.col("_usd_group") & (F.coalesce(F.col("valor_usd"), F.lit(0)) == 0)
     regra = F.coalesce(F.col("_pre_rule"), F.when(fee, F.lit(RULE_FOREIGN_FEE)))
-    return publish_row_count(flagged.withColumn("regra", regra).drop("_usd_group", "_pre_rule"), "linhas_anotadas")
+    flagged = flagged.withColumns({"regra": regra, "mantida": F.col("_live") & ~fee})
+    return publish_row_count(flagged.drop("_usd_group", "_pre_rule", "_live"), "linhas_anotadas")
 
 
 def finish_clean(lines: DataFrame, passthrough: list[str]) -> DataFrame:
     """Kept lines with installment and calendar columns, in the clean-transaction layout."""
-    kept = lines.where(F.col("regra").isNull())
+    kept = lines.where("mantida")
     num, total = installment_parts(F.col("parcela"))
     cal = calendar_columns(F.col("data_compra"))
     clean = kept.select(
