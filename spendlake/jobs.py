@@ -224,11 +224,10 @@ def incremental_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
     etl.incremental_rows_load(spark, rows, root)
     wh = Warehouse(spark, root)
     gen = wh.current_generation()
-    batches = wh.committed_batches(gen)
     lote = F.when(F.col("lote") == F.lit(load1.batch), F.lit(1)).otherwise(F.lit(2)).cast("int").alias("lote")
 
     def dim(name: str) -> DataFrame:
-        return spark.read.parquet(wh.table_path(gen, name)).where(F.col("lote").isin(batches))
+        return wh.committed(spark.read.parquet(wh.table_path(gen, name)), gen)
 
     null = F.lit(None).cast("string")
     return (
@@ -250,19 +249,19 @@ def _star(spark: SparkSession, folder: str, persist: bool = False) -> tuple[Data
 # -- quality ---------------------------------------------------------------------
 
 def check_missing_date_key(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_missing_date_key(_star(spark, folder)[1])
+    return quality.check_missing_date_key(_landed_load(spark, folder).warehouse.star())
 
 
 def check_missing_holder_key(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_missing_holder_key(_star(spark, folder)[1])
+    return quality.check_missing_holder_key(_landed_load(spark, folder).warehouse.star())
 
 
 def check_missing_category_key(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_missing_category_key(_star(spark, folder)[1])
+    return quality.check_missing_category_key(_landed_load(spark, folder).warehouse.star())
 
 
 def check_missing_merchant_key(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_missing_merchant_key(_star(spark, folder)[1])
+    return quality.check_missing_merchant_key(_landed_load(spark, folder).warehouse.star())
 
 
 def check_uncategorized(spark: SparkSession, folder: str) -> DataFrame:

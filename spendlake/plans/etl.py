@@ -138,9 +138,9 @@ def full_load(spark: SparkSession, files: DataFrame, root: str, summarise: bool
     Whatever the warehouse held before stays on disk but is no longer visible.
     """
     wh = Warehouse(spark, root)
-    gen = (wh.current_generation() or 0) + 1
-    names = sf.statement_files(files.select("path")).select("arquivo_origem")
-    return _load(wh, lines_from_files(files), names, FILE_LINE, ["path", "registro"], gen, 0, True, summarise)
+    gen = wh.new_generation()
+    names = sf.accepted_files(files).select("arquivo_origem")
+    return _load(wh, lines_from_files(files), names, FILE_LINE, ["path", "registro"], gen, wh.next_batch(gen), True, summarise)
 
 
 def full_reload(spark: SparkSession, files: DataFrame, root: str, summarise: bool = True) -> LoadResult:
@@ -149,13 +149,19 @@ def full_reload(spark: SparkSession, files: DataFrame, root: str, summarise: boo
 
 
 def incremental_load(spark: SparkSession, files: DataFrame, root: str, summarise: bool = True) -> LoadResult:
-    """Load only files whose base name is not in the manifest, appending to the current generation."""
+    """Load only files whose base name is not in the manifest, appending to the current generation.
+
+    Files rejected for their header stay out of the manifest, so that a corrected copy loads later.
+    """
     wh = Warehouse(spark, root)
     gen = wh.current_generation()
     first = gen is None
     gen = gen or 1
     todo = sf.incremental_file_selection(files, wh.manifest(gen))
-    if todo.limit(1).count() == 0:
+    todo = todo.join(sf.rejected_files(files.join(todo.select("path"), "path", "left_semi")), "path", "left_anti")
+    if todo.isEmpty():
+        if first and not wh.manifest(gen).isEmpty():
+            wh.publish(gen)  # an earlier first load was stopped just before this
         empty = spark.createDataFrame([], _loaded_schema())
         return LoadResult(wh, gen, None, empty, None, None)
     batch = wh.next_batch(gen)
@@ -167,9 +173,9 @@ def incremental_load(spark: SparkSession, files: DataFrame, root: str, summarise
 def landed_rows_load(spark: SparkSession, rows: DataFrame, root: str, summarise: bool = True) -> LoadResult:
     """Full load from already-split landed lines (copies of a line count once)."""
     wh = Warehouse(spark, root)
-    gen = (wh.current_generation() or 0) + 1
+    gen = wh.new_generation()
     names = rows.select("arquivo_origem")
-    return _load(wh, lines_from_rows(rows), names, cleaning.LINE_KEY, cleaning.LINE_KEY, gen, 0, True, summarise)
+    return _load(wh, lines_from_rows(rows), names, cleaning.LINE_KEY, cleaning.LINE_KEY, gen, wh.next_batch(gen), True, summarise)
 
 
 def incremental_rows_load(spark: SparkSession, rows: DataFrame, root: str, summarise: bool = False) -> LoadResult:
@@ -179,7 +185,9 @@ def incremental_rows_load(spark: SparkSession, rows: DataFrame, root: str, summa
     first = gen is None
     gen = gen or 1
     names = rows.select("arquivo_origem").distinct().join(wh.manifest(gen).select("arquivo_origem"), "arquivo_origem", "left_anti")
-    if names.limit(1).count() == 0:
+    if names.isEmpty():
+        if first and not wh.manifest(gen).isEmpty():
+            wh.publish(gen)  # an earlier first load was stopped just before this
         return LoadResult(wh, gen, None, spark.createDataFrame([], _loaded_schema()), None, None)
     batch = wh.next_batch(gen)
     new_rows = rows.join(names, "arquivo_origem", "left_semi")

@@ -3,23 +3,24 @@
 Layout under ``root``::
 
     _generations/                      one row per published generation
-    g=<gen>/dim_data/lote=<batch>/     the five tables, partitioned by load batch
-    g=<gen>/.../fato_transacao/lote=<batch>/
-    g=<gen>/_manifest/lote=<batch>/    (batch_id, arquivo_origem, loaded_at)
-    g=<gen>/_staging/lote=<batch>/     cleaned lines of a batch (lineage cut)
-
-Readers see the newest *published* generation and, inside it, only batches
-recorded in the manifest. A load writes dimensions, then facts, then its
-manifest rows last, each batch into its own partition with dynamic overwrite:
-a load stopped midway is invisible, and rerunning it (same batch number)
-replaces its partial partitions instead of duplicating facts. A full reload
-builds a new generation and publishes it only when complete, so readers
-never see a mix of old and new contents. One writer at a time is assumed.
+    g=<gen>/dim_data/lote=<load>/      the five tables, partitioned by load
+    g=<gen>/.../fato_transacao/lote=<load>/
+    g=<gen>/_manifest/lote=<load>/     (batch_id, arquivo_origem, loaded_at)
+    g=<gen>/_staging/lote=<load>/      cleaned lines of a load (lineage cut)
+
+Readers see the newest *published* generation and, inside it, only loads
+recorded in the manifest. Every attempt to load gets a number of its own and
+writes dimensions, then facts, then its manifest rows: an attempt stopped
+midway stays invisible for good, and the next one, whatever files it is given,
+never meets what the stopped one left. A full reload builds a new generation
+and publishes it only when complete, so readers never see a mix of old and new
+contents. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ MANIFEST = "_manifest"
 STAGING = "_staging"
 GENERATIONS = "_generations"
 MANIFEST_SCHEMA = "batch_id bigint, arquivo_origem string, loaded_at timestamp"
+TABLE_SCHEMAS = {
+    DIM_DATE: "id_data int, data date, dia int, mes int, trimestre int, ano int, dia_semana string, nome_mes string",
+    DIM_CARDHOLDER: "id_titular bigint, nome_titular string, final_cartao string",
+    DIM_CATEGORY: "id_categoria bigint, nome_categoria string",
+    DIM_MERCHANT: "id_estabelecimento bigint, nome_estabelecimento string",
+    FACTS: (
+        "id_transacao bigint, id_data int, id_titular bigint, id_categoria bigint, id_estabelecimento bigint, "
+        "valor_brl decimal(15,2), valor_usd decimal(15,2), cotacao decimal(10,4), parcela_texto string, "
+        "num_parcela int, total_parcelas int, arquivo_origem string, linha_origem int"
+    ),
+}
 
 
 class Warehouse:
@@ -39,11 +51,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Small metadata (generation number, committed batch numbers) is read
-        # once and refreshed only when this instance changes it.
+        # The generation number is read once and refreshed only when this
+        # instance changes it.
         self._generation: int | None = None
         self._generation_known = False
-        self._batches: dict[int, list[int]] = {}
 
     # -- paths and existence -------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -70,10 +81,14 @@ class Warehouse:
             self._generation_known = True
         return self._generation
 
+    def new_generation(self) -> int:
+        """A generation number that no earlier attempt used."""
+        return max((self.current_generation() or 0) + 1, time.time_ns() // 1000)
+
     def publish(self, gen: int) -> None:
         """Make ``gen`` the generation readers see (a single appended row)."""
         row = [(int(gen), _dt.datetime.now())]
-        self.spark.createDataFrame(row, "geracao int, publicado_em timestamp").coalesce(1).write.mode(
+        self.spark.createDataFrame(row, "geracao bigint, publicado_em timestamp").coalesce(1).write.mode(
             "append"
         ).parquet(self._path(GENERATIONS))
         self._generation, self._generation_known = int(gen), True
@@ -85,20 +100,20 @@ class Warehouse:
         path = self.table_path(gen, MANIFEST) if gen is not None else None
         if path is None or not self._exists(path):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.parquet(path).drop("lote")
+        return self._read(path, MANIFEST_SCHEMA).drop("lote")
 
-    def committed_batches(self, gen: int | None = None) -> list[int]:
-        """Batch numbers recorded in the manifest (one per load, so a short list)."""
-        gen = self.current_generation() if gen is None else gen
-        if gen is None:
-            return []
-        if gen not in self._batches:
-            self._batches[gen] = sorted(r[0] for r in self.manifest(gen).select("batch_id").distinct().collect())
-        return self._batches[gen]
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(f"{schema}, lote bigint").parquet(path)
+
+    def committed(self, rows: DataFrame, gen: int | None = None) -> DataFrame:
+        """Those ``rows`` whose ``lote`` is a load that the manifest records."""
+        loads = self.manifest(gen).select(F.col("batch_id").alias("lote")).distinct()
+        return rows.join(loads, "lote", "left_semi")
 
     def next_batch(self, gen: int) -> int:
-        done = self.committed_batches(gen)
-        return (max(done) + 1) if done else 0
+        """A load number above all recorded ones that no earlier attempt used."""
+        last = self.manifest(gen).agg(F.max("batch_id")).first()[0]
+        return max(-1 if last is None else last, time.time_ns() // 1000) + 1
 
     def write_manifest(self, names: DataFrame, gen: int, batch: int) -> None:
         """Record a batch's base names; written last, it commits the batch."""
@@ -107,7 +122,6 @@ class Warehouse:
             F.current_timestamp().alias("loaded_at"),
         )
         self._write_partition(rows, self.table_path(gen, MANIFEST), batch)
-        self._batches.pop(gen, None)
 
     def seed_manifest(self, manifest: DataFrame, gen: int) -> None:
         """Adopt an existing manifest (batch_id, arquivo_origem, loaded_at) as committed batches."""
@@ -117,7 +131,6 @@ class Warehouse:
         rows.withColumn("lote", F.col("batch_id")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("lote").parquet(self.table_path(gen, MANIFEST))
-        self._batches.pop(gen, None)
 
     # -- tables ----------------------------------------------------------------
     def _write_partition(self, df: DataFrame, path: str, batch: int) -> None:
@@ -133,11 +146,12 @@ class Warehouse:
         gen = self.current_generation() if gen is None else gen
         if gen is None:
             return None
-        batches = self.committed_batches(gen)
-        path = self.table_path(gen, table)
-        if not batches or not self._exists(path):
+        if self.manifest(gen).isEmpty():
             return None
-        return self.spark.read.parquet(path).where(F.col("lote").isin(batches)).drop("lote")
+        path = self.table_path(gen, table)
+        if not self._exists(path):
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+        return self.committed(self._read(path, TABLE_SCHEMAS[table]), gen).drop("lote")
 
     def star(self, gen: int | None = None) -> dict[str, DataFrame] | None:
         gen = self.current_generation() if gen is None else gen
@@ -148,10 +162,11 @@ class Warehouse:
 
     def batch_table(self, table: str, gen: int, batch: int) -> DataFrame:
         """One batch's rows (used right after writing them)."""
-        return self.spark.read.parquet(self.table_path(gen, table)).where(F.col("lote") == batch).drop("lote")
+        return self._read(self.table_path(gen, table), TABLE_SCHEMAS[table]).where(F.col("lote") == batch).drop("lote")
 
     def stage(self, df: DataFrame, gen: int, batch: int) -> DataFrame:
         """Write ``df`` as the batch's staging table and read it back (cuts the lineage)."""
         path = self.table_path(gen, STAGING)
         self._write_partition(df, path, batch)
-        return self.spark.read.parquet(path).where(F.col("lote") == batch).drop("lote")
+        schema = df.withColumn("lote", F.lit(None).cast("long")).schema
+        return self.spark.read.schema(schema).parquet(path).where(F.col("lote") == batch).drop("lote")

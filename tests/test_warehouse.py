@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from conftest import landed_rows
 from pyspark.sql import functions as F
 from test_golden_statements import GOLDEN
@@ -12,6 +14,7 @@ from test_statement_files import _sample
 from spendlake.operators import cleaning, dimensions
 from spendlake.plans import etl, reporting
 from spendlake.plans.warehouse import Warehouse
+from spendlake.sources.statement_files import rejected_files
 
 
 def _facts(wh):
@@ -47,12 +50,56 @@ def test_interrupted_load_is_invisible_and_rerun_writes_once(spark, scratch):
         wh.write_table(df, name, 1, 0)
     assert wh.star(1) is None
     result = etl.incremental_rows_load(spark, rows, scratch)
-    assert result.batch == 0
+    assert result.batch > 0  # not the number of the stopped load
     assert _facts(Warehouse(spark, scratch)).count() == 12
     etl.incremental_rows_load(spark, rows, scratch)
     assert _facts(Warehouse(spark, scratch)).count() == 12
 
 
+HEADER = "Data de Compra;Nome no Cartão;Final do Cartão;Categoria;Descrição;Parcela;Valor (em US$);Cotação (em R$);Valor (em R$)\n"
+
+
+def _listing(spark, **contents):
+    """Made-up statement files by the last part of their names."""
+    rows = [
+        (f"/landing/Fatura_2025-01-01_{name}.csv", dt.datetime(2025, 1, 1), len(text), bytearray(text.encode()))
+        for name, text in contents.items()
+    ]
+    return spark.createDataFrame(rows, "path string, modification_time timestamp, size_bytes bigint, content binary")
+
+
+@pytest.mark.parametrize("step", ["_rule_counts", "fact_table", "write_manifest", "publish"])
+def test_stopped_load_leaves_nothing_behind(spark, scratch, monkeypatch, step):
+    one = HEADER + "05/01/2025;ANA;1234;Casa;LOJA A;Única;0;0;10,00\n"
+    two = HEADER + "06/01/2025;BIA;9876;Casa;LOJA B;Única;0;0;20,00\n"
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse if hasattr(Warehouse, step) else etl, step, stop)
+        with pytest.raises(RuntimeError):
+            etl.incremental_load(spark, _listing(spark, x=one), scratch)
+    # The next load gets other files, none of them with a line.
+    etl.incremental_load(spark, _listing(spark, empty="", header=HEADER), scratch)
+    etl.incremental_load(spark, _listing(spark, x=one, y=two, header=HEADER), scratch)
+    etl.incremental_load(spark, _listing(spark, x=one, y=two), scratch)
+    wh = Warehouse(spark, scratch)
+    assert sorted(r.valor_brl for r in _facts(wh).collect()) == [D("10.00"), D("20.00")]
+    assert wh.star()[dimensions.DIM_MERCHANT].count() == 2
+
+
+def test_rejected_file_loads_once_corrected(spark, scratch):
+    line = "05/01/2025;ANA;1234;Casa;LOJA A;Única;0;0;10,00\n"
+    twice = HEADER.replace("Categoria", "Descrição")
+    bad = _listing(spark, x=twice + line)
+    assert [r.colunas for r in rejected_files(bad).collect()] == [["descricao"]]
+    etl.incremental_load(spark, bad, scratch)
+    assert Warehouse(spark, scratch).manifest(1).count() == 0
+    etl.incremental_load(spark, _listing(spark, x=HEADER + line), scratch)
+    assert _facts(Warehouse(spark, scratch)).count() == 1
+
+
 def test_dimensions_only_gain_missing_keys(spark, scratch):
     rows = landed_rows(spark, GOLDEN)
     etl.incremental_rows_load(spark, rows.where("arquivo_origem = 'Fatura_2025-03-10.csv'"), scratch)
@@ -68,15 +115,15 @@ def test_dimensions_only_gain_missing_keys(spark, scratch):
 
 def test_full_reload_replaces_contents_atomically(spark, scratch):
     rows = landed_rows(spark, GOLDEN)
-    etl.landed_rows_load(spark, rows.where("linha < 5"), scratch)
+    first = etl.landed_rows_load(spark, rows.where("linha < 5"), scratch)
     wh = Warehouse(spark, scratch)
-    assert wh.current_generation() == 1
+    assert wh.current_generation() == first.generation
     old_count = _facts(wh).count()
     result = etl.landed_rows_load(spark, rows, scratch)
-    assert result.generation == 2
+    assert result.generation > first.generation
     fresh = Warehouse(spark, scratch)
     assert _facts(fresh).count() == 12 and old_count < 12
-    assert fresh.star(1)[dimensions.FACTS].count() == old_count
+    assert fresh.star(first.generation)[dimensions.FACTS].count() == old_count
 
 
 def test_export_round_trip(spark, scratch):
