@@ -30,6 +30,8 @@ LEAST_WORDS = 5
 SHARE = 0.2
 #: Walks, keys from each, and positions in a key. A pair with half of its copies equal meets with 98.6 %.
 WALKS, KEYS, POSITIONS = 8, 4, 3
+#: Words of windows that a task embeds together.
+HELD_WORDS = 1_000_000
 #: Bits of the table of word pairs; its size does not depend on the benchmark's.
 PAIR_BITS = 26
 
@@ -44,7 +46,7 @@ def keys(windows: np.ndarray) -> np.ndarray:
     padded = np.hstack([windows, np.zeros((count, 1), np.uint64)])
     rows, out = np.arange(count), []
     for walk in range(WALKS):
-        picks = np.random.default_rng([n, walk]).integers(0, 2 * n, (KEYS, POSITIONS))
+        picks = np.random.default_rng([n, walk]).integers(0, n, (KEYS, POSITIONS))
         at, steps = np.zeros(count, np.int64), int(picks.max()) + 1
         copies = np.empty((steps, count), np.uint64)
         for step in range(steps):
@@ -119,6 +121,20 @@ def _bit_table(items: DataFrame, column: str) -> np.ndarray:
     return cells
 
 
+def _candidates(hits: np.ndarray, n: int, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of windows of n words within one document that hold enough of the word pairs at ``hits``, and the documents."""
+    needed = max(1, n - 1 - 2 * int(SHARE * n))
+    if len(hits) < needed:
+        return hits[:0], hits[:0]
+    heads, tails = hits[: len(hits) - needed + 1], hits[needed - 1 :]
+    starts = np.unique((heads[tails - heads <= n - 2][:, None] - np.arange(n)).ravel())
+    starts = starts[(starts >= 0) & (starts + n <= first[-1])]
+    owner = np.searchsorted(first, starts, "right") - 1
+    enough = np.searchsorted(hits, starts + n - 1) - np.searchsorted(hits, starts) >= needed
+    fit = enough & (starts + n <= first[owner + 1])
+    return starts[fit], owner[fit]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, row_key, item_id, start, n_words, edits): the best place of each item in each document.
 
@@ -142,8 +158,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def has(table: np.ndarray, places: np.ndarray) -> np.ndarray:
         return (table[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+    def embedded(held: dict[int, list[tuple[np.ndarray, pa.RecordBatch]]]) -> Iterator[pa.RecordBatch]:
+        """Windows with their keys; windows of one length are embedded together."""
+        for parts in held.values():
+            found = keys(np.concatenate([rows for rows, _ in parts]))
+            table = pa.Table.from_batches([windows for _, windows in parts]).combine_chunks()
+            offsets = pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))
+            yield from table.append_column("keys", lists).to_batches()
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, whole, lengths = shared.value
+        held: dict[int, list[tuple[np.ndarray, pa.RecordBatch]]] = {}
+        waiting = 0
         for batch in batches:
             for part in words.slices(batch):
                 data, spans, hashes = _hashed(part)
@@ -151,28 +178,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 known = np.flatnonzero(has(whole, _pair_places(pairs, 0)))
                 pairs, at = pairs[known], at[known]
                 for n in lengths if len(at) else []:
-                    needed = max(1, n - 1 - 2 * int(SHARE * n))
-                    hits = at[has(cells, _pair_places(pairs, n))]
-                    if len(hits) < needed:
-                        continue
-                    # Starts near runs of enough pairs; then their exact number in each window.
-                    close = hits[: len(hits) - needed + 1][hits[needed - 1 :] - hits[: len(hits) - needed + 1] <= n - 2]
-                    starts = np.unique((close[:, None] - np.arange(n)).ravel())
-                    starts = starts[(starts >= 0) & (starts + n <= len(hashes))]
-                    owner = np.searchsorted(spans.first, starts, "right") - 1
-                    inside = starts + n <= spans.first[owner + 1]
-                    enough = np.searchsorted(hits, starts + n - 1) - np.searchsorted(hits, starts) >= needed
-                    starts, owner = starts[inside & enough], owner[inside & enough]
+                    starts, owner = _candidates(at[has(cells, _pair_places(pairs, n))], n, spans.first)
                     if not len(starts):
                         continue
-                    found = keys(hashes[starts[:, None] + np.arange(n)])
                     cut = [data[a:b].tobytes() for a, b in zip(spans.starts[starts], spans.ends[starts + n - 1], strict=True)]
                     own = {c: part.column(c).take(pa.array(owner)) for c in ("doc_id", "row_key")}
-                    yield pa.record_batch(
-                        own
-                        | {"start": starts - spans.first[owner], "n": np.full(len(starts), n), "passage": pa.array(cut, pa.binary())}
-                        | {"keys": pa.array(list(found), pa.list_(pa.int64()))}
-                    )
+                    own |= {"start": starts - spans.first[owner], "n": np.full(len(starts), n), "passage": pa.array(cut, pa.binary())}
+                    held.setdefault(n, []).append((hashes[starts[:, None] + np.arange(n)], pa.record_batch(own)))
+                    waiting += len(starts) * n
+                if waiting > HELD_WORDS:
+                    yield from embedded(held)
+                    held, waiting = {}, 0
+        yield from embedded(held)
 
     keyed = texts(docs.withColumn("row_key", row_key()), "doc_id", "row_key")
     place_columns = f"doc_id {kind}, row_key long, start long, n long"
