@@ -11,14 +11,13 @@ warehouse and output locations.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators import analysis, classifier, cleaning, dashboard_requests, dimensions, quality, reports, slices
 from spendlake.plans import dashboard, etl, reporting
 from spendlake.plans.warehouse import Warehouse
-from spendlake.session import new_run_dir
+from spendlake.session import new_run_dir, stored
 from spendlake.streaming import ingest, monthly
 from spendlake.sources import statement_files as sf
 from spendlake.sources import tables
@@ -238,14 +237,6 @@ def incremental_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _star(spark: SparkSession, folder: str, persist: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Clean transactions and the star schema built from them (in memory, not written)."""
-    t = _t(spark, folder)
-    if persist:
-        t = t.persist(StorageLevel.MEMORY_AND_DISK)
-    return t, dimensions.build_star(t)
-
-
 # -- quality ---------------------------------------------------------------------
 
 def check_missing_date_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,17 +280,14 @@ def check_min_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten checks; the transactions they share are computed once and kept for the run."""
-    t, star = _star(spark, folder, persist=True)
-    report = quality.quality_report(t, star)
-    t.unpersist()
-    return report
+    """The ten checks on the warehouse loaded from the landed lines."""
+    return quality.quality_report(*_warehouse_transactions(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    t, star = _star(spark, folder, persist=True)
-    report, _passed = reporting.quality_gate(t, star)
-    t.unpersist()
+    """The ten checks, as the gate before a report run sees them."""
+    report, passed = reporting.quality_gate(*_warehouse_transactions(spark, folder))
+    print("quality gate:", "passed" if passed else "failed")
     return report
 
 
@@ -450,16 +438,16 @@ def dashboard_top_merchants_per_request(spark: SparkSession, folder: str) -> Dat
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the dashboard for the first logged request's filters; (conjunto, linhas) per dataset."""
+    """Refresh the dashboard for the first logged request's filters; all its datasets in one table (conjunto, dados)."""
     req = tables.dashboard_requests(spark, folder).orderBy("request_id").limit(1).first()
     kwargs = {}
     if req is not None:
         kwargs = dict(titulares=req["holders"], categorias=req["categories"], ano_inicio=req["year_from"],
                       ano_fim=req["year_to"], top_n=req["top_n"])
     views = dashboard.dashboard_refresh(_t(spark, folder), **kwargs)
-    summary = dashboard.refresh_summary(views)
+    datasets = stored(dashboard.as_one_table(views), "dashboard")
     views["slice"].unpersist()
-    return summary
+    return datasets
 
 
 # -- streams ------------------------------------------------------------------------------

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from spendlake.constants import UNCATEGORIZED
 from spendlake.operators import cleaning
+from spendlake.operators.joins import flag_membership
+from spendlake.session import stored
 
+FEE_GROUP = ["data_compra", "descricao"]
 PLAN_KEY = ["nome_titular", "final_cartao", "data_compra", "descricao", "valor_brl", "total_parcelas"]
 
 
@@ -65,19 +68,22 @@ def split_by_manifest(rows: DataFrame, manifest: DataFrame) -> tuple[DataFrame,
 def incremental_vs_full_reconcile(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines kept by exactly one of: two loads (manifest files, then the rest) or one full reload.
 
-    Differences come only from the fee rule's (date, merchant) groups that
-    span both loads.
+    Only the fee rule looks beyond a single line. A line without USD amount is
+    dropped by a load that also sees a USD line of its (date, merchant). Two
+    loads keep it, and a reload drops it, when all such USD lines belong to the
+    other load. No line is kept by the reload alone.
     """
-    first, second = split_by_manifest(rows, manifest)
-    history = cleaning.clean_statements(first).unionByName(cleaning.clean_statements(second))
-    reload = cleaning.clean_statements(rows)
-    cols = ["data_compra", "descricao", "valor_usd", "valor_brl"]
-    h = history.select(*cleaning.LINE_KEY, *[F.col(c).alias(f"h_{c}") for c in cols], F.lit(True).alias("_h"))
-    r = reload.select(*cleaning.LINE_KEY, *[F.col(c).alias(f"r_{c}") for c in cols], F.lit(True).alias("_r"))
-    both = h.join(r, cleaning.LINE_KEY, "full_outer").where(F.col("_h").isNull() | F.col("_r").isNull())
-    only_history = F.col("_r").isNull()
-    return both.select(
-        *cleaning.LINE_KEY,
-        F.when(only_history, F.lit("so_historico")).otherwise(F.lit("so_recarga")).alias("lado"),
-        *[F.when(only_history, F.col(f"h_{c}")).otherwise(F.col(f"r_{c}")).alias(c) for c in cols],
+    lines = cleaning.live_lines(rows).select(*cleaning.LINE_KEY, *FEE_GROUP, "valor_usd", "valor_brl")
+    names = manifest.select("arquivo_origem")
+    lines = stored(flag_membership(lines, names, ["arquivo_origem"], "first_load"), "live-lines")
+    has_usd = F.coalesce(F.col("valor_usd"), F.lit(0)) > 0
+    no_usd = F.coalesce(F.col("valor_usd"), F.lit(0)) == 0
+    one_load = (
+        lines.where(has_usd).groupBy(*FEE_GROUP)
+        .agg(F.bool_or("first_load").alias("in_first"), F.bool_and("first_load").alias("only_first"))
+        .where(F.col("in_first") == F.col("only_first"))
+    )
+    other_load = lines.where(no_usd).join(one_load, FEE_GROUP).where(F.col("first_load") != F.col("in_first"))
+    return other_load.select(
+        *cleaning.LINE_KEY, F.lit("so_historico").alias("lado"), *FEE_GROUP, "valor_usd", "valor_brl"
     )

@@ -216,6 +216,12 @@ def annotate_lines(
     return publish_row_count(flagged.drop("_usd_group", "_pre_rule", "_live"), "linhas_anotadas")
 
 
+def live_lines(rows: DataFrame) -> DataFrame:
+    """Distinct lines that every row-local rule keeps, with cleaned values, before the fee rule."""
+    ruled = apply_row_rules(dedupe_lines(rows))
+    return publish_row_count(ruled, "linhas_avaliadas").where("_live").drop("landed", "_pre_rule", "_live")
+
+
 def finish_clean(lines: DataFrame, passthrough: list[str]) -> DataFrame:
     """Kept lines with installment and calendar columns, in the clean-transaction layout."""
     kept = lines.where("mantida")

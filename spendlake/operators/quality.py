@@ -140,7 +140,7 @@ def run_checks(spark: SparkSession, checks: list[tuple[str, Callable[[], DataFra
             value = make().first()[0]
             rows.append((label, _text(value), _status(value, expect_zero)))
         except Exception as exc:  # a failing check must not stop the others
-            rows.append((label, str(exc).splitlines()[0][:500], "ERRO"))
+            rows.append((label, str(exc), "ERRO"))
     return spark.createDataFrame(rows, "Check string, Resultado string, Status string")
 
 

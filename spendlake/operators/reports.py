@@ -293,7 +293,7 @@ def overall_kpis(t: DataFrame) -> DataFrame:
     return row.select(*[F.col(c).cast("long").alias(c) if c in _COUNT_KPIS else F.col(c) for c in KPI_COLUMNS])
 
 
-def overall_kpis_approx(t: DataFrame, rsd: float = 0.01) -> DataFrame:
+def overall_kpis_approx(t: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Headline figures with HyperLogLog distinct counts; the other figures are exact.
 
     The four sketches are computed over one exploded stream, one sketch per

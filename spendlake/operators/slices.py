@@ -189,7 +189,7 @@ def monthly_series(s: DataFrame) -> DataFrame:
 
 def brl_money(c: Column) -> Column:
     """'R$ 1.234,56' (half-to-even to cents); NULL becomes 'R$ —'."""
-    text = F.translate(F.format_number(c.cast("double"), 2), ",.", ".,")
+    text = F.translate(F.format_number(c, 2), ",.", ".,")
     return F.when(c.isNull(), F.lit("R$ —")).otherwise(F.concat(F.lit("R$ "), text))
 
 

@@ -6,8 +6,11 @@ filter lists, the headline figures and the six filtered datasets.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlake.operators import slices
 
@@ -35,8 +38,10 @@ def dashboard_refresh(
     }
 
 
-def refresh_summary(views: dict[str, DataFrame]) -> DataFrame:
-    """(conjunto, linhas) for every dataset of a refresh."""
-    spark = views["kpis"].sparkSession
-    rows = [(name, df.count()) for name, df in views.items() if name != "slice"]
-    return spark.createDataFrame(rows, "conjunto string, linhas bigint")
+def as_one_table(views: dict[str, DataFrame]) -> DataFrame:
+    """(conjunto, dados): every row of every dataset of a refresh, as JSON with the dataset's own columns."""
+    parts = [
+        df.select(F.lit(name).alias("conjunto"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("dados"))
+        for name, df in views.items() if name != "slice"
+    ]
+    return functools.reduce(DataFrame.unionByName, parts)

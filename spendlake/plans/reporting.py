@@ -11,12 +11,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators import quality, reports
+from spendlake.session import stored
 
 EXPORT_FOLDER = "resultados_analiticos"
+COPY_BLOCK = 1 << 20  # bytes held at a time while parts are appended
 BOM = "\ufeff"  # byte-order mark, written before the first header name
 
 # Registered report names, in run order, and the job that computes each from
@@ -43,68 +45,65 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_csv_with_bom(df: DataFrame, target_file: str) -> None:
-    """Write ``df`` as one ';'-separated UTF-8 file with a byte-order mark and a header.
+def write_csv_with_bom(df: DataFrame, target_file: str) -> int:
+    """Write ``df`` as one ';'-separated UTF-8 file with a byte-order mark and a header; the number of data lines.
 
     Fields holding ';', '"' or line breaks are quoted, quotes doubled; NULL
-    and empty text are written as empty fields. Spark writes into a scratch
-    folder next to the target; its single part file is then renamed to the
-    target name and the scratch folder (made by this call) removed. Meant for
-    report-sized results: the data is coalesced to one task.
+    and empty text are written as empty fields. Tasks write their parts in
+    parallel, in the order of ``df``, and count the lines. The parts' bytes are
+    then appended to the target in blocks, so no task or buffer holds the
+    whole report. The parts' folder, made by this call, is removed.
     """
     spark = df.sparkSession
-    cols = df.columns
-    renamed = df.select(*[F.col(c).alias((BOM + c) if i == 0 else c) for i, c in enumerate(cols)])
     scratch = f"{target_file}.parts-{uuid.uuid4().hex[:8]}"
-    (
-        renamed.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("sep", ";")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
-        .csv(scratch)
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("lines")).write.csv(
+        scratch, sep=";", quote='"', escape='"', emptyValue="", encoding="UTF-8"
     )
-    src_dir, fs = _hadoop_fs(spark, scratch)
-    parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-    dst, _ = _hadoop_fs(spark, target_file)
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.mkdirs(dst.getParent())
-    fs.rename(parts[0], dst)
-    fs.delete(src_dir, True)
+    parts_dir, fs = _hadoop_fs(spark, scratch)
+    parts = sorted(
+        (s.getPath() for s in fs.listStatus(parts_dir) if s.getPath().getName().startswith("part-")),
+        key=lambda path: path.getName(),
+    )
+    target, _ = _hadoop_fs(spark, target_file)
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray((BOM + ";".join(df.columns) + "\n").encode("utf-8")))
+        for part in parts:
+            source = fs.open(part)
+            try:
+                spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, COPY_BLOCK, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    fs.delete(parts_dir, True)
+    return written.get["lines"]
 
 
 def export_report_csv(spark: SparkSession, report: DataFrame, name: str, out_dir: str) -> DataFrame:
     """Export one report and describe the file: arquivo, cabecalho, linhas, bom."""
     relative = f"{EXPORT_FOLDER}/{name}.csv"
     target = f"{out_dir.rstrip('/')}/{relative}"
-    write_csv_with_bom(report, target)
-    return describe_csv(spark, target, relative)
-
-
-def describe_csv(spark: SparkSession, target: str, relative: str) -> DataFrame:
-    """Read an exported file back: header line (without the mark), data lines, whether it has the mark.
-
-    The mark is checked on the raw bytes: Hadoop's line reader drops a
-    leading UTF-8 byte-order mark, so a text read could not see it.
-    """
-    raw = spark.read.format("binaryFile").load(target).select(
-        (F.substring("content", 1, 3) == F.lit(bytearray(b"\xef\xbb\xbf"))).alias("bom"),
-        F.substring_index(F.decode("content", "UTF-8"), "\n", 1).alias("first_line"),
-    ).first()
-    header = raw["first_line"].lstrip(BOM).rstrip("\r")
-    data_lines = (
-        spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
-        .option("multiLine", True).csv(target).count()
-    )
+    lines = write_csv_with_bom(report, target)
+    header = first_line(spark, target)
     return spark.createDataFrame(
-        [(relative, header, data_lines, bool(raw["bom"]))], "arquivo string, cabecalho string, linhas bigint, bom boolean"
+        [(relative, header.removeprefix(BOM), lines, header.startswith(BOM))],
+        "arquivo string, cabecalho string, linhas bigint, bom boolean",
     )
 
 
+def first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a UTF-8 file, with its byte-order mark; the rest is not read."""
+    path, fs = _hadoop_fs(spark, file)
+    java_io = spark.sparkContext._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(fs.open(path), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def export_reports_csv(spark: SparkSession, t: DataFrame, out_dir: str) -> DataFrame:
     """Export every registered report in full; a failing report is skipped. Rows: nome, arquivo, linhas."""
     rows = []
@@ -142,7 +141,8 @@ def report_run(
     names = [only] if only else list(REPORTS)
     for i, name in enumerate(names, start=1):
         try:
-            df = REPORTS[name](t)
+            df = stored(REPORTS[name](t).withColumn("_place", F.monotonically_increasing_id()), "report")
+            df = df.orderBy("_place").drop("_place")
             print(f"== {name}")
             df.show(max_rows, truncate=False)
             n = df.count()
