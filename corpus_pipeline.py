@@ -18,10 +18,14 @@ from spendlake.llm.tasks import row_key
 from spendlake.session import new_run_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row's key, and the row in one column, so that none of its columns can clash with others."""
+    return docs.select(row_key().alias("row_key"), F.struct(*docs.columns).alias("own"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose key is not among the rejected ones."""
-    keyed = docs.withColumn("row_key", row_key())
-    return keyed.join(rejected.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
+    return _keyed(docs).join(rejected.select("row_key").distinct(), "row_key", "left_anti").select("own.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,17 +39,18 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
     chosen = found.where("root is not null").groupBy("root").agg(first.alias("first")).select("first.row_key")
     chosen = chosen.unionByName(found.where("root is null").select("row_key").distinct())
-    keyed = docs.withColumn("row_key", row_key())
-    return keyed.join(chosen, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+    return _keyed(docs).join(chosen, "row_key").dropDuplicates(["row_key"]).select("own.*")
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; those of which nothing is left go."""
-    cut = repeats.remove_repeats(docs)
+    rest = [c for c in docs.columns if c != "text"]
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*rest).alias("own")))
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    columns = {c: F.col("own")[c] for c in rest} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash signatures and exact verification.
 
-A document's set holds its distinct shingles of ``WORDS`` words. Each of the
+A document's set holds its distinct shingles of a few consecutive words. Each of the
 signature's registers keeps, of the least value under its own hash function,
 only the number of leading zeros and the ten bits after them. Bands of
 registers bring similar sets together; linked through equal bands, sets form
@@ -13,6 +13,7 @@ task's size are cut into blocks, and each two blocks meet in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from spendlake.llm import words
 from spendlake.llm.components import components
 from spendlake.llm.tasks import map_batches, row_key, settle, texts
 
-WORDS = 4
+#: Words of a shingle.
+WORDS = 5
 #: Two sets are linked from this percentage of shared shingles on.
 PERCENT = 80
 #: A pair at the threshold shares no band with a probability of 0.00001.
@@ -38,14 +40,14 @@ BLOCK_SHINGLES, BLOCK_SETS = 500_000, 1000
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each document, ascending, and each document's first."""
     data = words.LOWER[data]
     spans = words.split(data, offsets)
     hashes = words.hash_spans(data, spans)
-    whole, at = words.windows(hashes, spans.first, WORDS)
+    whole, at = words.windows(hashes, spans.first, size)
     owner = spans.owner[at]
-    for i in np.flatnonzero((spans.counts > 0) & (spans.counts < WORDS)):
+    for i in np.flatnonzero((spans.counts > 0) & (spans.counts < size)):
         short = hashes[spans.first[i] : spans.first[i + 1]]
         one, _ = words.windows(short, np.array([0, len(short)]), len(short))
         whole, owner = np.append(whole, one ^ np.uint64(len(short))), np.append(owner, i)
@@ -66,10 +68,10 @@ def registers(hashes: np.ndarray, first: np.ndarray, count: int) -> np.ndarray:
     return ((64 - exponent).clip(0, 63).astype(np.uint16) << 10 | (least >> shift).astype(np.uint16) & 0x3FF).T
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in words.slices(batch, most=words.SLICE_BYTES // 2):
-            hashes, first = shingles(*words.text_bytes(part.column("text")))
+            hashes, first = shingles(*words.text_bytes(part.column("text")), size)
             sizes = np.diff(first)
             filled = sizes > 0
             ids, bands = np.zeros(len(sizes), np.int64), np.zeros((len(sizes), BANDS), np.int64)
@@ -88,9 +90,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(own | {"n_shingles": sizes, "set_id": pa.array(ids, mask=~filled), "bands": keys})
 
 
-def _link(table: pa.Table) -> pa.Table:
+def _link(table: pa.Table, size: int) -> pa.Table:
     """Links of one block of sets that join all sets connected within it."""
-    hashes, first = shingles(*words.text_bytes(table.column("text").combine_chunks()))
+    hashes, first = shingles(*words.text_bytes(table.column("text").combine_chunks()), size)
     ids, sizes = table.column("set_id").to_numpy(), np.diff(first)
     _, hashes = np.unique(hashes, return_inverse=True)
     signature = registers(words.mix(hashes.astype(np.uint64) + np.uint64(1)), first, COMPARED)
@@ -116,10 +118,10 @@ def _link(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, size: int = WORDS) -> DataFrame:
     """Every row's doc_id, row_key, root (its component's key), n_shingles, component_id (least doc_id of its component) and ``kept``.
 
-    ``kept`` rows carry their component's id. Texts without words are linked with
+    Sets hold shingles of ``size`` words. ``kept`` rows carry their component's id. Texts without words are linked with
     nothing and kept. Texts shorter than a shingle form one shingle. Equal rows
     get equal results; a component whose ids are all null has a null id, and of
     its rows those are kept whose row_key is least.
@@ -127,7 +129,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     keyed = texts(docs.withColumn("row_key", row_key()), "doc_id", "row_key")
     signed = settle(
-        map_batches(keyed, _sign, f"doc_id {kind}, row_key long, n_shingles long, set_id long, bands array<long>")
+        map_batches(keyed, partial(_sign, size=size), f"doc_id {kind}, row_key long, n_shingles long, set_id long, bands array<long>")
     )
     sets = signed.groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"))
     bands = signed.select("set_id", F.explode("bands").alias("band"))
@@ -148,8 +150,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(meets))
         .select("row_key", "set_id", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
+
+    def link(table: pa.Table) -> pa.Table:
+        return _link(table, size)
+
     bodies = texts(docs.withColumn("row_key", row_key()), "row_key")
-    links = bodies.join(placed, "row_key").groupBy("root", "i", "j").applyInArrow(_link, "a long, b long")
+    links = bodies.join(placed, "row_key").groupBy("root", "i", "j").applyInArrow(link, "a long, b long")
     final = components(links)
 
     labelled = signed.drop("bands").join(final, signed.set_id == final.node, "left")
@@ -169,8 +175,6 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-
-
 def near_copy_components(spark, folder: str) -> DataFrame:
-    """Set size, component and verdict of every document."""
-    return near_copies(spark.read.parquet(f"{folder}/documents.parquet")).drop("row_key", "root")
+    """Set size, component and verdict of every document, on shingles of four words."""
+    return near_copies(spark.read.parquet(f"{folder}/documents.parquet"), size=4).drop("row_key", "root")

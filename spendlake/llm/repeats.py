@@ -21,6 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from spendlake.llm import words
 from spendlake.llm.tasks import map_batches, row_key, small_batches, texts
@@ -205,7 +206,8 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, one_line: bool = False) ->
     rows count as one document and are cut alike; different texts under one id
     follow one another in the order of a hash. Null texts come back empty. Kept
     passages keep their white space and are joined by line breaks, or with
-    ``one_line`` all words are joined by single blanks.
+    ``one_line`` all words are joined by single blanks. The counts take the place
+    of columns of ``docs`` that have their names.
     """
     small_batches(docs.sparkSession)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc")
@@ -217,10 +219,15 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, one_line: bool = False) ->
     )
     own = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("own"), "text", doc, tag)
     joined = own.join(spans, ["doc", "tag"], "left").select("own", F.col("text").cast("binary").alias("text"), "spans")
-    schema = f"text binary, own {joined.schema['own'].dataType.simpleString()}, n_words long, n_removed long"
+    schema = StructType().add("text", BinaryType()).add("own", joined.schema["own"].dataType)
+    schema = schema.add("n_words", LongType()).add("n_removed", LongType())
     cut = joined.mapInArrow(partial(_cut, one_line=one_line), schema)
-    back = [F.col("text").cast("string").alias("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns]
-    return cut.select(*back, F.col("n_words").alias("n_words"), "n_removed")
+    back = [
+        F.col("text").cast("string").alias("text") if c == "text" else F.col("own")[c].alias(c)
+        for c in docs.columns
+        if c.lower() not in ("n_words", "n_removed")
+    ]
+    return cut.select(*back, "n_words", "n_removed")
 
 
 def repeats_removed(spark, folder: str) -> DataFrame:

@@ -8,11 +8,11 @@ from spendlake.llm import near_copies as module
 from spendlake.llm.components import components
 
 
-def direct(rows):
+def direct(rows, size):
     sets = {}
     for k, t in rows:
         ws = (t or "").lower().split()
-        sets[k] = {tuple(ws[i : i + 4]) for i in range(len(ws) - 3)} or ({tuple(ws)} if ws else set())
+        sets[k] = {tuple(ws[i : i + size]) for i in range(len(ws) - size + 1)} or ({tuple(ws)} if ws else set())
     root = {k: k for k in sets}
     keys = sorted(sets)
     for a in keys:
@@ -37,10 +37,10 @@ def near_rows():
 def test_equals_all_pairs(spark, monkeypatch):
     rows = near_rows()
     docs = spark.createDataFrame([(k, t, 1, "x") for k, t in rows], "doc_id long, text string, root int, band string")
-    for sets in (1000, 6):
+    for sets, size in ((1000, 5), (6, 4)):
         monkeypatch.setattr(module, "BLOCK_SETS", sets)
-        got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in module.near_copies(docs).collect()}
-        assert got == direct(rows)
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in module.near_copies(docs, size).collect()}
+        assert got == direct(rows, size)
 
 
 def test_repeated_and_null_ids(spark):
