@@ -3,9 +3,11 @@
 The model is an interpolated modified Kneser-Ney model over byte trigrams. Byte
 trigrams need no tokenizer, suit every language, and there can be at most 2**24
 of them, which bounds the broadcast model whatever the corpus. Spark counts them
-over all texts; the model keeps them as sorted key arrays that are searched.
+over all distinct texts; the model keeps them as sorted key arrays that are searched.
 Texts of a language whose mean log perplexity lies outside that language's band
-are rejected: far above it they are noise, far below it they repeat themselves.
+are rejected: far above it they are noise, far below it they repeat themselves. Copies of a text
+count once in the model and the bands, so that a text copied often does not decide
+what is usual; every copy gets the verdict of its text.
 """
 
 from __future__ import annotations
@@ -138,8 +140,8 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: n
 
 
 def train(docs: DataFrame) -> TrigramModel:
-    """The model of all texts; what reaches the driver is bounded by the number of byte trigrams."""
-    table = count_trigrams(docs).toArrow()
+    """The model of all distinct texts; what reaches the driver is bounded by the number of byte trigrams."""
+    table = count_trigrams(docs.select("text").distinct()).toArrow()
     return TrigramModel.fit(table["key"].to_numpy(), table["n"].to_numpy())
 
 
@@ -180,7 +182,10 @@ def rule_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """Per row: doc_id, lang, the rule counts and ``log_perplexity`` (nats per byte; null under three bytes)."""
+    """Per row: doc_id, lang, the rule counts and ``log_perplexity`` (nats per byte; null under three bytes).
+
+    ``row_key`` tells rows apart, ``text_key`` texts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,17 +199,18 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
                     total = words.sum_by(-shared.value.log_prob(keys)[where], first)
                     np.divide(total, n, out=mean, where=n > 0)
                 yield pa.record_batch(
-                    {c: part.column(c) for c in ("doc_id", "row_key", "lang")}
+                    {c: part.column(c) for c in ("doc_id", "row_key", "text_key", "lang")}
                     | rule_counts(data, offsets)
                     | {"log_perplexity": pa.array(mean, from_pandas=True)}
                 )
 
     columns = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    rows = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"), row_key().alias("row_key"))
+    lang, text_key = F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("text_key")
+    rows = docs.select("doc_id", "text", lang, row_key().alias("row_key"), text_key)
     return map_batches(
-        texts(rows, "doc_id", "row_key", "lang"),
+        texts(rows, "doc_id", "row_key", "text_key", "lang"),
         run,
-        f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, lang string, {columns}, log_perplexity double",
+        f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, text_key long, lang string, {columns}, log_perplexity double",
     )
 
 
@@ -223,7 +229,11 @@ def judge(docs: DataFrame) -> DataFrame:
     scored = settle(score(docs, train(docs)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
-    passed = scored.where(~failed & F.col("log_perplexity").isNotNull())
+    passed = (
+        scored.where(~failed & F.col("log_perplexity").isNotNull())
+        .groupBy("lang", "text_key")
+        .agg(F.min("log_perplexity").alias("log_perplexity"))
+    )
     middle = passed.groupBy(F.col("lang").alias("band_lang")).agg(_median("log_perplexity").alias("median"))
     distance = F.abs(F.col("log_perplexity") - F.col("median"))
     bands = (
@@ -240,7 +250,7 @@ def judge(docs: DataFrame) -> DataFrame:
     return (
         scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
         .withColumn("kept", F.coalesce(~F.col("base_failed") & in_band, F.lit(False)))
-        .drop("band_lang")
+        .drop("band_lang", "text_key")
     )
 
 

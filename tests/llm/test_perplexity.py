@@ -47,6 +47,22 @@ def test_counts_and_verdicts(spark):
     assert perplexity.judge(docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_move_the_band(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("aeiounrst", k=rng.randint(2, 8))) for _ in range(400)]
+    rows = [(k, " ".join(rng.choices(vocabulary, k=rng.randint(60, 200))), "en") for k in range(60)]
+    copied = " ".join("".join(rng.choices("bcdfghklm", k=rng.randint(2, 8))) for _ in range(150))
+    once, often = (
+        {r.doc_id: r for r in perplexity.judge(spark.createDataFrame(rows + [(100 + k, copied, "en") for k in range(n)], "doc_id long, text string, lang string")).collect()}
+        for n in (1, 200)
+    )
+    assert all(often[k].kept for k in range(60))
+    for k, r in often.items():
+        same = once[min(k, 100)]
+        assert r.kept == same.kept
+        assert all(math.isclose(r[c], same[c], rel_tol=1e-9) for c in ("log_perplexity", "least", "most"))
+
+
 def test_probabilities_of_every_context_sum_to_one():
     data = np.frombuffer(b"the cat sat on the mat and the dog sat on the cat", np.uint8)
     keys, counts = np.unique(
