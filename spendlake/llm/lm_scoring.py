@@ -3,9 +3,10 @@
 Spark counts words and word pairs over all training texts. Each count is reduced
 to its level, the number of doublings, and an n-gram enters the filter once for
 every level up to its own; probing level after level until one is missing gives
-the count back. The filter has a fixed size and goes to every worker. If not all
-pairs fit at the error rate wanted, it holds those that reach a least level, the
-same rule at every corpus size, and the others are smoothed from single words.
+the count back. The filter grows with the number of entries, so every word and pair
+keeps its count at the same error rate whatever the corpus. It goes to the workers
+in segments of bounded size; a worker looks up many tokens together and holds one
+segment at a time.
 
 ``base_score`` is an exact unigram score. Its counts come from a broadcast table
 of the most frequent words, and for all other words by a join.
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +27,17 @@ from spendlake.llm import words
 from spendlake.llm.labelled import fold
 from spendlake.llm.tasks import map_batches, row_key, settle, texts
 
-#: The filter's size, its bits for each entry, and the bits that an entry sets.
-FILTER_BITS, ENTRY_BITS, PROBES = 1 << 28, 10, 3
+#: The filter's bits for each entry, and the bits that an entry sets.
+ENTRY_BITS, PROBES = 10, 3
+#: Most bytes of a segment, unless one bucket alone has more.
+SEGMENT_BYTES = 1 << 24
 #: Levels that counts can reach.
 LEVELS = 40
 #: Weight of pairs against single words.
 PAIR_WEIGHT = 0.3
 #: Most words of the broadcast table of exact counts.
 FREQUENT = 1 << 20
-#: Tokens counted together before they are sent.
+#: Tokens counted together before they are sent, and looked up together.
 HELD_TOKENS = 1_500_000
 END = np.uint64(0x5E17D0F7EC7)
 
@@ -85,23 +89,21 @@ def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """One bucket's total counts; pairs seen once say nothing and go."""
+    """One bucket's part of the filter; for single words also their total counts."""
     grams = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]])
     n = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
     grams, where = np.unique(grams, return_inverse=True)
     n = np.bincount(where, n, len(grams)).astype(np.int64)
-    pair = table["pair"][0].as_py()
-    if pair:
-        grams, n = grams[n > 1], n[n > 1]
-    sizes = np.bincount(_level(n), minlength=LEVELS + 1)
+    pair, level = table["pair"][0].as_py(), _level(n)
     return pa.table(
         {
             "bucket": table["bucket"][:1],
             "pair": [pair],
-            "grams": pa.array([grams.tobytes()], pa.binary()),
-            "counts": pa.array([n.tobytes()], pa.binary()),
+            "grams": pa.array([b"" if pair else grams.tobytes()], pa.binary()),
+            "counts": pa.array([b"" if pair else n.tobytes()], pa.binary()),
             "total": [int(n.sum())],
-            "sizes": [sizes.tolist()],
+            "sizes": [np.bincount(level, minlength=LEVELS + 1).tolist()],
+            "cells": pa.array([_fill(grams, level).tobytes()], pa.binary()),
         }
     )
 
@@ -111,35 +113,77 @@ def _level(n: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(n.astype(float))[1], LEVELS)
 
 
+def _places(grams: np.ndarray, level: int, bits: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """The places of the n-grams' entries for a level in buckets of so many bits."""
+    value = words.mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    for _ in range(PROBES):
+        yield value % bits
+        value = words.mix(value + np.uint64(1))
+
+
+def _fill(grams: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """A bucket's bits, packed to whole 64-bit cells, with room for all of its entries."""
+    bits = -(-int(level.sum()) * ENTRY_BITS // 64) * 64
+    inside = np.zeros(bits, bool)
+    for k in range(1, int(level.max()) + 1):
+        for at in _places(grams[level >= k], k, np.uint64(bits)):
+            inside[at.astype(np.int64)] = True
+    return np.packbits(inside, bitorder="little")
+
+
+def _load(segment: Broadcast) -> np.ndarray:
+    """A segment's cells, which the worker does not keep when it can read them again."""
+    cells = segment.value
+    if hasattr(segment, "_path"):
+        vars(segment).pop("_value", None)
+    return cells
+
+
 class Filter(NamedTuple):
-    """Bits in 64-bit cells, one run of cells for each bucket of hashes; single words enter from level 1."""
+    """Segments of 64-bit cells; of each bucket, words' before pairs', its segment, first cell and number of cells."""
 
-    cells: np.ndarray
+    segments: list[Broadcast]
     bucket_bits: int
-    least: int
-
-    def places(self, grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        size = np.uint64(len(self.cells) * 64 >> self.bucket_bits)
-        start = (grams >> np.uint64(64 - self.bucket_bits)) * size
-        value = words.mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-        for _ in range(PROBES):
-            yield start + value % size
-            value = words.mix(value + np.uint64(1))
-
-    def has(self, grams: np.ndarray, level: int) -> np.ndarray:
-        found = np.ones(len(grams), bool)
-        for at in self.places(grams, level):
-            found &= (self.cells[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-        return found
-
-    def count(self, grams: np.ndarray, least: int) -> np.ndarray:
-        """Counts to within their level, 0 where the least level is missing."""
-        level, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        for k in range(least, LEVELS + 1):
-            left = left[self.has(grams[left], k)]
-            if not len(left):
-                break
-            level[left] = k
+    segment: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def collect(cls, counted: DataFrame, bits: int) -> Filter:
+        """Join the buckets' cells to segments; the driver holds one at a time."""
+        context = counted.sparkSession.sparkContext
+        own = cls([], bits, np.full(2 << bits, -1), np.zeros(2 << bits, np.uint64), np.ones(2 << bits, np.uint64))
+        held, n = [], 0
+        for r in counted.select("bucket", "pair", "cells").toLocalIterator():
+            cells, at = np.frombuffer(r.cells, np.uint64), int(r.pair) << bits | r.bucket
+            if held and (n + len(cells)) * 8 > SEGMENT_BYTES:
+                own.segments.append(context.broadcast(np.concatenate(held)))
+                held, n = [], 0
+            own.segment[at], own.start[at], own.size[at] = len(own.segments), n, len(cells)
+            held.append(cells)
+            n += len(cells)
+        if held:
+            own.segments.append(context.broadcast(np.concatenate(held)))
+        return own
+
+    def count(self, grams: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Counts to within their level, 0 for n-grams not in the filter."""
+        bucket = (grams >> np.uint64(64 - self.bucket_bits)).astype(np.int64) + (pair.astype(np.int64) << self.bucket_bits)
+        segment, level = self.segment[bucket], np.zeros(len(grams), np.int64)
+        order = np.argsort(segment, kind="stable")
+        edges = np.searchsorted(segment[order], np.arange(len(self.segments) + 1))
+        for part, a, z in zip(self.segments, edges, edges[1:], strict=False):
+            if a == z:
+                continue
+            cells, left = _load(part), order[a:z]
+            for k in range(1, LEVELS + 1):
+                found, at = np.ones(len(left), bool), bucket[left]
+                for place in _places(grams[left], k, self.size[at] * np.uint64(64)):
+                    found &= (cells[self.start[at] + (place >> np.uint64(6))] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                left = left[found]
+                if not len(left):
+                    break
+                level[left] = k
         return np.where(level > 0, 0.72 * 2.0**level, 0)
 
 
@@ -165,35 +209,12 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     counted = settle(
         map_batches(texts(docs), count, packed)
         .groupBy("bucket", "pair")
-        .applyInArrow(_merge, f"{packed}, total long, sizes array<long>")
+        .applyInArrow(_merge, f"{packed}, total long, sizes array<long>, cells binary")
     )
-    sizes = np.zeros((2, LEVELS + 1), np.int64)
-    total = [0, 0]
-    summed = counted.select("pair", "total", F.posexplode("sizes").alias("level", "n"))
-    for r in summed.groupBy("pair", "level").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect():
-        sizes[int(r.pair), r.level], total[int(r.pair)] = r.n, r.total
-    # Words enter at each of their levels, pairs from the least level at which all entries fit.
-    room = FILTER_BITS // ENTRY_BITS - int(sizes[0] @ np.arange(LEVELS + 1))
-    above = np.cumsum(sizes[1][::-1])[::-1]
-    entries = np.cumsum(above[::-1])[::-1]
-    least = next((k for k in range(2, LEVELS + 1) if entries[k] <= room), LEVELS)
-    empty = Filter(np.zeros(FILTER_BITS // 64, np.uint64), bits, least)
-
-    def fill(table: pa.Table) -> pa.Table:
-        bucket, size = table["bucket"][0].as_py(), FILTER_BITS >> bits
-        inside = np.zeros(size, bool)
-        shape = Filter(np.broadcast_to(np.uint64(0), FILTER_BITS // 64), bits, least)
-        for pair, grams, n in zip(*(table[c].to_pylist() for c in ("pair", "grams", "counts")), strict=True):
-            grams, level = np.frombuffer(grams, np.uint64), _level(np.frombuffer(n, np.int64))
-            for k in range(least if pair else 1, int(level.max(initial=0)) + 1):
-                for at in shape.places(grams[level >= k], k):
-                    inside[(at - np.uint64(bucket * size)).astype(np.int64)] = True
-        return pa.table({"bucket": table["bucket"][:1], "cells": pa.array([np.packbits(inside, bitorder="little").tobytes()], pa.binary())})
-
-    each = len(empty.cells) >> bits
-    filled = counted.select("bucket", "pair", "grams", "counts").groupBy("bucket").applyInArrow(fill, "bucket int, cells binary")
-    for r in filled.toLocalIterator():
-        empty.cells[r.bucket * each : (r.bucket + 1) * each] = np.frombuffer(r.cells, np.uint64)
+    sizes, total = np.zeros(LEVELS + 1, np.int64), 0
+    summed = counted.where("not pair").select("total", F.posexplode("sizes").alias("level", "n"))
+    for r in summed.groupBy("level").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect():
+        sizes[r.level], total = r.n, r.total
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,23 +222,25 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
                 yield pa.record_batch({"word": np.frombuffer(grams.as_py(), np.int64), "n": np.frombuffer(n.as_py(), np.int64)})
 
     exact = map_batches(counted.where("not pair").select("grams", "counts"), unpack, "word long, n long")
-    reach = np.cumsum(sizes[0][::-1])[::-1]
+    reach = np.cumsum(sizes[::-1])[::-1]
     level = next(k for k in range(1, LEVELS + 1) if reach[k] <= FREQUENT or k == LEVELS)
     table = exact.where(F.col("n") >= 2 ** (level - 1)).toArrow()
     frequent, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(frequent)
-    return Model(empty, frequent[order], n[order], total[0], int(sizes[0].sum())), exact
+    return Model(Filter.collect(counted, bits), frequent[order], n[order], total, int(sizes.sum())), exact
 
 
-def log_probs(model: Model, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+def log_probs(known: Filter, n_tokens: int, n_words: int, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """log10 P(token | the one before it) from the filter alone."""
-    pairs, before = _pairs(tokens, first)
-    single, where = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-    single = model.filter.count(single, 1)[where]
-    word, context = single[: len(tokens)], single[len(tokens) :]
-    alone = (word + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
-    distinct, where = np.unique(pairs, return_inverse=True)
-    together = np.minimum(model.filter.count(distinct, model.filter.least)[where], np.minimum(word, context))
+    single, word_at = np.unique(tokens, return_inverse=True)
+    pairs, pair_at = np.unique(_pairs(tokens, first)[0], return_inverse=True)
+    # One call for both, so that each segment is read once.
+    counts = known.count(np.concatenate([single, pairs]), np.arange(len(single) + len(pairs)) >= len(single))
+    word, together = counts[: len(single)][word_at], counts[len(single) :][pair_at]
+    # Every text ends with the end token, which is also what stands before the next one's first.
+    context = np.roll(word, 1)
+    alone = (word + 0.5) / (n_tokens + 0.5 * (n_words + 1))
+    together = np.minimum(together, np.minimum(word, context))
     paired = np.divide(together, context, out=alone.copy(), where=context > 0)
     return np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * paired)
 
@@ -228,34 +251,44 @@ def score(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
     Null and empty texts hold the end token alone.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model.frequent, model.counts))
+    known, n_tokens, n_words = model.filter, model.tokens, model.distinct
+
+    def scores(held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        frequent, counts = shared.value
+        tokens = np.concatenate([t for _, t, _ in held])
+        first = np.append(0, np.cumsum(np.concatenate([np.diff(f) for _, _, f in held])))
+        values = log_probs(known, n_tokens, n_words, tokens, first)
+        if len(frequent):
+            distinct, where = np.unique(tokens, return_inverse=True)
+            at = np.minimum(np.searchsorted(frequent, distinct), len(frequent) - 1)
+            n = np.where(frequent[at] == distinct, counts[at], 0)[where]
+        else:
+            n = np.zeros(len(tokens), np.int64)
+        rare = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(words.sum_by(n == 0, first))), pa.int32()), pa.array(tokens[n == 0].view(np.int64))
+        )
+        return pa.record_batch(
+            {c: pa.concat_arrays([part.column(c) for part, _, _ in held]) for c in ("doc_id", "row_key")}
+            | {
+                "n_tokens": np.diff(first),
+                "found": words.sum_by(n > 0, first),
+                "logs": words.sum_by(np.log10(n + 1.0), first),
+                "score": words.sum_by(values, first),
+                "rare": rare,
+            }
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
         for batch in batches:
             for part in words.slices(batch):
-                tokens, first = _tokens(part)
-                values = log_probs(known, tokens, first)
-                if len(known.frequent):
-                    distinct, where = np.unique(tokens, return_inverse=True)
-                    at = np.minimum(np.searchsorted(known.frequent, distinct), len(known.frequent) - 1)
-                    n = np.where(known.frequent[at] == distinct, known.counts[at], 0)[where]
-                else:
-                    n = np.zeros(len(tokens), np.int64)
-                rare = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(words.sum_by(n == 0, first))), pa.int32()), pa.array(tokens[n == 0].view(np.int64))
-                )
-                yield pa.record_batch(
-                    {
-                        "doc_id": part.column("doc_id"),
-                        "row_key": part.column("row_key"),
-                        "n_tokens": np.diff(first),
-                        "found": words.sum_by(n > 0, first),
-                        "logs": words.sum_by(np.log10(n + 1.0), first),
-                        "score": words.sum_by(values, first),
-                        "rare": rare,
-                    }
-                )
+                held.append((part.select(["doc_id", "row_key"]), *_tokens(part)))
+                if sum(len(t) for _, t, _ in held) > HELD_TOKENS:
+                    yield scores(held)
+                    held = []
+        if held:
+            yield scores(held)
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, n_tokens long, found long, logs double, score double, rare array<long>"
     scored = settle(map_batches(texts(docs.withColumn("row_key", row_key()), "doc_id", "row_key"), run, schema))

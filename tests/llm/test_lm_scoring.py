@@ -15,7 +15,7 @@ from spendlake.llm import lm_scoring
 @pytest.mark.parametrize("frequent", [1 << 20, 30])
 def test_scores(spark, monkeypatch, frequent):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
-    monkeypatch.setattr(lm_scoring, "FILTER_BITS", 1 << 20)
+    monkeypatch.setattr(lm_scoring, "SEGMENT_BYTES", 1 << 10)
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(200)]
     follow = {w: rng.choices(vocabulary, k=3) for w in vocabulary}
@@ -39,3 +39,12 @@ def test_scores(spark, monkeypatch, frequent):
         assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / share) for t in own), rel_tol=1e-9)
     held_out = [r for r in got if 350 <= r.doc_id < 400]
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
+
+
+def test_pairs_seen_once_keep_their_count(spark):
+    rows = [(k, f"a{k} b{k} c{k} d{k}") for k in range(300)]
+    model, exact = lm_scoring.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    asked = [(k, f"a{k} b{k}") for k in range(300)] + [(1000 + k, f"a{k} c{k}") for k in range(300)]
+    got = {r.doc_id: r.score for r in lm_scoring.score(spark.createDataFrame(asked, "doc_id long, text string"), model, exact).collect()}
+    # A few unseen pairs are found in the filter by chance.
+    assert sum(got[k] > got[1000 + k] + 1 for k in range(300)) > 280
