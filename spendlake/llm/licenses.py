@@ -29,21 +29,22 @@ PHRASES = {
 _ENDS = np.ones(256, bool)
 _ENDS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
-#: Label, keyword, pattern of the license's name, pattern of its identifier. Names within names come after the longer ones.
+#: Label, keywords of which each name holds one, pattern of the license's name, pattern of its identifier.
+#: Names within names come after the longer ones. In identifiers ``-?`` stands before a version, which may also have a v.
 NAMES = """
 agpl-3.0 | affero | gnu affero general public licen[sc]e,? (?:version |v)3 | agpl-?3(?:\\.0)?
 agpl | affero | (?:gnu )?affero general public licen[sc]e | agpl
-lgpl-2.0 | lesser|library | gnu library general public licen[sc]e,? (?:version |v)2 | lgpl-?2\\.0
 lgpl-2.1 | lesser | gnu lesser general public licen[sc]e,? (?:version |v)2\\.1 | lgpl-?2\\.1
+lgpl-2.0 | lesser|library | gnu library general public licen[sc]e,? (?:version |v)2 | lgpl-?2(?:\\.0)?
 lgpl-3.0 | lesser | gnu lesser general public licen[sc]e,? (?:version |v)3 | lgpl-?3(?:\\.0)?
 lgpl | lesser|library | gnu (?:lesser|library) general public licen[sc]e | lgpl
 gfdl | free documentation | gnu free documentation licen[sc]e | gfdl(?:-?1\\.[123])?
 gpl-1.0 | general public | gnu general public licen[sc]e,? (?:version |v)1 | gpl-?1(?:\\.0)?
 gpl-2.0 | general public | gnu general public licen[sc]e,? (?:version |v)2 | gpl-?2(?:\\.0)?
 gpl-3.0 | general public | gnu general public licen[sc]e,? (?:version |v)3 | gpl-?3(?:\\.0)?
-gpl | general public | gnu (?:general public licen[sc]e|gpl) | gpl
-apache-1.0 | apache | apache (?:software )?licen[sc]e,? (?:version |v)?1\\.0 | apache-1\\.0
-apache-1.1 | apache | apache (?:software )?licen[sc]e,? (?:version |v)?1\\.1 | apache-1\\.1
+gpl | general public|gnu gpl | gnu (?:general public licen[sc]e|gpl) | gpl
+apache-1.0 | apache | apache (?:software )?licen[sc]e,? (?:version |v)?1\\.0 | apache-?1\\.0
+apache-1.1 | apache | apache (?:software )?licen[sc]e,? (?:version |v)?1\\.1 | apache-?1\\.1
 apache-2.0 | apache | apache (?:software )?licen[sc]e,? (?:version |v)?2(?:\\.0)? | apache-?2(?:\\.0)?
 apache | apache | apache (?:software |public )?licen[sc]e | apache
 mit-0 | attribution | mit no attribution(?: licen[sc]e)? | mit-0
@@ -75,7 +76,7 @@ openssl | openssl | openssl licen[sc]e | openssl
 php | php | php licen[sc]e | php-?3\\.0\\d?
 ruby | ruby | ruby licen[sc]e | ruby
 ofl | open font | (?:sil )?open font licen[sc]e | ofl-?1\\.[01]
-odbl | open database | open (?:data commons )?(?:open )?database licen[sc]e | odbl-?1\\.0
+odbl | open database|open data commons | open (?:data commons )?(?:open )?database licen[sc]e | odbl-?1\\.0
 odc-by | open data commons | open data commons attribution licen[sc]e | odc-by-?1\\.0
 ms-pl | microsoft public | microsoft public licen[sc]e | ms-pl
 ms-rl | microsoft reciprocal | microsoft reciprocal licen[sc]e | ms-rl
@@ -126,8 +127,8 @@ proprietary | all rights reserved | all rights reserved
 #: How a name or identifier is used, from the surest to the weakest, each with its confidence.
 USES = (
     (0.99, "spdx", "identifier", r"spdx-license-identifier:\s*(?:{})\b"),
-    (0.95, "licen", "name", r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:{})"),
-    (0.9, "licen", "identifier", r"(?:licen[sc]ed under|licen[sc]e[:=]) ?(?:the )?[\"']?(?:{})(?![\w.])"),
+    (0.95, "under", "name", r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:{})"),
+    (0.9, "licen", "identifier", r"(?:licen[sc]ed under|licen[sc]e[:=]) ?(?:the )?[\"']?(?:{})(?!\w|\.\w)"),
     (0.8, "", "name", r"\b(?:{})"),
 )
 
@@ -151,7 +152,8 @@ def rules() -> list[Rule]:
     for confidence, needs, part, use in USES:
         for label, keyword, name, identifier in _table(NAMES):
             keywords = tuple(k.encode() for k in keyword.split("|")) if part == "name" else ()
-            pattern = use.format(name if part == "name" else identifier).replace(" ", r"\s+")
+            pattern = use.format(name if part == "name" else identifier.replace("-?", "(?:-?v?| v)"))
+            pattern = pattern.replace(" ?", r"\s*").replace(" ", r"\s+")
             found.append(Rule(label, keywords, needs.encode(), re.compile(pattern.encode()), confidence))
         if confidence == 0.95:
             for label, keyword, pattern in _table(TERMS):
@@ -186,7 +188,6 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = words.split(data, np.array([0, len(data)]), _ENDS)
         hashes, _ = words.windows(words.hash_spans(data, spans), spans.first, len(spans.starts))
         phrases.setdefault(len(spans.starts), []).append((hashes[0], label))
-    hints = re.compile(rb"licen[sc]e|spdx|copyright|rights reserved|public domain|permission|redistribution|creative ?commons|cc0|as-is|advertising|endorse|cc[- ]by|gnu\.org|mozilla\.org|apache\.org|boost\.org|sil\.org|gnu gpl")
     kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "confidence": pa.float64()}))
     for batch in batches:
         for part in words.slices(batch):
@@ -203,11 +204,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for i, p in zip(owner.tolist(), (hit - spans.first[owner]).tolist(), strict=True):
                         places.setdefault(i, []).append((p, label))
             whole = data.tobytes()
-            found = {}
-            for i in dict.fromkeys((np.searchsorted(offsets, [m.start() for m in hints.finditer(whole)], "right") - 1).tolist()):
-                found[i] = detections(whole[offsets[i] : offsets[i + 1]])
             base = [places.get(i, []) for i in range(part.num_rows)]
-            more = [found.get(i, []) for i in range(part.num_rows)]
+            more = [detections(whole[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)]
             yield pa.record_batch(
                 {
                     "doc_id": part.column("doc_id"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from re import _parser
 
 from spendlake.llm.licenses import PHRASES, detections, rules, scan
 
@@ -21,6 +22,53 @@ def test_longer_grants_hide_the_names_inside_them():
     assert labels("I admit licensed drivers like apache helicopters") == []
 
 
+def example(parsed, k):
+    """A text that the parsed pattern matches; k picks among alternatives, and blanks are line breaks."""
+    out = ""
+    for op, value in parsed:
+        name = str(op)
+        if name == "LITERAL":
+            out += chr(value)
+        elif name == "IN":
+            kind, first = value[k % len(value)]
+            out += {"CATEGORY_SPACE": "\n", "CATEGORY_DIGIT": "4", "CATEGORY_NOT_SPACE": "x"}[str(first)] if str(kind) == "CATEGORY" else chr(first)
+        elif name == "BRANCH":
+            out += example(value[1][k % len(value[1])], k // 2)
+        elif name == "SUBPATTERN":
+            out += example(value[3], k)
+        elif name == "MAX_REPEAT":
+            out += example(value[2], k) * max(value[0], k % 2)
+        else:
+            assert name in ("AT", "ASSERT_NOT"), name
+    return out
+
+
+def test_no_keyword_hides_what_a_rule_matches(spark):
+    texts = sorted({f"see {example(_parser.parse(r.pattern.pattern.decode()), k)}, here" for r in rules() for k in range(12)})
+    got = {r.doc_id: r for r in scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    reached = set()
+    for i, text in enumerate(texts):
+        kept = []
+        for k, rule in enumerate(rules()):
+            for match in rule.pattern.finditer(text.encode()):
+                reached.add(k)
+                if not any(a <= match.start() and match.end() <= b for a, b, *_ in kept):
+                    kept.append((*match.span(), rule.label, rule.confidence))
+        assert kept and [tuple(d) for d in got[i].found] == kept, text
+    assert len(reached) == len(rules())
+
+
+def test_short_and_broken_notices(spark):
+    expected = {
+        "Released under the GNU GPL": "gpl", "see eclipse.org/legal/epl-v10.html": "epl", "All rights\nreserved": "proprietary",
+        "Creative\nCommons Attribution": "cc-by", "licensed under GPLv3.": "gpl-3.0", "License: GPL v2": "gpl-2.0", "license=MIT": "mit", "Eclipse Public License v1.0": "epl-1.0",
+        "licensed under LGPLv2.1": "lgpl-2.1", "licensed under LGPLv2": "lgpl-2.0", "SPDX-License-Identifier: LGPL-2.1-only": "lgpl-2.1",
+        "a limit for the library": "",
+    }
+    got = scan(spark.createDataFrame([(t, t) for t in expected], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == expected
+
+
 def test_phrase_places(spark):
     rows = [
         "x GNU General-Public license, y apache license apache LICENSE", "cc by", "cc-by 4.0", "mit  license é mit\nlicense", "", None,
