@@ -10,6 +10,9 @@ that meet are checked by their exact edit distance.
 Only windows that hold enough word pairs of items of their length are embedded.
 An item within distance d of a window of n words shares at least n - 1 - 2d
 pairs with it, so this test loses nothing.
+
+Items of few words are found where they stand exactly, as whole words. Scripts that
+write no blanks count by characters there, so their items are found as well.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from spendlake.llm import words
 from spendlake.llm.tasks import map_batches, row_key, settle, texts
 
-#: Shorter items are everyday phrases and are not searched for.
+#: Shorter items have too few words for edits and are searched for exactly.
 LEAST_WORDS = 5
 #: Edits allowed per word of the item.
 SHARE = 0.2
@@ -34,6 +37,9 @@ WALKS, KEYS, POSITIONS = 8, 4, 3
 HELD_WORDS = 1_000_000
 #: Bits of the table of word pairs; its size does not depend on the benchmark's.
 PAIR_BITS = 26
+#: Punctuation that is no part of a word.
+MARKS = np.zeros(256, bool)
+MARKS[list(b"!\"#$%&()*+,./:;<=>?@[\\]^`{|}~")] = True
 
 
 def _pair_places(pairs: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -135,6 +141,99 @@ def _candidates(hits: np.ndarray, n: int, first: np.ndarray) -> tuple[np.ndarray
     return starts[fit], owner[fit]
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> words.Spans:
+    """Words, cut at punctuation marks and at characters of scripts without blanks, which each stand alone."""
+    after = np.append(data[1:], 0)
+    # Thai and Lao; Burmese; Khmer; Chinese and Japanese with their marks, full-width forms, rare characters.
+    alone = (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (data == 0xE1) & np.isin(after, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    alone |= (data >= 0xE3) & (data <= 0xE9) | (data == 0xEF) & (after >= 0xBC) & (after <= 0xBE)
+    rare = (data == 0xF0) & (after >= 0xA0)
+    mark = MARKS[data]
+    inside = np.append(~words.WHITE_SPACE[data], False)
+    # A new piece begins at such a character and right after it.
+    begins = np.zeros(len(data) + 5, bool)
+    for kind, size in ((mark, 1), (alone, 3), (rare, 4)):
+        at = np.flatnonzero(kind)
+        begins[at] = begins[at + size] = True
+    begins[offsets] = True
+    begins = begins[: len(data) + 1]
+    begins[1:] |= ~inside[:-1]
+    starts = np.flatnonzero(begins & inside)
+    ends = np.flatnonzero(inside[:-1] & (begins | ~inside)[1:]) + 1
+    return words.Spans(starts, ends, np.searchsorted(starts, offsets))
+
+
+def _run_hash(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    total = np.full(len(at), n, np.uint64)
+    for k in range(n):
+        total = words.mix(total * np.uint64(31) + hashes[at + k])
+    return total
+
+
+def _short_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in words.slices(batch):
+            data, spans, _ = _hashed(part)
+            pieces = _pieces(data, words.text_bytes(part.column("text"))[1])
+            hashes = words.hash_spans(data, pieces)
+            for i in np.flatnonzero((spans.counts > 0) & (spans.counts < LEAST_WORDS)).tolist():
+                at, n = pieces.first[i : i + 1], int(pieces.counts[i])
+                yield pa.record_batch(
+                    {
+                        "item_id": part.column("item_id").slice(i, 1),
+                        "n_words": spans.counts[i : i + 1],
+                        "n": [n],
+                        "head": _run_hash(hashes, at, min(n, LEAST_WORDS)).view(np.int64),
+                        "whole": _run_hash(hashes, at, n).view(np.int64),
+                    }
+                )
+
+
+def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Exact places of the items under ``LEAST_WORDS`` words, in the columns of ``find_leaks``; none without such items."""
+    kind, item_kind = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
+    schema = f"item_id {item_kind}, n_words long, n long, head long, whole long"
+    items = settle(map_batches(texts(benchmark, "item_id"), _short_items, schema))
+    table = items.select("n", "head", "whole").distinct().toArrow()
+    if not table.num_rows:
+        return None
+    n, head, whole = (table[c].to_numpy() for c in ("n", "head", "whole"))
+    wanted = {int(k): (np.unique(head[n == k]), np.unique(whole[n == k])) for k in np.unique(n)}
+    heads = {size: np.unique(head[np.minimum(n, LEAST_WORDS) == size]) for size in np.unique(np.minimum(n, LEAST_WORDS)).tolist()}
+    shared = docs.sparkSession.sparkContext.broadcast((wanted, heads))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, heads = shared.value
+        for batch in batches:
+            for part in words.slices(batch):
+                data, spans, _ = _hashed(part)
+                pieces = _pieces(data, words.text_bytes(part.column("text"))[1])
+                hashes = words.hash_spans(data, pieces)
+                left = pieces.first[1:][pieces.owner] - np.arange(len(hashes))
+                for size, known in heads.items():
+                    begin = np.flatnonzero(left >= size)
+                    found = _run_hash(hashes, begin, size).view(np.int64)
+                    hit = np.isin(found, known)
+                    begin, found = begin[hit], found[hit]
+                    for n, (own, whole) in wanted.items():
+                        if min(n, LEAST_WORDS) != size:
+                            continue
+                        at = begin[np.isin(found, own) & (left[begin] >= n)]
+                        runs = _run_hash(hashes, at, n).view(np.int64)
+                        at, runs = at[np.isin(runs, whole)], runs[np.isin(runs, whole)]
+                        owner = pieces.owner[at]
+                        word = np.searchsorted(spans.starts, pieces.starts[at], "right") - 1 - spans.first[owner]
+                        columns = {c: part.column(c).take(pa.array(owner)) for c in ("doc_id", "row_key")}
+                        yield pa.record_batch(columns | {"start": word, "whole": runs})
+
+    keyed = texts(docs.withColumn("row_key", row_key()), "doc_id", "row_key")
+    places = map_batches(keyed, search, f"doc_id {kind}, row_key long, start long, whole long")
+    first = places.groupBy("row_key", "whole").agg(F.min(F.struct("start", "doc_id")).alias("best"))
+    return first.join(items, "whole").groupBy("row_key", "item_id").agg(
+        F.min(F.struct("best.start", "n_words", "best.doc_id")).alias("best")
+    ).select("best.doc_id", "row_key", "item_id", "best.start", "best.n_words", F.lit(0).cast("long").alias("edits"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, row_key, item_id, start, n_words, edits): the best place of each item in each document.
 
@@ -211,12 +310,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield pa.record_batch({c: batch.column(c) for c in ("doc_id", "row_key", "start", "n", "item_id")} | {"edits": edits})
 
     checked = map_batches(met, verify, f"{place_columns}, item_id {item_kind}, edits long")
-    return (
+    close = (
         checked.where(F.col("edits") <= F.floor(SHARE * F.col("n")))
         .groupBy("row_key", "item_id")
         .agg(F.min(F.struct("edits", "start", "n", "doc_id")).alias("best"))
         .select("best.doc_id", "row_key", "item_id", "best.start", F.col("best.n").alias("n_words"), "best.edits")
     )
+    short = _short_leaks(docs, benchmark)
+    return close if short is None else close.unionByName(short)
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

@@ -43,5 +43,18 @@ def test_planted_passages_are_found_and_others_are_not(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([(i, "\n".join(w)) for i, w in enumerate(items)] + [(90, None), (91, "word")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()}
+    assert (902, 91) in got
+    got.remove((902, 91))
     assert got <= planted and len(got) >= 0.97 * len(planted)
     assert find_leaks(docs, bench.limit(0)).count() == 0 == find_leaks(docs.limit(0), bench).count()
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    items = ["Capital of Peru?", "Lima", "水的化学式是什么？", "น้ำคืออะไร", "", None]
+    rows = [
+        "the capital of Peru? It is lima.", "capital of Perugia? Limasol", "x 请问水的化学式是什么？答案", "水的化学式", "ถามว่าน้ำคืออะไรครับ", "", None, "of Peru? capital",
+    ]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.start, r.n_words, r.edits) for r in find_leaks(docs, bench).collect()}
+    assert got == {(0, 0, 1, 3, 0), (0, 1, 6, 1, 0), (2, 2, 1, 1, 0), (4, 3, 0, 1, 0)}
