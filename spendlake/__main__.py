@@ -36,7 +36,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     star = Warehouse(spark, args.warehouse).star()
-    if star is None:
+    if star[dimensions.FACTS].isEmpty():
         print("The warehouse is empty.")
         return 1
     t = dimensions.as_transactions(dimensions.transactions_view(star))
@@ -64,8 +64,13 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--export", help="folder for resultados_analiticos/<name>.csv")
     rep.add_argument("--validate-only", action="store_true")
     rep.add_argument("--max-rows", type=int, default=20)
+    create = sub.add_parser("create", help="create the warehouse tables that do not exist yet")
+    create.add_argument("--warehouse", required=True)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("spendlake").getOrCreate()
+    if args.command == "create":
+        Warehouse(spark, args.warehouse).create()
+        return 0
     return _load(spark, args) if args.command == "load" else _report(spark, args)
 
 

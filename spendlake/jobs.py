@@ -198,6 +198,22 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(result)
 
 
+def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the warehouse's tables, load the landed lines, and describe every column of the tables."""
+    root = new_run_dir(spark, "warehouse")
+    Warehouse(spark, root).create()
+    return etl.landed_rows_load(spark, _rows(spark, folder), root, summarise=False).warehouse.describe()
+
+
+def consolidated_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each statement once, from its newest file or its landed lines; the loaded transactions and their origin."""
+    load = etl.consolidated_load(spark, _rows(spark, folder), _files(spark, folder), new_run_dir(spark, "warehouse"))
+    load.result.rule_counts.show(truncate=False)
+    load.superseded.show(truncate=False)
+    load.rejected.show(truncate=False)
+    return load.transactions
+
+
 def _landed_load(spark: SparkSession, folder: str) -> etl.LoadResult:
     return etl.landed_rows_load(spark, _rows(spark, folder), new_run_dir(spark, "warehouse"))
 
@@ -222,11 +238,10 @@ def incremental_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
     load1 = etl.incremental_rows_load(spark, first, root)
     etl.incremental_rows_load(spark, rows, root)
     wh = Warehouse(spark, root)
-    gen = wh.current_generation()
     lote = F.when(F.col("lote") == F.lit(load1.batch), F.lit(1)).otherwise(F.lit(2)).cast("int").alias("lote")
 
     def dim(name: str) -> DataFrame:
-        return wh.committed(spark.read.parquet(wh.table_path(gen, name)), gen)
+        return wh.table(name, with_load=True)
 
     null = F.lit(None).cast("string")
     return (

@@ -25,10 +25,12 @@ def _with_amount(t: DataFrame) -> DataFrame:
     return t.withColumn("_magnitude", F.log1p(F.abs(F.coalesce(F.col("valor_brl"), F.lit(0)).cast("double"))))
 
 
-def fit_category_model(t: DataFrame) -> PipelineModel:
-    """Fit the pipeline on lines that have a category."""
+def fit_category_model(t: DataFrame) -> PipelineModel | None:
+    """Fit the pipeline on lines that have a category; None where no line has one."""
     labelled = _with_amount(t.where(F.col("categoria") != UNCATEGORIZED))
-    indexer = StringIndexer(inputCol="categoria", outputCol="_label", handleInvalid="skip")
+    indexer = StringIndexer(inputCol="categoria", outputCol="_label", handleInvalid="skip").fit(labelled)
+    if not indexer.labels:
+        return None
     stages = [
         indexer,
         RegexTokenizer(inputCol="descricao", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
@@ -37,8 +39,8 @@ def fit_category_model(t: DataFrame) -> PipelineModel:
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", probabilityCol="_probability", modelType="multinomial"),
     ]
     model = Pipeline(stages=stages).fit(labelled)
-    labels = model.stages[0].labels
-    return PipelineModel(stages=[*model.stages, IndexToString(inputCol="_prediction", outputCol="categoria_prevista", labels=labels)])
+    names = IndexToString(inputCol="_prediction", outputCol="categoria_prevista", labels=indexer.labels)
+    return PipelineModel(stages=[*model.stages, names])
 
 
 def predict_categories(model: PipelineModel, t: DataFrame) -> DataFrame:
@@ -48,11 +50,13 @@ def predict_categories(model: PipelineModel, t: DataFrame) -> DataFrame:
 
 
 def category_classifier(t: DataFrame) -> DataFrame:
-    """Fit on categorized lines and predict the uncategorized ones."""
+    """Fit on categorized lines and predict the uncategorized ones; without categorized lines there are no predictions."""
     model = fit_category_model(t)
+    line = ["arquivo_origem", "linha", "descricao", "valor_brl"]
+    if model is None:
+        nothing = [F.lit(None).cast("string").alias("categoria_prevista"), F.lit(None).cast("double").alias("probabilidade")]
+        return t.limit(0).select(*line, *nothing)
     # Lines to score carry no known label; the indexer must let them through.
     model.stages[0].setHandleInvalid("keep")
     todo = t.where(F.col("categoria") == UNCATEGORIZED)
-    return predict_categories(model, todo).select(
-        "arquivo_origem", "linha", "descricao", "valor_brl", "categoria_prevista", "probabilidade"
-    )
+    return predict_categories(model, todo).select(*line, "categoria_prevista", "probabilidade")

@@ -12,6 +12,8 @@ gives a key the same id:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,11 +109,22 @@ ID_COLUMN = {
 }
 
 
-def check_unique_ids(dim: DataFrame, id_col: str) -> None:
-    """Fail when two natural keys share a surrogate id (a hash collision)."""
-    clash = dim.groupBy(id_col).count().where(F.col("count") > 1).limit(1).collect()
+def check_unique_ids(new: dict[str, DataFrame], known: dict[str, DataFrame] | None = None) -> None:
+    """Fail when two natural keys share a surrogate id (a hash collision).
+
+    ``new`` holds keys that a load adds to each dimension, ``known`` the dimensions they are added to. All dimensions are
+    checked in one job, and only ids of new keys are counted.
+    """
+    ids = []
+    for dim, rows in new.items():
+        key = ID_COLUMN[dim]
+        ids.append(rows.select(F.lit(dim).alias("dim"), F.col(key).cast("long").alias("id")))
+        if known:
+            met = known[dim].join(rows.select(key), key, "left_semi")
+            ids.append(met.select(F.lit(dim).alias("dim"), F.col(key).cast("long").alias("id")))
+    clash = reduce(DataFrame.unionByName, ids).groupBy("dim", "id").count().where("count > 1").limit(1).collect()
     if clash:
-        raise ValueError(f"surrogate id collision in {id_col}: {clash[0][0]}")
+        raise ValueError(f"surrogate id collision in {ID_COLUMN[clash[0]['dim']]}: {clash[0]['id']}")
 
 
 def transactions_view(star: dict[str, DataFrame]) -> DataFrame:

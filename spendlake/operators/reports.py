@@ -150,7 +150,7 @@ def holder_comparison(t: DataFrame) -> DataFrame:
     )
 
 
-def holder_comparison_approx(t: DataFrame, rank_accuracy: int = 10_000, distinct_rsd: float = 0.02) -> DataFrame:
+def holder_comparison_approx(t: DataFrame, rank_accuracy: int = 10_000, distinct_rsd: float = 0.01) -> DataFrame:
     """``holder_comparison`` with a sketch median and HyperLogLog distinct counts (bounded memory per holder)."""
     p = _purchases(t)
     return (

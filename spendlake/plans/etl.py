@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.constants import STATEMENT_FIELDS
 from spendlake.operators import cleaning
 from spendlake.operators.dimensions import (
     DIM_CARDHOLDER,
@@ -29,7 +30,6 @@ from spendlake.operators.dimensions import (
     DIM_DATE,
     DIM_MERCHANT,
     FACTS,
-    ID_COLUMN,
     build_star,
     check_unique_ids,
     fact_table,
@@ -37,6 +37,7 @@ from spendlake.operators.dimensions import (
 )
 from spendlake.operators.quality import load_summary
 from spendlake.plans.warehouse import Warehouse
+from spendlake.session import stored
 from spendlake.sources import statement_files as sf
 
 NATURAL_KEY = {
@@ -51,6 +52,12 @@ LOADED_COLUMNS = [
     "valor_usd", "cotacao", "valor_brl", "arquivo_origem", "num_parcela", "total_parcelas",
 ]
 
+LOADED_SCHEMA = (
+    "data_compra date, nome_titular string, final_cartao string, categoria string, descricao string, "
+    "parcela string, valor_usd decimal(15,2), cotacao decimal(10,4), valor_brl decimal(15,2), "
+    "arquivo_origem string, num_parcela int, total_parcelas int, id_transacao bigint, linha int"
+)
+
 
 @dataclass
 class LoadResult:
@@ -87,19 +94,21 @@ def _rule_counts(staged: DataFrame) -> DataFrame:
     )
 
 
+DIMENSIONS = [DIM_DATE, DIM_CARDHOLDER, DIM_CATEGORY, DIM_MERCHANT]
+
+
 def _write_batch(wh: Warehouse, t: DataFrame, names: DataFrame, gen: int, batch: int, line_cols: list[str]) -> None:
-    """Dimensions (only missing keys), then facts, then the manifest."""
+    """Dimensions (only missing keys), then facts, then, once the new ids are checked, the manifest."""
+    wh.create(gen)
     star = build_star(t)
     star[FACTS] = fact_table(t, line_cols)
-    existing = wh.star(gen)
-    for dim in (DIM_DATE, DIM_CARDHOLDER, DIM_CATEGORY, DIM_MERCHANT):
+    known = None if wh.manifest(gen).isEmpty() else wh.star(gen)
+    for dim in DIMENSIONS:
         new_keys = star[dim]
-        if existing is not None:
-            new_keys = new_keys.join(existing[dim].select(*NATURAL_KEY[dim]), NATURAL_KEY[dim], "left_anti")
-            check_unique_ids(existing[dim].unionByName(new_keys), ID_COLUMN[dim])
-        else:
-            check_unique_ids(new_keys, ID_COLUMN[dim])
+        if known:
+            new_keys = new_keys.join(known[dim].select(*NATURAL_KEY[dim]), NATURAL_KEY[dim], "left_anti")
         wh.write_table(new_keys, dim, gen, batch)
+    check_unique_ids({dim: wh.batch_table(dim, gen, batch) for dim in DIMENSIONS}, known)
     wh.write_table(star[FACTS], FACTS, gen, batch)
     wh.write_manifest(names, gen, batch)
 
@@ -162,7 +171,7 @@ def incremental_load(spark: SparkSession, files: DataFrame, root: str, summarise
     if todo.isEmpty():
         if first and not wh.manifest(gen).isEmpty():
             wh.publish(gen)  # an earlier first load was stopped just before this
-        empty = spark.createDataFrame([], _loaded_schema())
+        empty = spark.createDataFrame([], LOADED_SCHEMA)
         return LoadResult(wh, gen, None, empty, None, None)
     batch = wh.next_batch(gen)
     new_files = files.join(todo.select("path"), "path", "left_semi")
@@ -178,6 +187,64 @@ def landed_rows_load(spark: SparkSession, rows: DataFrame, root: str, summarise:
     return _load(wh, lines_from_rows(rows), names, cleaning.LINE_KEY, cleaning.LINE_KEY, gen, wh.next_batch(gen), True, summarise)
 
 
+@dataclass
+class ConsolidatedLoad:
+    """A load from lines and files: the transactions with their origin, and the copies that were left out."""
+
+    result: LoadResult
+    transactions: DataFrame
+    superseded: DataFrame
+    rejected: DataFrame
+
+
+def choose_copies(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each statement name the copy to load, and every other copy; names and times decide, content is not read.
+
+    The newest file of a name (of equal times, the greatest path) comes before landed lines. Both results have
+    (arquivo_origem, origem, path, modification_time), the last two NULL for landed lines.
+    """
+    listed = sf.statement_files(files.select("path", "modification_time"))
+    newest = listed.groupBy("arquivo_origem").agg(F.max(F.struct("modification_time", "path")).alias("newest"))
+    landed = rows.select("arquivo_origem").distinct()
+    copies = (
+        listed.select("arquivo_origem", F.lit("arquivo").alias("origem"), "path", "modification_time")
+        .unionByName(landed.withColumn("origem", F.lit("linhas")), allowMissingColumns=True)
+        .join(newest, "arquivo_origem", "left")
+        .withColumn("chosen", F.col("path").eqNullSafe(F.col("newest.path")))
+        .drop("newest")
+    )
+    copies = stored(copies, "copies")
+    return copies.where("chosen").drop("chosen"), copies.where("not chosen").drop("chosen")
+
+
+def consolidated_load(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str) -> ConsolidatedLoad:
+    """Load every statement once into a new generation, from landed lines and statement files together.
+
+    A statement that arrived several times loads from the copy that ``choose_copies`` picks. All lines are cleaned
+    together, so the fee rule sees both sources. A chosen file that is rejected for its header adds no lines, and its
+    name stays out of the manifest.
+    """
+    chosen, superseded = choose_copies(rows, files)
+    from_files, from_rows = chosen.where("origem = 'arquivo'"), chosen.where("origem = 'linhas'")
+    kept_files = files.join(from_files.select("path"), "path", "left_semi")
+    rejected = stored(sf.rejected_files(kept_files), "rejected-files")
+    records = sf.scan_statements(kept_files, fail_if_none=False)
+    lines = (
+        records.select("arquivo_origem", F.col("registro").alias("linha"), *STATEMENT_FIELDS)
+        .unionByName(
+            rows.join(from_rows.select("arquivo_origem"), "arquivo_origem", "left_semi")
+            .select("arquivo_origem", "linha", *STATEMENT_FIELDS)
+        )
+    )
+    names = chosen.join(rejected, "path", "left_anti").select("arquivo_origem")
+    wh = Warehouse(spark, root)
+    gen = wh.new_generation()
+    result = _load(wh, lines_from_rows(lines), names, cleaning.LINE_KEY, cleaning.LINE_KEY, gen, wh.next_batch(gen), True, False)
+    origin = chosen.select("arquivo_origem", "origem")
+    columns = ["origem", "arquivo_origem", "linha", *[c for c in LOADED_COLUMNS if c != "arquivo_origem"]]
+    return ConsolidatedLoad(result, result.transactions.join(origin, "arquivo_origem").select(*columns), superseded, rejected)
+
+
 def incremental_rows_load(spark: SparkSession, rows: DataFrame, root: str, summarise: bool = False) -> LoadResult:
     """Append landed lines of files whose base name is not yet in the manifest, as one new batch."""
     wh = Warehouse(spark, root)
@@ -188,29 +255,21 @@ def incremental_rows_load(spark: SparkSession, rows: DataFrame, root: str, summa
     if names.isEmpty():
         if first and not wh.manifest(gen).isEmpty():
             wh.publish(gen)  # an earlier first load was stopped just before this
-        return LoadResult(wh, gen, None, spark.createDataFrame([], _loaded_schema()), None, None)
+        return LoadResult(wh, gen, None, spark.createDataFrame([], LOADED_SCHEMA), None, None)
     batch = wh.next_batch(gen)
     new_rows = rows.join(names, "arquivo_origem", "left_semi")
     return _load(wh, lines_from_rows(new_rows), names, cleaning.LINE_KEY, cleaning.LINE_KEY, gen, batch, first, summarise)
 
 
-def _loaded_schema() -> str:
-    return (
-        "data_compra date, nome_titular string, final_cartao string, categoria string, descricao string, "
-        "parcela string, valor_usd decimal(15,2), cotacao decimal(10,4), valor_brl decimal(15,2), "
-        "arquivo_origem string, num_parcela int, total_parcelas int, id_transacao bigint, linha int"
-    )
-
-
 def table_sizes(wh: Warehouse) -> DataFrame:
     """(tabela, linhas): row counts of the five tables as readers see them."""
     star = wh.star()
-    rows = [(name, star[name].count()) for name in (DIM_DATE, DIM_CARDHOLDER, DIM_CATEGORY, DIM_MERCHANT, FACTS)]
+    rows = [(name, star[name].count()) for name in (*DIMENSIONS, FACTS)]
     return wh.spark.createDataFrame(rows, "tabela string, linhas bigint")
 
 
 __all__ = [
-    "LoadResult", "full_load", "full_reload", "incremental_load", "incremental_rows_load", "landed_rows_load",
+    "ConsolidatedLoad", "LoadResult", "choose_copies", "consolidated_load", "full_load", "full_reload", "incremental_load", "incremental_rows_load", "landed_rows_load",
     "table_sizes",
     "lines_from_files", "lines_from_rows",
 ]

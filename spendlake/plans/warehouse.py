@@ -8,6 +8,10 @@ Layout under ``root``::
     g=<gen>/_manifest/lote=<load>/     (batch_id, arquivo_origem, loaded_at)
     g=<gen>/_staging/lote=<load>/      cleaned lines of a load (lineage cut)
 
+``create`` makes the tables ahead of any data: each gets its fixed columns in
+an empty part, ``lote=0``, and reads as an empty table until a load is
+committed.
+
 Readers see the newest *published* generation and, inside it, only loads
 recorded in the manifest. Every attempt to load gets a number of its own and
 writes dimensions, then facts, then its manifest rows: an attempt stopped
@@ -24,8 +28,10 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlake.operators.dimensions import DIM_CARDHOLDER, DIM_CATEGORY, DIM_DATE, DIM_MERCHANT, FACTS
+from spendlake.session import path_exists
 
 TABLES = [DIM_DATE, DIM_CARDHOLDER, DIM_CATEGORY, DIM_MERCHANT, FACTS]
 MANIFEST = "_manifest"
@@ -45,6 +51,17 @@ TABLE_SCHEMAS = {
 }
 
 
+# Columns that trace a fact to its statement line; they are no part of the published layout.
+LINEAGE_COLUMNS = ["linha_origem"]
+
+
+def sql_type(kind: T.DataType) -> str:
+    """A column's type in the words of the published layout."""
+    if isinstance(kind, T.DecimalType):
+        return f"NUMERIC({kind.precision},{kind.scale})"
+    return {T.DateType: "DATE", T.IntegerType: "INTEGER", T.LongType: "INTEGER"}.get(type(kind), "VARCHAR")
+
+
 class Warehouse:
     """The star schema stored under ``root`` (any Hadoop-compatible path)."""
 
@@ -66,17 +83,11 @@ class Warehouse:
     def table_path(self, gen: int, table: str) -> str:
         return f"{self.gen_dir(gen)}/{table}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     # -- generations ---------------------------------------------------------
     def current_generation(self) -> int | None:
         if not self._generation_known:
             path = self._path(GENERATIONS)
-            if self._exists(path):
+            if path_exists(self.spark, path):
                 self._generation = self.spark.read.parquet(path).agg(F.max("geracao")).first()[0]
             self._generation_known = True
         return self._generation
@@ -98,7 +109,7 @@ class Warehouse:
         """(batch_id, arquivo_origem, loaded_at) of committed batches."""
         gen = self.current_generation() if gen is None else gen
         path = self.table_path(gen, MANIFEST) if gen is not None else None
-        if path is None or not self._exists(path):
+        if path is None or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self._read(path, MANIFEST_SCHEMA).drop("lote")
 
@@ -141,24 +152,47 @@ class Warehouse:
     def write_table(self, df: DataFrame, table: str, gen: int, batch: int) -> None:
         self._write_partition(df, self.table_path(gen, table), batch)
 
-    def table(self, table: str, gen: int | None = None) -> DataFrame | None:
-        """A table's rows from committed batches only; None when nothing was committed."""
+    def create(self, gen: int | None = None) -> None:
+        """Create the tables that do not exist yet, without rows; existing ones stay as they are.
+
+        Without ``gen`` this is the current generation, and a warehouse that has none publishes its first one.
+        """
+        first = gen is None and self.current_generation() is None
+        gen = gen or self.current_generation() or 1
+        for name, schema in {**TABLE_SCHEMAS, MANIFEST: MANIFEST_SCHEMA}.items():
+            path = self.table_path(gen, name)
+            if not path_exists(self.spark, path):
+                self.spark.createDataFrame([], schema).write.parquet(f"{path}/lote=0")
+        if first:
+            self.publish(gen)
+
+    def table(self, table: str, gen: int | None = None, with_load: bool = False) -> DataFrame:
+        """A table's rows from committed loads (``with_load``: and ``lote``, their load's number); none before a first load."""
         gen = self.current_generation() if gen is None else gen
-        if gen is None:
-            return None
-        if self.manifest(gen).isEmpty():
-            return None
-        path = self.table_path(gen, table)
-        if not self._exists(path):
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-        return self.committed(self._read(path, TABLE_SCHEMAS[table]), gen).drop("lote")
-
-    def star(self, gen: int | None = None) -> dict[str, DataFrame] | None:
+        if gen is None or not path_exists(self.spark, path := self.table_path(gen, table)):
+            rows = self.spark.createDataFrame([], f"{TABLE_SCHEMAS[table]}, lote bigint")
+        else:
+            rows = self.committed(self._read(path, TABLE_SCHEMAS[table]), gen)
+        return rows if with_load else rows.drop("lote")
+
+    def star(self, gen: int | None = None) -> dict[str, DataFrame]:
+        """The five tables by name."""
         gen = self.current_generation() if gen is None else gen
-        tables = {t: self.table(t, gen) for t in TABLES}
-        if any(v is None for v in tables.values()):
-            return None
-        return tables
+        return {t: self.table(t, gen) for t in TABLES}
+
+    def describe(self) -> DataFrame:
+        """One row per table column: tabela, posicao (from 1), coluna, tipo, linhas and nulos."""
+        rows = []
+        for name, df in self.star().items():
+            fields = [f for f in df.schema.fields if f.name not in LINEAGE_COLUMNS]
+            n, *nulls = df.agg(F.count(F.lit(1)), *[F.count_if(F.col(f.name).isNull()) for f in fields]).first()
+            rows += [
+                (name, k, f.name, sql_type(f.dataType), n, missing)
+                for k, (f, missing) in enumerate(zip(fields, nulls, strict=True), start=1)
+            ]
+        return self.spark.createDataFrame(
+            rows, "tabela string, posicao int, coluna string, tipo string, linhas bigint, nulos bigint"
+        )
 
     def batch_table(self, table: str, gen: int, batch: int) -> DataFrame:
         """One batch's rows (used right after writing them)."""

@@ -48,7 +48,7 @@ def test_interrupted_load_is_invisible_and_rerun_writes_once(spark, scratch):
     star = dimensions.build_star(t)
     for name, df in star.items():
         wh.write_table(df, name, 1, 0)
-    assert wh.star(1) is None
+    assert all(table.isEmpty() for table in wh.star(1).values())
     result = etl.incremental_rows_load(spark, rows, scratch)
     assert result.batch > 0  # not the number of the stopped load
     assert _facts(Warehouse(spark, scratch)).count() == 12
