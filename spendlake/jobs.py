@@ -14,7 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.operators import analysis, classifier, cleaning, dashboard_requests, dimensions, quality, reports, slices
+from spendlake.operators import (
+    analysis,
+    charges,
+    classifier,
+    cleaning,
+    dashboard_requests,
+    dimensions,
+    merchants,
+    quality,
+    reports,
+    slices,
+    statements,
+)
 from spendlake.plans import dashboard, etl, reporting
 from spendlake.plans.warehouse import Warehouse
 from spendlake.session import new_run_dir, stored
@@ -118,6 +130,42 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.category_classifier(_t(spark, folder))
 
 
+def refund_purchase_match(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.refund_purchase_match(_t(spark, folder))
+
+
+def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.recurring_charges(_t(spark, folder))
+
+
+def unusual_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.unusual_purchases(_t(spark, folder))
+
+
+def installment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.installment_forecast(_t(spark, folder))
+
+
+def late_installment_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.late_installment_lines(_t(spark, folder))
+
+
+def merchant_master(spark: SparkSession, folder: str) -> DataFrame:
+    return merchants.merchant_master(_t(spark, folder))
+
+
+def merchant_spend_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return merchants.merchant_spend_share_by_month(_t(spark, folder))
+
+
+def missing_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.missing_statements(_rows(spark, folder), _files(spark, folder), tables.loaded_files(spark, folder))
+
+
+def account_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.account_balances(_rows(spark, folder))
+
+
 def incremental_vs_full_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.incremental_vs_full_reconcile(_rows(spark, folder), tables.loaded_files(spark, folder))
 

@@ -280,7 +280,127 @@ NORMALIZE_MERCHANT_SQL = f"SELECT arquivo_origem, linha, {_MERCHANT} AS descrica
 DROP_BLANK_ROWS_SQL = f"SELECT * FROM statement_rows WHERE NOT ({_BLANK})"
 
 
+REFUND_PURCHASE_MATCH_SQL = _with_t("""
+, pairs AS (
+  SELECT r.arquivo_origem, r.linha, c.data_compra, c.valor_brl,
+         row_number() OVER (PARTITION BY r.arquivo_origem, r.linha ORDER BY c.data_compra DESC, c.valor_brl) AS place
+  FROM t r JOIN t c USING (nome_titular, final_cartao, descricao)
+  WHERE r.valor_brl < 0 AND c.valor_brl >= -r.valor_brl AND c.data_compra <= r.data_compra)
+SELECT r.arquivo_origem, r.linha, r.nome_titular, r.final_cartao, r.descricao, r.data_compra AS data_estorno,
+       -r.valor_brl AS valor_estorno, p.data_compra, p.valor_brl AS valor_compra, r.data_compra - p.data_compra AS dias
+FROM t r LEFT JOIN pairs p ON p.arquivo_origem = r.arquivo_origem AND p.linha = r.linha AND p.place = 1
+WHERE r.valor_brl < 0
+""")
+
+RECURRING_CHARGES_SQL = _with_t("""
+, m AS (SELECT DISTINCT nome_titular, final_cartao, descricao, CAST(date_trunc('month', data_compra) AS DATE) AS month
+        FROM t WHERE valor_brl > 0 AND total_parcelas = 1),
+starts AS (SELECT * FROM m a WHERE NOT EXISTS (SELECT 1 FROM m b WHERE
+  (b.nome_titular, b.final_cartao, b.descricao) = (a.nome_titular, a.final_cartao, a.descricao) AND b.month = a.month - INTERVAL 1 MONTH)),
+runs AS (SELECT t.*, date_trunc('month', t.data_compra) AS month, max(s.month) AS first_month
+  FROM t JOIN starts s ON (s.nome_titular, s.final_cartao, s.descricao) = (t.nome_titular, t.final_cartao, t.descricao)
+    AND s.month <= t.data_compra
+  WHERE t.valor_brl > 0 AND t.total_parcelas = 1 GROUP BY ALL)
+SELECT nome_titular, final_cartao, descricao, first_month AS mes_inicio, CAST(max(month) AS DATE) AS mes_fim,
+       count(DISTINCT month) AS meses, count(*) AS cobrancas, sum(valor_brl) AS total_brl, min(valor_brl) AS menor_valor, max(valor_brl) AS maior_valor
+FROM runs GROUP BY ALL HAVING count(DISTINCT month) >= 3
+""")
+
+UNUSUAL_PURCHASES_SQL = _with_t("""
+, q AS (SELECT nome_titular, final_cartao, quantile_cont(CAST(valor_brl AS DOUBLE), 0.25) AS q1,
+               quantile_cont(CAST(valor_brl AS DOUBLE), 0.75) AS q3
+        FROM t WHERE valor_brl > 0 GROUP BY ALL)
+SELECT arquivo_origem, linha, nome_titular, final_cartao, data_compra, descricao, valor_brl, CAST(q3 + 3 * (q3 - q1) AS DECIMAL(25,4)) AS limite
+FROM t JOIN q USING (nome_titular, final_cartao)
+WHERE valor_brl > CAST(q3 + 3 * (q3 - q1) AS DECIMAL(25,4))
+""")
+
+_CLOSED = "TRY_CAST(nullif(regexp_extract({}, '^Fatura_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE)"
+
+INSTALLMENT_FORECAST_SQL = _with_t(f"""
+, s AS (SELECT *, date_trunc('month', {_CLOSED.format('arquivo_origem')}) AS seen FROM t),
+p AS (SELECT nome_titular, final_cartao, data_compra, descricao, valor_brl, total_parcelas,
+             max(num_parcela) AS last, arg_max(seen, (num_parcela, seen)) AS seen
+      FROM s WHERE seen IS NOT NULL AND valor_brl > 0 AND total_parcelas > 1 GROUP BY ALL),
+due AS (SELECT *, CAST(seen + to_months(CAST(k AS INTEGER)) AS DATE) AS mes_fatura FROM (SELECT *, unnest(range(1, total_parcelas - last + 1)) AS k FROM p))
+SELECT nome_titular, final_cartao, mes_fatura, count(*) AS parcelas, sum(valor_brl) AS valor_previsto
+FROM due WHERE mes_fatura > (SELECT max(seen) FROM s) GROUP BY ALL
+""")
+
+LATE_INSTALLMENT_LINES_SQL = _with_t(f"""
+, s AS (SELECT *, {_CLOSED.format('arquivo_origem')} AS data_fechamento,
+               date_diff('month', data_compra, {_CLOSED.format('arquivo_origem')}) AS meses_atraso
+        FROM t WHERE total_parcelas > 1)
+SELECT arquivo_origem, linha, data_fechamento, data_compra, nome_titular, final_cartao, descricao, num_parcela, total_parcelas,
+       valor_brl, meses_atraso, meses_atraso - num_parcela + 1 AS meses_sem_explicacao
+FROM s WHERE meses_atraso >= 12
+""")
+
+MERCHANT_SPEND_SHARE_BY_MONTH_SQL = _with_t("""
+SELECT ano, mes, descricao, count(*) AS total_transacoes, sum(valor_brl) AS gasto_total_brl,
+       100 * CAST(sum(valor_brl) AS DOUBLE) / CAST(sum(sum(valor_brl)) OVER (PARTITION BY ano, mes) AS DOUBLE) AS pct_mes
+FROM t WHERE valor_brl > 0 GROUP BY ano, mes, descricao
+""")
+
+_ACCOUNT = "regexp_extract({}, '^Fatura_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[_+]([0-9]+)(?s:.*)[.]csv$', 1)"
+
+MISSING_STATEMENTS_SQL = f"""
+WITH names AS (
+  SELECT arquivo_origem AS name FROM statement_rows UNION SELECT arquivo_origem FROM loaded_files
+  UNION SELECT regexp_extract(path, '[^/]*$') FROM statement_files),
+closed AS (SELECT {_ACCOUNT.format('name')} AS conta, {_CLOSED.format('name')} AS day FROM names),
+c AS (SELECT conta, day, date_trunc('month', day) AS month FROM closed WHERE conta <> '' AND day IS NOT NULL),
+months AS (SELECT conta, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS mes FROM c GROUP BY conta)
+SELECT conta, CAST(mes AS DATE) AS mes, (SELECT max(day) FROM c WHERE c.conta = m.conta AND c.month < mes) AS fechamento_anterior,
+       (SELECT min(day) FROM c WHERE c.conta = m.conta AND c.month > mes) AS fechamento_seguinte
+FROM months m WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.conta = m.conta AND c.month = mes)
+"""
+
+ACCOUNT_BALANCES_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (arquivo_origem, linha) * FROM statement_rows),
+a AS (SELECT {_ACCOUNT.format('arquivo_origem')} AS conta, {_CLOSED.format('arquivo_origem')} AS data_fechamento,
+             coalesce({_amount('valor_brl', 'DECIMAL(15,2)')}, 0) AS v, position('INCLUSAO DE PAGAMENTO' IN {_MERCHANT}) > 0 AS paid
+      FROM lines),
+s AS (SELECT conta, data_fechamento, coalesce(sum(v) FILTER (WHERE NOT paid AND v > 0), 0) AS cobrancas,
+             coalesce(-sum(v) FILTER (WHERE NOT paid AND v < 0), 0) AS creditos, coalesce(-sum(v) FILTER (WHERE paid), 0) AS pagamentos
+      FROM a WHERE conta <> '' AND data_fechamento IS NOT NULL GROUP BY ALL)
+SELECT conta, data_fechamento, cobrancas, creditos, pagamentos, saldo - cobrancas + creditos + pagamentos AS saldo_anterior, saldo
+FROM (SELECT *, sum(cobrancas - creditos - pagamentos) OVER (PARTITION BY conta ORDER BY data_fechamento) AS saldo FROM s)
+"""
+
+CREATE_WAREHOUSE_SQL = _with_t("""
+, sizes AS (SELECT (SELECT count(DISTINCT data_compra) FROM t) AS datas, (SELECT count(*) FROM (SELECT DISTINCT nome_titular, final_cartao FROM t)) AS cards,
+                   (SELECT count(DISTINCT categoria) FROM t) AS categories, (SELECT count(DISTINCT descricao) FROM t) AS merchants, count(*) AS n,
+                   count(*) - count(valor_brl) AS brl, count(*) - count(valor_usd) AS usd, count(*) - count(cotacao) AS rate,
+                   count(*) - count(num_parcela) AS num, count(*) - count(total_parcelas) AS parts FROM t)
+SELECT u.* FROM sizes, LATERAL (VALUES
+  ('dim_data', 1, 'id_data', 'INTEGER', datas, 0), ('dim_data', 2, 'data', 'DATE', datas, 0), ('dim_data', 3, 'dia', 'INTEGER', datas, 0),
+  ('dim_data', 4, 'mes', 'INTEGER', datas, 0), ('dim_data', 5, 'trimestre', 'INTEGER', datas, 0), ('dim_data', 6, 'ano', 'INTEGER', datas, 0),
+  ('dim_data', 7, 'dia_semana', 'VARCHAR', datas, 0), ('dim_data', 8, 'nome_mes', 'VARCHAR', datas, 0),
+  ('dim_titular', 1, 'id_titular', 'INTEGER', cards, 0), ('dim_titular', 2, 'nome_titular', 'VARCHAR', cards, 0),
+  ('dim_titular', 3, 'final_cartao', 'VARCHAR', cards, 0),
+  ('dim_categoria', 1, 'id_categoria', 'INTEGER', categories, 0), ('dim_categoria', 2, 'nome_categoria', 'VARCHAR', categories, 0),
+  ('dim_estabelecimento', 1, 'id_estabelecimento', 'INTEGER', merchants, 0),
+  ('dim_estabelecimento', 2, 'nome_estabelecimento', 'VARCHAR', merchants, 0),
+  ('fato_transacao', 1, 'id_transacao', 'INTEGER', n, 0), ('fato_transacao', 2, 'id_data', 'INTEGER', n, 0),
+  ('fato_transacao', 3, 'id_titular', 'INTEGER', n, 0), ('fato_transacao', 4, 'id_categoria', 'INTEGER', n, 0),
+  ('fato_transacao', 5, 'id_estabelecimento', 'INTEGER', n, 0), ('fato_transacao', 6, 'valor_brl', 'NUMERIC(15,2)', n, brl),
+  ('fato_transacao', 7, 'valor_usd', 'NUMERIC(15,2)', n, usd), ('fato_transacao', 8, 'cotacao', 'NUMERIC(10,4)', n, rate),
+  ('fato_transacao', 9, 'parcela_texto', 'VARCHAR', n, 0), ('fato_transacao', 10, 'num_parcela', 'INTEGER', n, num),
+  ('fato_transacao', 11, 'total_parcelas', 'INTEGER', n, parts), ('fato_transacao', 12, 'arquivo_origem', 'VARCHAR', n, 0)) u
+""")
+
+
 ORACLE_SQL: dict[str, str] = {
+    "create_warehouse": CREATE_WAREHOUSE_SQL,
+    "refund_purchase_match": REFUND_PURCHASE_MATCH_SQL,
+    "recurring_charges": RECURRING_CHARGES_SQL,
+    "unusual_purchases": UNUSUAL_PURCHASES_SQL,
+    "installment_forecast": INSTALLMENT_FORECAST_SQL,
+    "late_installment_lines": LATE_INSTALLMENT_LINES_SQL,
+    "merchant_spend_share_by_month": MERCHANT_SPEND_SHARE_BY_MONTH_SQL,
+    "missing_statements": MISSING_STATEMENTS_SQL,
+    "account_balances": ACCOUNT_BALANCES_SQL,
     "clean_statements": CLEAN_STATEMENTS_SQL + "SELECT * FROM t",
     "top_categories": TOP_CATEGORIES_SQL,
     "spend_by_card": SPEND_BY_CARD_SQL,
