@@ -262,8 +262,8 @@ def consolidated_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.transactions
 
 
-def _landed_load(spark: SparkSession, folder: str) -> etl.LoadResult:
-    return etl.landed_rows_load(spark, _rows(spark, folder), new_run_dir(spark, "warehouse"))
+def _landed_load(spark: SparkSession, folder: str, summarise: bool = False) -> etl.LoadResult:
+    return etl.landed_rows_load(spark, _rows(spark, folder), new_run_dir(spark, "warehouse"), summarise)
 
 
 def landed_rows_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +355,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _landed_load(spark, folder).summary
+    return _landed_load(spark, folder, summarise=True).summary
 
 
 # -- reports -------------------------------------------------------------------------

@@ -20,6 +20,7 @@ from spendlake.operators.dimensions import (
     DIM_MERCHANT,
     FACTS,
     ID_COLUMN,
+    category_id,
 )
 from spendlake.operators.measures import TOTAL, amount, is_purchase, is_refund
 
@@ -144,19 +145,6 @@ def run_checks(spark: SparkSession, checks: list[tuple[str, Callable[[], DataFra
     return spark.createDataFrame(rows, "Check string, Resultado string, Status string")
 
 
-def transaction_checks(t: DataFrame, ano_min: int = DEFAULT_YEARS[0], ano_max: int = DEFAULT_YEARS[1]) -> DataFrame:
-    """The five transaction-level checks in one pass: uncategorized, zero amounts, dates
-    outside the years, source files and smallest purchase."""
-    y = F.year("data_compra")
-    return t.agg(
-        F.count_if(F.col("categoria") == UNCATEGORIZED).cast("long").alias("check_uncategorized"),
-        F.count_if(F.coalesce(amount(), F.lit(0)) == 0).cast("long").alias("check_zero_amounts"),
-        F.countDistinct(F.when((y < ano_min) | (y > ano_max), F.col("data_compra"))).cast("long").alias("check_date_range"),
-        F.countDistinct("arquivo_origem").cast("long").alias("check_source_files"),
-        F.min(F.when(is_purchase(), amount())).cast("decimal(15,2)").alias("check_min_purchase"),
-    )
-
-
 _KEY_CHECK = {
     DIM_DATE: "check_missing_date_key",
     DIM_CARDHOLDER: "check_missing_holder_key",
@@ -165,23 +153,44 @@ _KEY_CHECK = {
 }
 
 
-def key_checks(star: dict[str, DataFrame]) -> DataFrame:
-    """The four orphan-key checks in one pass over the facts (one left join per dimension)."""
-    facts = star[FACTS].select(*ID_COLUMN.values())
+def fact_checks(star: dict[str, DataFrame]) -> DataFrame:
+    """The orphan-key checks and those on single transactions in one pass over the facts.
+
+    Facts carry the default category's id, so no name has to be joined back.
+    """
+    columns = [*ID_COLUMN.values(), "valor_brl", "arquivo_origem"]
+    facts = star[FACTS].select(*columns)
     for dim, key in ID_COLUMN.items():
         ids = star[dim].select(key).distinct().withColumn(f"_hit_{key}", F.lit(True))
         facts = facts.join(ids, key, "left")
-    return facts.agg(*[
-        F.count_if(F.col(f"_hit_{key}").isNull()).cast("long").alias(_KEY_CHECK[dim]) for dim, key in ID_COLUMN.items()
-    ])
+    return facts.agg(
+        *[F.count_if(F.col(f"_hit_{key}").isNull()).cast("long").alias(_KEY_CHECK[dim]) for dim, key in ID_COLUMN.items()],
+        F.count_if(F.col("id_categoria") == category_id(F.lit(UNCATEGORIZED))).cast("long").alias("check_uncategorized"),
+        F.count_if(F.coalesce(amount(), F.lit(0)) == 0).cast("long").alias("check_zero_amounts"),
+        F.countDistinct("arquivo_origem").cast("long").alias("check_source_files"),
+        F.min(F.when(is_purchase(), amount())).cast("decimal(15,2)").alias("check_min_purchase"),
+    )
+
+
+def dimension_date_range(star: dict[str, DataFrame], ano_min: int = DEFAULT_YEARS[0], ano_max: int = DEFAULT_YEARS[1]) -> DataFrame:
+    """``check_date_range`` read from the date dimension."""
+    outside = ~F.col("ano").between(ano_min, ano_max)
+    return star[DIM_DATE].agg(F.count_if(outside).cast("long").alias("check_date_range"))
+
+
+def fact_duplicates(star: dict[str, DataFrame]) -> DataFrame:
+    """``check_duplicates`` by the facts' own keys."""
+    groups = star[FACTS].groupBy("id_data", "id_titular", "id_estabelecimento", "valor_brl").agg(F.count(F.lit(1)).alias("c"))
+    return groups.agg(F.count_if(F.col("c") > 1).cast("long").alias("check_duplicates"))
 
 
 def quality_report(t: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     """The ten checks as (Check, Resultado, Status) rows.
 
-    The checks run fused (one job over the facts' keys, one over the
-    transactions, one for duplicate groups). If a fused job fails, its checks
-    are rerun one by one so that only the failing check is marked ERRO.
+    The checks run fused on the warehouse's tables (one job over the facts,
+    one over the date dimension, one for duplicate groups). If a fused job
+    fails, its checks are rerun one by one, those on transactions with ``t``,
+    so that only the failing check is marked ERRO.
     """
     single = {
         "check_missing_date_key": lambda: check_missing_date_key(star),
@@ -196,9 +205,9 @@ def quality_report(t: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
         "check_min_purchase": lambda: check_min_purchase(t),
     }
     fused_jobs = [
-        lambda: key_checks(star),
-        lambda: transaction_checks(t),
-        lambda: check_duplicates(t).withColumnRenamed("n", "check_duplicates"),
+        lambda: fact_checks(star),
+        lambda: dimension_date_range(star),
+        lambda: fact_duplicates(star),
     ]
     values: dict[str, object] = {}
     for job in fused_jobs:

@@ -17,6 +17,7 @@ reload of the same files (see ``incremental_vs_full_reconcile``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,18 +99,17 @@ DIMENSIONS = [DIM_DATE, DIM_CARDHOLDER, DIM_CATEGORY, DIM_MERCHANT]
 
 
 def _write_batch(wh: Warehouse, t: DataFrame, names: DataFrame, gen: int, batch: int, line_cols: list[str]) -> None:
-    """Dimensions (only missing keys), then facts, then, once the new ids are checked, the manifest."""
-    wh.create(gen)
+    """Dimensions (only missing keys) and facts side by side, then, once the new ids are checked, the manifest."""
     star = build_star(t)
     star[FACTS] = fact_table(t, line_cols)
     known = None if wh.manifest(gen).isEmpty() else wh.star(gen)
-    for dim in DIMENSIONS:
-        new_keys = star[dim]
-        if known:
-            new_keys = new_keys.join(known[dim].select(*NATURAL_KEY[dim]), NATURAL_KEY[dim], "left_anti")
-        wh.write_table(new_keys, dim, gen, batch)
+    if known:
+        for dim in DIMENSIONS:
+            star[dim] = star[dim].join(known[dim].select(*NATURAL_KEY[dim]), NATURAL_KEY[dim], "left_anti")
+    # The tables do not depend on each other, and no reader sees them before the manifest.
+    with ThreadPoolExecutor(len(star)) as pool:
+        list(pool.map(lambda name: wh.write_table(star[name], name, gen, batch), star))
     check_unique_ids({dim: wh.batch_table(dim, gen, batch) for dim in DIMENSIONS}, known)
-    wh.write_table(star[FACTS], FACTS, gen, batch)
     wh.write_manifest(names, gen, batch)
 
 

@@ -14,7 +14,7 @@ committed.
 
 Readers see the newest *published* generation and, inside it, only loads
 recorded in the manifest. Every attempt to load gets a number of its own and
-writes dimensions, then facts, then its manifest rows: an attempt stopped
+writes dimensions and facts, then its manifest rows: an attempt stopped
 midway stays invisible for good, and the next one, whatever files it is given,
 never meets what the stopped one left. A full reload builds a new generation
 and publishes it only when complete, so readers never see a mix of old and new
