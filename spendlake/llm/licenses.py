@@ -9,8 +9,10 @@ that it contains. Fixed phrases are counted separately, whatever the rules say.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -167,6 +169,8 @@ def detections(text: bytes) -> list[tuple[int, int, str, float]]:
     flat = None
     seen: dict[bytes, bool] = {}
     kept: list[tuple[int, int, str, float]] = []
+    starts: list[int] = []
+    reach: list[int] = []
     for rule in rules():
         for word in (rule.needs, *rule.keywords):
             if word not in seen:
@@ -174,10 +178,16 @@ def detections(text: bytes) -> list[tuple[int, int, str, float]]:
                 flat = b" ".join(text.split()) if flat is None and b" " in word else flat
                 seen[word] = word in (flat if b" " in word else text)
         if seen[rule.needs] and (not rule.keywords or any(seen[k] for k in rule.keywords)):
+            before = len(kept)
             for match in rule.pattern.finditer(text):
                 a, b = match.span()
-                if not any(x <= a and b <= y for x, y, _, _ in kept):
+                # Only matches of earlier rules can hold this one; of those that begin no later, the one reaching furthest decides.
+                k = bisect_right(starts, a)
+                if not k or reach[k - 1] < b:
                     kept.append((a, b, rule.label, rule.confidence))
+            if len(kept) > before:
+                spans = sorted((a, b) for a, b, _, _ in kept)
+                starts, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
     return kept
 
 

@@ -58,8 +58,8 @@ def line_features(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, words.S
     return np.hstack([own, before, after, edge]), length, lines
 
 
-def good_lines(odds: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
-    """Each line's probability of being good, by forward-backward over all chains side by side.
+def messages(odds: np.ndarray, first: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray]:
+    """What the lines before and those behind say about each line, as log-odds, for all chains side by side.
 
     ``odds`` are the lines' log-odds on their own, ``stay`` the log weight of equal neighbouring labels.
     """
@@ -79,9 +79,26 @@ def good_lines(odds: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
         forward[at] = passed(forward[at - 1] + odds[at - 1])
         end = first[: active[k]] + sizes[: active[k]] - 1 - k
         backward[end] = passed(backward[end + 1] + odds[end + 1])
+    return forward, backward
+
+
+def good_lines(odds: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
+    """Log-odds of each line being good, given its whole chain."""
+    forward, backward = messages(odds, first, stay)
     return forward + odds + backward
 
 
+def agreement(odds: np.ndarray, first: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lines that another one of their chain follows, and the probability that both have the same label."""
+    forward, backward = messages(odds, first, stay)
+    inner = np.ones(len(odds), bool)
+    inner[first[1:] - 1] = False
+    inner = np.flatnonzero(inner)
+    a, b = forward[inner] + odds[inner], odds[inner + 1] + backward[inner + 1]
+    same, different = np.logaddexp(a + b, 0) + stay, np.logaddexp(a, b)
+    return inner, sigmoid(same - different)
+
+
 @dataclass
 class LineModel:
     """Means and scales of the features, their weights, the transition weight, and the calibration."""
@@ -92,40 +109,32 @@ class LineModel:
     stay: float
     ends: np.ndarray
 
-    def document_features(self, part: pa.RecordBatch) -> np.ndarray:
-        """Per text: length-weighted mean probability and log-odds of its lines, emptiness, and one."""
+    def judge(self, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: length-weighted mean probability and log-odds of its lines, emptiness, and one; the lines' probabilities
+        and each text's first line.
+        """
         x, length, lines = line_features(part)
         out = np.zeros((part.num_rows, 4))
         out[:, 3] = 1
         total = words.sum_by(length, lines.first)
         out[:, 2] = total == 0
+        good = np.zeros(len(length))
         if len(x):
             odds = good_lines(((x - self.mean) / self.scale) @ self.weights, lines.first, self.stay)
-            for k, value in enumerate((sigmoid(odds), np.clip(odds, -10, 10) / 5)):
+            good = sigmoid(odds)
+            for k, value in enumerate((good, np.clip(odds, -10, 10) / 5)):
                 out[:, k] = words.sum_by(value * length, lines.first) / np.maximum(total, 1)
-        return out
-
-    def score(self, part: pa.RecordBatch) -> np.ndarray:
-        return sigmoid(self.document_features(part) @ self.ends)
+        return out, good, lines.first
 
 
 def _train(x: np.ndarray, first: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
     """Maximise the chains' conditional likelihood, all lines of a text having its label."""
     w, stay = np.zeros(x.shape[1]), 0.5
     moment, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
-    inner = np.ones(len(x), bool)
-    inner[first[1:] - 1] = False
-    inner = np.flatnonzero(inner)
     for step in range(1, STEPS + 1):
         odds = x @ w
-        marginal = good_lines(odds, first, stay)
-        p = sigmoid(marginal)
-        # Two neighbours agree by the pair's marginal, found from what each side says without the other.
-        left, right = marginal[inner] - odds[inner], marginal[inner + 1] - odds[inner + 1]
-        a, b = odds[inner] + left - _passed(right + odds[inner + 1], stay), odds[inner + 1] + right - _passed(left + odds[inner], stay)
-        both = np.stack([a + b + stay, np.full(len(a), stay), a, b])
-        both -= both.max(axis=0, initial=-np.inf)
-        agree = np.exp(both[:2]).sum(0) / np.exp(both).sum(0)
+        p = sigmoid(good_lines(odds, first, stay))
+        inner, agree = agreement(odds, first, stay)
         slope = np.append(x.T @ (weight * (y - p)) - RIDGE * w, (weight[inner] * (1 - agree)).sum() - 0.05 * stay)
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         change = RATE * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -133,10 +142,6 @@ def _train(x: np.ndarray, first: np.ndarray, y: np.ndarray, weight: np.ndarray)
     return w, stay
 
 
-def _passed(message: np.ndarray, stay: float) -> np.ndarray:
-    return np.logaddexp(message + stay, 0) - np.logaddexp(message, stay)
-
-
 def fit(texts_: DataFrame) -> LineModel:
     """From (text, label, weight), a sample of bounded size; workers reduce it to features."""
 
@@ -169,7 +174,7 @@ def fit(texts_: DataFrame) -> LineModel:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch):
-                a, b, c, d = model.document_features(part).T
+                a, b, c, d = model.judge(part)[0].T
                 yield pa.record_batch({"a": a, "b": b, "c": c, "d": d, "label": part.column("label"), "weight": part.column("weight")})
 
     seen = map_batches(texts_, judge, "a double, b double, c double, d double, label int, weight double").toPandas()
@@ -178,15 +183,20 @@ def fit(texts_: DataFrame) -> LineModel:
 
 
 def rate(docs: DataFrame, model: LineModel) -> DataFrame:
-    """Every row's doc_id and quality ``score``; null and empty texts get one of their own."""
+    """Every row's doc_id, quality ``score`` and ``lines``, the probability of each non-empty line to be good.
+
+    Null and empty texts have no lines and a score of their own.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch):
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "score": shared.value.score(part)})
+                x, good, first = shared.value.judge(part)
+                lines = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(good.astype(np.float32)))
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "score": sigmoid(x @ shared.value.ends), "lines": lines})
 
-    return map_batches(texts(docs, "doc_id"), run, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
+    return map_batches(texts(docs, "doc_id"), run, f"doc_id {dict(docs.dtypes)['doc_id']}, score double, lines array<float>")
 
 
 def document_quality(spark, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendlake.llm import words
 from spendlake.llm.labelled import fold, logistic, sample, sigmoid
-from spendlake.llm.tasks import map_batches, texts
+from spendlake.llm.tasks import map_batches, settle, texts
 
 #: The prior: tokens spread by the words' frequencies, and a part that all words get.
 PRIOR_TOKENS, PRIOR_EACH = 500.0, 0.5
@@ -56,7 +56,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def segments(position: np.ndarray, score: np.ndarray, other: float = OTHER) -> list[tuple[float, int, int]]:
     """All maximal scoring segments (score, first word, last word), given only the words of positive score."""
-    found: list[tuple[float, float, int, int]] = []  # totals before and after, first, last
+    # Totals before and after, first, last, and the place of the nearest earlier segment that begins lower.
+    found: list[tuple[float, float, int, int, int]] = []
     total, at = 0.0, 0
     for p, s in zip(position.tolist(), score.tolist(), strict=True):
         total += other * (p - at)
@@ -66,13 +67,22 @@ def segments(position: np.ndarray, score: np.ndarray, other: float = OTHER) -> l
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][0] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][1] >= total:
-                found.append((before, total, first, p))
+                found.append((before, total, first, p, k))
                 break
             before, first = found[k][0], found[k][2]
             del found[k:]
-    return [(b - a, first, last) for a, b, first, last in found]
+    return [(b - a, first, last) for a, b, first, last, _ in found]
+
+
+def log_odds(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words' log-odds between the two classes, and their standard deviations, from counts and the classes' totals."""
+    prior = PRIOR_EACH + PRIOR_TOKENS * (toxic + other) / max(1, n_toxic + n_other)
+    all_prior = PRIOR_EACH * n_words + PRIOR_TOKENS
+    y1, y0 = toxic + prior, other + prior
+    odds = np.log(y1 / (n_toxic + all_prior - y1)) - np.log(y0 / (n_other + all_prior - y0))
+    return odds, np.sqrt(1 / y1 + 1 / y0)
 
 
 @dataclass
@@ -117,15 +127,14 @@ class ToxicModel:
 def fit(texts_: DataFrame) -> ToxicModel:
     """From (text, label, weight), a sample of bounded size."""
     counts = map_batches(texts_.select("text", "label"), _count, "word long, label int, n long")
-    table = counts.groupBy("word").agg(
+    by_word = settle(counts.groupBy("word").agg(
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("other"),
-    ).where("toxic > 0").toPandas()
-    n1, n0 = max(1, table.toxic.sum()), max(1, table.toxic.sum() + table.other.sum())
-    prior = PRIOR_EACH + PRIOR_TOKENS * (table.toxic + table.other) / n0
-    y1, y0 = table.toxic + prior, table.other + prior
-    odds = np.log(y1 / (n1 + PRIOR_TOKENS - y1)) - np.log(y0 / (n0 + PRIOR_TOKENS - y0))
-    clear = odds - DEVIATIONS * np.sqrt(1 / y1 + 1 / y0) > LEAST_ODDS
+    ))
+    totals = by_word.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0)), F.count("*")).first()
+    table = by_word.where("toxic > 0").toPandas()
+    odds, deviation = log_odds(table.toxic, table.other, *totals)
+    clear = odds - DEVIATIONS * deviation > LEAST_ODDS
     hashes, scores = table.word[clear].to_numpy().view(np.uint64), odds[clear].to_numpy()
     order = np.argsort(hashes)
     model = ToxicModel(hashes[order], scores[order])

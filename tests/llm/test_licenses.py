@@ -84,3 +84,11 @@ def test_phrase_places(spark):
         assert r.base_labels == ",".join(sorted({v for _, v in places})) and set(r.base_labels.split(",")) - {""} <= set(r.labels.split(","))
         assert 0 <= r.score <= 1
     assert scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_notices_in_one_text():
+    text = b"released under the gnu gpl. spdx-license-identifier: mit\n" * 20_000
+    found = detections(text)
+    assert len(found) >= 40_000
+    spans = sorted((a, -b) for a, b, _, _ in found)
+    assert len(spans) == len(set(spans))

@@ -16,13 +16,16 @@ def test_marginals_equal_those_of_all_labellings():
     first = np.append(0, np.cumsum(sizes))
     odds, stay = rng.normal(0, 2, first[-1]), 0.8
     got = labelled.sigmoid(line_quality.good_lines(odds, first, stay))
+    inner, agree = line_quality.agreement(odds, first, stay)
+    agree = dict(zip(inner.tolist(), agree.tolist(), strict=True))
     for a, b in itertools.pairwise(first):
-        total, good = 0.0, np.zeros(b - a)
+        total, good, same = 0.0, np.zeros(b - a), np.zeros(max(b - a - 1, 0))
         for labels in itertools.product((0, 1), repeat=int(b - a)):
             y = np.array(labels, float)
             weight = np.exp(y @ odds[a:b] + stay * (y[1:] == y[:-1]).sum())
-            total, good = total + weight, good + weight * y
+            total, good, same = total + weight, good + weight * y, same + weight * (y[1:] == y[:-1])
         assert np.allclose(got[a:b], good / total)
+        assert np.allclose([agree[k] for k in range(a, b - 1)], same / total)
 
 
 def test_held_out_texts(spark):
@@ -44,6 +47,8 @@ def test_held_out_texts(spark):
     model = line_quality.fit(labelled.sample(docs, labels, "quality", 3, 1))
     got = line_quality.rate(docs, model).withColumn("held_out", labelled.fold(3) == 1).collect()
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
+    texts = {(k, t) for k, t in rows}
+    assert all(len(r.lines) in {len([x for x in (t or "").split("\n") if x]) for k, t in texts if k == r.doc_id} for r in got)
     held = [r for r in got if r.held_out and r.doc_id is not None and r.doc_id < 240]
     right = sum((r.score >= 0.5) == bool(r.doc_id % 2) for r in held)
     assert len(held) > 50 and right >= 0.95 * len(held)

@@ -5,6 +5,15 @@ from __future__ import annotations
 from spendlake.llm.quotes import link_quotes
 
 
+def test_repeated_answers_and_quotes_wrapped_anew(spark):
+    rows = [
+        (1, 0, "Shall we\nmeet on Monday at the usual place? I would like that."), (1, 1, "Thanks"), (1, 2, "> Thanks\nWelcome."),
+        (1, 3, "Thanks"), (1, 4, "> thanks\nAgain."), (1, 5, "> Shall we meet on\n> Monday at the usual\n> place?\nNo."),
+    ]
+    got = link_quotes(spark.createDataFrame([(*r, "a") for r in rows], "conv_id long, turn int, text string, role string")).collect()
+    assert {r.turn: r.reply_to for r in got} == {0: None, 1: None, 2: 1, 3: None, 4: 3, 5: 0}
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [
         (1, 0, "a", "Shall we meet?\nMonday suits me."),

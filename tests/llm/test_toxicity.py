@@ -22,6 +22,25 @@ def test_best_segment_equals_that_of_all_spans():
         assert all(b < c for (_, b), (c, _) in zip(ordered, ordered[1:], strict=False))
 
 
+def test_segments_of_a_long_text_take_linear_work():
+    at = np.arange(0, 1_200_000, 12)
+    assert len(toxicity.segments(at, np.full(len(at), 1.0))) == len(at)
+
+
+def test_log_odds_equal_the_direct_formula():
+    toxic, other, n_words = np.array([30.0, 1.0]), np.array([2.0, 400.0]), 5
+    n_toxic, n_other = 50, 900
+    odds, deviation = toxicity.log_odds(toxic, other, n_toxic, n_other, n_words)
+    for k in range(2):
+        prior = toxicity.PRIOR_EACH + toxicity.PRIOR_TOKENS * (toxic[k] + other[k]) / 950
+        shares = []
+        for count, total in ((toxic[k], n_toxic), (other[k], n_other)):
+            p = (count + prior) / (total + toxicity.PRIOR_TOKENS + n_words * toxicity.PRIOR_EACH)
+            shares.append(np.log(p / (1 - p)))
+        assert abs(odds[k] - (shares[0] - shares[1])) < 1e-9
+        assert abs(deviation[k] ** 2 - 1 / (toxic[k] + prior) - 1 / (other[k] + prior)) < 1e-12
+
+
 def test_held_out_texts(spark):
     rng = random.Random(5)
     plain, rude = [f"word{i}" for i in range(300)], [f"insult{i}" for i in range(12)]  # made-up stand-ins
