@@ -253,6 +253,14 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return etl.landed_rows_load(spark, _rows(spark, folder), root, summarise=False).warehouse.describe()
 
 
+def reclaim_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed lines twice, the second load replacing the first, and free what the first one occupies."""
+    root = new_run_dir(spark, "warehouse")
+    for _ in range(2):
+        load = etl.landed_rows_load(spark, _rows(spark, folder), root, summarise=False)
+    return load.warehouse.reclaim()
+
+
 def consolidated_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load each statement once, from its newest file or its landed lines; the loaded transactions and their origin."""
     load = etl.consolidated_load(spark, _rows(spark, folder), _files(spark, folder), new_run_dir(spark, "warehouse"))

@@ -390,8 +390,36 @@ SELECT u.* FROM sizes, LATERAL (VALUES
   ('fato_transacao', 11, 'total_parcelas', 'INTEGER', n, parts), ('fato_transacao', 12, 'arquivo_origem', 'VARCHAR', n, 0)) u
 """)
 
+FACT_TRANSACTIONS_SQL = _with_t("""
+SELECT data_compra, nome_titular, final_cartao, categoria, descricao, valor_brl, valor_usd, cotacao, parcela, num_parcela,
+       total_parcelas, arquivo_origem FROM t
+""")
+
+CATEGORY_SHARE_SQL = _with_t("""
+, c AS (SELECT categoria, count(*) AS n, sum(valor_brl) AS spent FROM t WHERE valor_brl > 0 GROUP BY categoria),
+r AS (SELECT *, row_number() OVER (ORDER BY spent DESC, categoria) AS place FROM c)
+SELECT place, categoria, n, spent,
+       CASE WHEN place <= 8 THEN 100 * CAST(spent AS DOUBLE) / (SELECT CAST(sum(spent) AS DOUBLE) FROM r WHERE place <= 8) END
+FROM r WHERE place <= 10
+""")
+
+MONTHLY_SERIES_SQL = _with_t("""
+SELECT make_date(ano, mes, 1), left(nome_mes, 3) || '/' || right(CAST(ano AS VARCHAR), 2), sum(valor_brl) FILTER (WHERE valor_brl > 0),
+       coalesce(sum(valor_brl) FILTER (WHERE valor_brl < 0), 0),
+       CAST(sum(valor_brl) FILTER (WHERE valor_brl > 0) AS DOUBLE) / count(*) FILTER (WHERE valor_brl > 0), count(*)
+FROM t GROUP BY ano, mes, nome_mes
+""")
+
+SLICE_HOLDERS_SQL = _with_t(f"""
+SELECT nome_titular, count(*), sum(valor_brl), {_MEAN} FROM t WHERE valor_brl > 0 GROUP BY nome_titular
+""")
+
 
 ORACLE_SQL: dict[str, str] = {
+    "fact_transactions": FACT_TRANSACTIONS_SQL,
+    "category_share": CATEGORY_SHARE_SQL,
+    "monthly_series": MONTHLY_SERIES_SQL,
+    "slice_holders": SLICE_HOLDERS_SQL,
     "create_warehouse": CREATE_WAREHOUSE_SQL,
     "refund_purchase_match": REFUND_PURCHASE_MATCH_SQL,
     "recurring_charges": RECURRING_CHARGES_SQL,

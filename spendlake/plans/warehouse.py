@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,9 @@ TABLE_SCHEMAS = {
 }
 
 
+# Parts of tables that this process wrote, by warehouse: (generation, table, load). Only these may be removed again.
+_written: dict[str, set[tuple[int, str, int]]] = defaultdict(set)
+
 # Columns that trace a fact to its statement line; they are no part of the published layout.
 LINEAGE_COLUMNS = ["linha_origem"]
 
@@ -132,7 +136,7 @@ class Warehouse:
             F.lit(batch).cast("long").alias("batch_id"), "arquivo_origem",
             F.current_timestamp().alias("loaded_at"),
         )
-        self._write_partition(rows, self.table_path(gen, MANIFEST), batch)
+        self._write_partition(rows, gen, MANIFEST, batch)
 
     def seed_manifest(self, manifest: DataFrame, gen: int) -> None:
         """Adopt an existing manifest (batch_id, arquivo_origem, loaded_at) as committed batches."""
@@ -144,13 +148,14 @@ class Warehouse:
         ).partitionBy("lote").parquet(self.table_path(gen, MANIFEST))
 
     # -- tables ----------------------------------------------------------------
-    def _write_partition(self, df: DataFrame, path: str, batch: int) -> None:
+    def _write_partition(self, df: DataFrame, gen: int, table: str, batch: int) -> None:
+        _written[self.root].add((gen, table, batch))
         df.withColumn("lote", F.lit(int(batch)).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("lote").parquet(path)
+        ).partitionBy("lote").parquet(self.table_path(gen, table))
 
     def write_table(self, df: DataFrame, table: str, gen: int, batch: int) -> None:
-        self._write_partition(df, self.table_path(gen, table), batch)
+        self._write_partition(df, gen, table, batch)
 
     def create(self, gen: int | None = None) -> None:
         """Create the tables that do not exist yet, without rows; existing ones stay as they are.
@@ -194,6 +199,32 @@ class Warehouse:
             rows, "tabela string, posicao int, coluna string, tipo string, linhas bigint, nulos bigint"
         )
 
+    def reclaim(self) -> DataFrame:
+        """Remove what no reader of the current warehouse can reach; (tabela, linhas, bytes_liberados) of each table.
+
+        That is replaced generations and loads that stopped before their manifest, as far as this process wrote them:
+        parts written by other processes stay. Readers that still use a replaced generation must be done, and so must
+        the writer.
+        """
+        gen = self.current_generation()
+        # Loads are few: one for each run of a load job.
+        recorded = {r["batch_id"] for r in self.manifest(gen).select("batch_id").distinct().collect()}
+        freed = dict.fromkeys(TABLES, 0)
+        for part in sorted(_written[self.root]):
+            made_in, table, load = part
+            if made_in == gen and load in recorded:
+                continue
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.table_path(made_in, table)}/lote={load}")
+            files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if files.exists(folder):
+                size = files.getContentSummary(folder).getLength()
+                files.delete(folder, True)
+                if table in freed:
+                    freed[table] += size
+            _written[self.root].discard(part)
+        rows = [(name, df.count(), freed[name]) for name, df in self.star(gen).items()]
+        return self.spark.createDataFrame(rows, "tabela string, linhas bigint, bytes_liberados bigint")
+
     def batch_table(self, table: str, gen: int, batch: int) -> DataFrame:
         """One batch's rows (used right after writing them)."""
         return self._read(self.table_path(gen, table), TABLE_SCHEMAS[table]).where(F.col("lote") == batch).drop("lote")
@@ -201,6 +232,6 @@ class Warehouse:
     def stage(self, df: DataFrame, gen: int, batch: int) -> DataFrame:
         """Write ``df`` as the batch's staging table and read it back (cuts the lineage)."""
         path = self.table_path(gen, STAGING)
-        self._write_partition(df, path, batch)
+        self._write_partition(df, gen, STAGING, batch)
         schema = df.withColumn("lote", F.lit(None).cast("long")).schema
         return self.spark.read.schema(schema).parquet(path).where(F.col("lote") == batch).drop("lote")

@@ -14,6 +14,7 @@ from test_statement_files import _sample
 from spendlake.operators import cleaning, dimensions
 from spendlake.plans import etl, reporting
 from spendlake.plans.warehouse import Warehouse
+from spendlake.session import path_exists
 from spendlake.sources.statement_files import rejected_files
 
 
@@ -126,6 +127,26 @@ def test_full_reload_replaces_contents_atomically(spark, scratch):
     assert fresh.star(first.generation)[dimensions.FACTS].count() == old_count
 
 
+def test_reclaim_frees_only_what_no_reader_reaches(spark, scratch):
+    rows = landed_rows(spark, GOLDEN)
+    first = etl.landed_rows_load(spark, rows, scratch, summarise=False)
+    second = etl.landed_rows_load(spark, rows, scratch, summarise=False)
+    wh = second.warehouse
+    # A load stopped before its manifest, and a part that another process wrote.
+    stopped = wh.next_batch(second.generation)
+    wh.write_table(_facts(wh), dimensions.FACTS, second.generation, stopped)
+    foreign = f"{wh.table_path(first.generation, dimensions.FACTS)}/lote=5"
+    _facts(wh).write.parquet(foreign)
+    before = sorted(_facts(wh).collect(), key=str)
+    freed = {r.tabela: (r.linhas, r.bytes_liberados) for r in wh.reclaim().collect()}
+    assert set(freed) == set(wh.star()) and all(size > 0 for _, size in freed.values())
+    assert freed[dimensions.FACTS][0] == 12 and sorted(_facts(wh).collect(), key=str) == before
+    assert wh.star(first.generation)[dimensions.FACTS].count() == 0
+    assert not path_exists(spark, f"{wh.table_path(second.generation, dimensions.FACTS)}/lote={stopped}")
+    assert path_exists(spark, foreign)
+    assert {r.bytes_liberados for r in wh.reclaim().collect()} == {0}
+
+
 def test_export_round_trip(spark, scratch):
     df = spark.createDataFrame(
         [("a;b", 'say "hi"', D("1.50")), ("line\nbreak", "", None), ("plain", "x", D("-2.00"))],
