@@ -134,6 +134,10 @@ def refund_purchase_match(spark: SparkSession, folder: str) -> DataFrame:
     return charges.refund_purchase_match(_t(spark, folder))
 
 
+def international_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.international_cost(cleaning.live_lines(_rows(spark, folder)))
+
+
 def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
     return charges.recurring_charges(_t(spark, folder))
 

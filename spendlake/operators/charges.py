@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.statement_names import closing_date, first_of_month
 from spendlake.operators.analysis import PLAN_KEY
-from spendlake.operators.measures import amount, is_purchase, is_refund, total
+from spendlake.operators.measures import TOTAL, amount, is_purchase, is_refund, total
 from spendlake.operators.median import quartiles
 from spendlake.session import stored
 
@@ -57,6 +57,30 @@ def refund_purchase_match(t: DataFrame) -> DataFrame:
     )
 
 
+def international_cost(lines: DataFrame) -> DataFrame:
+    """International purchases of a card, day and merchant with the fees charged for them, which cleaning drops.
+
+    ``lines`` are those the fee rule decides on (``cleaning.live_lines``). A card's local purchase at the same merchant on
+    the same day cannot be told from a fee and counts as one.
+    """
+    abroad = F.coalesce(F.col("valor_usd") > 0, F.lit(False))
+    fee = ~abroad & (F.coalesce("valor_usd", F.lit(0)) == 0) & is_purchase()
+    zero = F.lit(0).cast(TOTAL)
+    groups = lines.groupBy(*CARD, "data_compra", "descricao").agg(
+        F.count_if(abroad).alias("compras"),
+        total(F.when(abroad, F.col("valor_usd"))).alias("total_usd"),
+        F.coalesce(total(F.when(abroad, amount())), zero).alias("compra_brl"),
+        F.count_if(fee).alias("taxas"),
+        F.coalesce(total(F.when(fee, amount())), zero).alias("taxa_brl"),
+    )
+    bought, fees = F.col("compra_brl"), F.col("taxa_brl")
+    return groups.where("compras > 0").select(
+        "*",
+        (bought + fees).cast(TOTAL).alias("custo_brl"),
+        F.when(bought != 0, 100 * fees.cast("double") / bought.cast("double")).alias("pct_taxa"),
+    )
+
+
 def recurring_charges(t: DataFrame, meses_minimos: int = 3) -> DataFrame:
     """Unbroken runs of at least ``meses_minimos`` months in which a merchant charged a card, installments aside.
 

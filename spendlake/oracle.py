@@ -292,6 +292,17 @@ FROM t r LEFT JOIN pairs p ON p.arquivo_origem = r.arquivo_origem AND p.linha =
 WHERE r.valor_brl < 0
 """)
 
+INTERNATIONAL_COST_SQL = _with_t("""
+, usd AS (SELECT nome_titular, final_cartao, data_compra, descricao, count(*) AS compras, sum(valor_usd) AS total_usd,
+                 coalesce(sum(valor_brl), 0) AS compra_brl
+          FROM live WHERE valor_usd > 0 GROUP BY ALL),
+fees AS (SELECT nome_titular, final_cartao, data_compra, descricao, count(*) AS taxas, sum(valor_brl) AS taxa_brl
+         FROM live WHERE coalesce(valor_usd, 0) = 0 AND valor_brl > 0 GROUP BY ALL)
+SELECT usd.*, coalesce(taxas, 0), coalesce(taxa_brl, 0), compra_brl + coalesce(taxa_brl, 0),
+       CASE WHEN compra_brl <> 0 THEN 100 * CAST(coalesce(taxa_brl, 0) AS DOUBLE) / CAST(compra_brl AS DOUBLE) END
+FROM usd LEFT JOIN fees USING (nome_titular, final_cartao, data_compra, descricao)
+""")
+
 RECURRING_CHARGES_SQL = _with_t("""
 , m AS (SELECT DISTINCT nome_titular, final_cartao, descricao, CAST(date_trunc('month', data_compra) AS DATE) AS month
         FROM t WHERE valor_brl > 0 AND total_parcelas = 1),
@@ -422,6 +433,7 @@ ORACLE_SQL: dict[str, str] = {
     "slice_holders": SLICE_HOLDERS_SQL,
     "create_warehouse": CREATE_WAREHOUSE_SQL,
     "refund_purchase_match": REFUND_PURCHASE_MATCH_SQL,
+    "international_cost": INTERNATIONAL_COST_SQL,
     "recurring_charges": RECURRING_CHARGES_SQL,
     "unusual_purchases": UNUSUAL_PURCHASES_SQL,
     "installment_forecast": INSTALLMENT_FORECAST_SQL,
