@@ -43,6 +43,21 @@ def test_equals_all_pairs(spark, monkeypatch):
         assert got == direct(rows, size)
 
 
+def test_common_frame_forms_no_group(spark, monkeypatch):
+    """Pages with 120 common words and 60 of their own are not compared by their texts."""
+    rng = random.Random(3)
+    frame = [f"f{i}" for i in range(120)]
+    rows = [(k, " ".join(frame + [f"w{rng.randrange(10**6)}" for _ in range(60)])) for k in range(600)]
+    rows += [(600 + k, rows[k][1] + " more") for k in range(5)]
+    groups = []
+    whole = module._loose_groups
+    monkeypatch.setattr(module, "BLOCK_SIGNATURES", 50)
+    monkeypatch.setattr(module, "_loose_groups", lambda sets: groups.append(whole(sets)) or groups[-1])
+    got = {r.doc_id: r.component_id for r in module.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k % 600 for k in range(605)}
+    assert groups[0].count() == 10
+
+
 def test_repeated_and_null_ids(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d e"), (None, "p q r s"), (7, "A B C D E"), (None, None)]
     got = module.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
