@@ -24,6 +24,7 @@ from spendlake.operators import (
     merchants,
     quality,
     reports,
+    sharing,
     slices,
     statements,
 )
@@ -166,6 +167,19 @@ def missing_statements(spark: SparkSession, folder: str) -> DataFrame:
     return statements.missing_statements(_rows(spark, folder), _files(spark, folder), tables.loaded_files(spark, folder))
 
 
+def month_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.month_revisions(_t(spark, folder), tables.loaded_files(spark, folder))
+
+
+def shareable_transactions(spark: SparkSession, folder: str, segredo: str | None = None) -> DataFrame:
+    """Write the transactions without names, cards and accounts to their own table and return it."""
+    return stored(sharing.shareable_transactions(_t(spark, folder), segredo), "shareable")
+
+
+def statement_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    return sf.statement_file_check(_files(spark, folder))
+
+
 def account_balances(spark: SparkSession, folder: str) -> DataFrame:
     return statements.account_balances(_rows(spark, folder))
 

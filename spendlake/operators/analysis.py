@@ -3,12 +3,14 @@ and comparisons between load strategies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.constants import UNCATEGORIZED
+from spendlake.functions.statement_names import first_of_month
 from spendlake.operators import cleaning
 from spendlake.operators.joins import flag_membership
+from spendlake.operators.measures import TOTAL
 from spendlake.session import stored
 
 FEE_GROUP = ["data_compra", "descricao"]
@@ -87,3 +89,25 @@ def incremental_vs_full_reconcile(rows: DataFrame, manifest: DataFrame) -> DataF
     return other_load.select(
         *cleaning.LINE_KEY, F.lit("so_historico").alias("lado"), *FEE_GROUP, "valor_usd", "valor_brl"
     )
+
+
+def month_revisions(t: DataFrame, manifest: DataFrame) -> DataFrame:
+    """How each purchase month's line count and net total grew with the months in which its files were loaded.
+
+    A file arrives when it is first loaded; lines of files never loaded are left out. Lines are summed per file and
+    month before they meet the manifest, so that a large file or month moves as a few rows.
+    """
+    arrived = manifest.groupBy("arquivo_origem").agg(F.min("loaded_at").alias("em"))
+    value = F.coalesce("valor_brl", F.lit(0))
+    per_file = t.groupBy("arquivo_origem", first_of_month(F.col("data_compra")).alias("mes_compra")).agg(
+        F.count("*").alias("linhas"), F.sum(value).alias("valor")
+    )
+    new = per_file.join(arrived, "arquivo_origem").groupBy("mes_compra", first_of_month(F.col("em")).alias("mes_carga")).agg(
+        F.sum("linhas").alias("linhas_novas"), F.sum("valor").cast(TOTAL).alias("valor_novo")
+    )
+    so_far = Window.partitionBy("mes_compra").orderBy("mes_carga").rowsBetween(Window.unboundedPreceding, 0)
+    return new.select(
+        "*",
+        F.sum("linhas_novas").over(so_far).alias("linhas_total"),
+        F.sum("valor_novo").over(so_far).cast(TOTAL).alias("valor_total"),
+    )

@@ -426,6 +426,18 @@ SELECT nome_titular, count(*), sum(valor_brl), {_MEAN} FROM t WHERE valor_brl >
 """)
 
 
+MONTH_REVISIONS_SQL = _with_t("""
+SELECT mes_compra, mes_carga, linhas_novas, valor_novo,
+       sum(linhas_novas) OVER w AS linhas_total, sum(valor_novo) OVER w AS valor_total
+FROM (
+  SELECT date_trunc('month', data_compra)::DATE AS mes_compra, date_trunc('month', em)::DATE AS mes_carga,
+         count(*) AS linhas_novas, sum(coalesce(valor_brl, 0)) AS valor_novo
+  FROM t JOIN (SELECT arquivo_origem, min(loaded_at) AS em FROM loaded_files GROUP BY 1) USING (arquivo_origem)
+  GROUP BY 1, 2
+)
+WINDOW w AS (PARTITION BY mes_compra ORDER BY mes_carga)
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "fact_transactions": FACT_TRANSACTIONS_SQL,
     "category_share": CATEGORY_SHARE_SQL,
@@ -439,6 +451,7 @@ ORACLE_SQL: dict[str, str] = {
     "installment_forecast": INSTALLMENT_FORECAST_SQL,
     "late_installment_lines": LATE_INSTALLMENT_LINES_SQL,
     "merchant_spend_share_by_month": MERCHANT_SPEND_SHARE_BY_MONTH_SQL,
+    "month_revisions": MONTH_REVISIONS_SQL,
     "missing_statements": MISSING_STATEMENTS_SQL,
     "account_balances": ACCOUNT_BALANCES_SQL,
     "clean_statements": CLEAN_STATEMENTS_SQL + "SELECT * FROM t",
