@@ -3,7 +3,8 @@
 Spark counts words and word pairs over all training texts. Each count is reduced
 to its level, the number of doublings, and an n-gram enters the filter once for
 every level up to its own; probing level after level until one is missing gives
-the count back. The filter grows with the number of entries, so every word and pair
+the level back, which stands for the mean count of its n-grams. So the counts of all
+words add up to the number of tokens, and their probabilities to 1. The filter grows with the number of entries, so every word and pair
 keeps its count at the same error rate whatever the corpus. It goes to the workers
 in segments of bounded size; a worker looks up many tokens together and holds one
 segment at a time.
@@ -28,7 +29,9 @@ from spendlake.llm.labelled import fold
 from spendlake.llm.tasks import map_batches, row_key, settle, texts
 
 #: The filter's bits for each entry, and the bits that an entry sets.
-ENTRY_BITS, PROBES = 10, 3
+ENTRY_BITS, PROBES = 16, 8
+#: The share of absent entries that are found all the same.
+FALSE_HITS = (1 - np.exp(-PROBES / ENTRY_BITS)) ** PROBES
 #: Most bytes of a segment, unless one bucket alone has more.
 SEGMENT_BYTES = 1 << 24
 #: Levels that counts can reach.
@@ -103,6 +106,7 @@ def _merge(table: pa.Table) -> pa.Table:
             "counts": pa.array([b"" if pair else n.tobytes()], pa.binary()),
             "total": [int(n.sum())],
             "sizes": [np.bincount(level, minlength=LEVELS + 1).tolist()],
+            "sums": [np.bincount(level, n, minlength=LEVELS + 1).astype(np.int64).tolist()],
             "cells": pa.array([_fill(grams, level).tobytes()], pa.binary()),
         }
     )
@@ -140,19 +144,20 @@ def _load(segment: Broadcast) -> np.ndarray:
 
 
 class Filter(NamedTuple):
-    """Segments of 64-bit cells; of each bucket, words' before pairs', its segment, first cell and number of cells."""
+    """Segments of 64-bit cells; of each bucket, words' before pairs', its segment, first cell and number of cells; each level's mean count."""
 
     segments: list[Broadcast]
     bucket_bits: int
     segment: np.ndarray
     start: np.ndarray
     size: np.ndarray
+    means: np.ndarray
 
     @classmethod
-    def collect(cls, counted: DataFrame, bits: int) -> Filter:
+    def collect(cls, counted: DataFrame, bits: int, means: np.ndarray) -> Filter:
         """Join the buckets' cells to segments; the driver holds one at a time."""
         context = counted.sparkSession.sparkContext
-        own = cls([], bits, np.full(2 << bits, -1), np.zeros(2 << bits, np.uint64), np.ones(2 << bits, np.uint64))
+        own = cls([], bits, np.full(2 << bits, -1), np.zeros(2 << bits, np.uint64), np.ones(2 << bits, np.uint64), means)
         held, n = [], 0
         for r in counted.select("bucket", "pair", "cells").toLocalIterator():
             cells, at = np.frombuffer(r.cells, np.uint64), int(r.pair) << bits | r.bucket
@@ -167,7 +172,7 @@ class Filter(NamedTuple):
         return own
 
     def count(self, grams: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Counts to within their level, 0 for n-grams not in the filter."""
+        """The mean count of each n-gram's level, 0 for n-grams not in the filter."""
         bucket = (grams >> np.uint64(64 - self.bucket_bits)).astype(np.int64) + (pair.astype(np.int64) << self.bucket_bits)
         segment, level = self.segment[bucket], np.zeros(len(grams), np.int64)
         order = np.argsort(segment, kind="stable")
@@ -184,7 +189,7 @@ class Filter(NamedTuple):
                 if not len(left):
                     break
                 level[left] = k
-        return np.where(level > 0, 0.72 * 2.0**level, 0)
+        return self.means[pair.astype(np.int64), level]
 
 
 class Model(NamedTuple):
@@ -209,12 +214,16 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     counted = settle(
         map_batches(texts(docs), count, packed)
         .groupBy("bucket", "pair")
-        .applyInArrow(_merge, f"{packed}, total long, sizes array<long>, cells binary")
+        .applyInArrow(_merge, f"{packed}, total long, sizes array<long>, sums array<long>, cells binary")
     )
-    sizes, total = np.zeros(LEVELS + 1, np.int64), 0
-    summed = counted.where("not pair").select("total", F.posexplode("sizes").alias("level", "n"))
-    for r in summed.groupBy("level").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect():
-        sizes[r.level], total = r.n, r.total
+    sizes, sums = np.zeros((2, 2, LEVELS + 1), np.int64)
+    by_level = counted.select("pair", F.posexplode(F.arrays_zip("sizes", "sums")).alias("level", "both"))
+    for r in by_level.groupBy("pair", "level").agg(F.sum("both.sizes").alias("n"), F.sum("both.sums").alias("total")).collect():
+        sizes[int(r.pair), r.level], sums[int(r.pair), r.level] = r.n, r.total
+    # A level without n-grams is only met by chance, one above that of the n-gram asked for.
+    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), 1.5 * 2.0 ** (np.arange(LEVELS + 1) - 1))
+    means[:, 0] = 0
+    sizes, total = sizes[0], int(sums[0].sum())
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,21 +236,27 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     table = exact.where(F.col("n") >= 2 ** (level - 1)).toArrow()
     frequent, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(frequent)
-    return Model(Filter.collect(counted, bits), frequent[order], n[order], total, int(sizes.sum())), exact
+    return Model(Filter.collect(counted, bits, means), frequent[order], n[order], total, int(sizes.sum())), exact
 
 
-def log_probs(known: Filter, n_tokens: int, n_words: int, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """log10 P(token | the one before it) from the filter alone."""
+def log_probs(
+    known: Filter, n_tokens: int, n_words: int, tokens: np.ndarray, first: np.ndarray, exact: np.ndarray
+) -> np.ndarray:
+    """log10 P(token | the one before it) from the filter.
+
+    ``exact`` holds the tokens' own counts where they are known, else 0. Pairs are divided by the count of their first
+    token and the pairs that the filter is expected to find by chance behind it, so that probabilities still add up to 1.
+    """
     single, word_at = np.unique(tokens, return_inverse=True)
     pairs, pair_at = np.unique(_pairs(tokens, first)[0], return_inverse=True)
     # One call for both, so that each segment is read once.
     counts = known.count(np.concatenate([single, pairs]), np.arange(len(single) + len(pairs)) >= len(single))
     word, together = counts[: len(single)][word_at], counts[len(single) :][pair_at]
     # Every text ends with the end token, which is also what stands before the next one's first.
-    context = np.roll(word, 1)
+    context = np.roll(np.where((exact > 0) & (word > 0), exact, word), 1)
     alone = (word + 0.5) / (n_tokens + 0.5 * (n_words + 1))
-    together = np.minimum(together, np.minimum(word, context))
-    paired = np.divide(together, context, out=alone.copy(), where=context > 0)
+    together = np.where(word > 0, np.minimum(together, context), 0)
+    paired = np.divide(together, context + FALSE_HITS * n_words, out=alone.copy(), where=context > 0)
     return np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * paired)
 
 
@@ -258,13 +273,13 @@ def score(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
         frequent, counts = shared.value
         tokens = np.concatenate([t for _, t, _ in held])
         first = np.append(0, np.cumsum(np.concatenate([np.diff(f) for _, _, f in held])))
-        values = log_probs(known, n_tokens, n_words, tokens, first)
         if len(frequent):
             distinct, where = np.unique(tokens, return_inverse=True)
             at = np.minimum(np.searchsorted(frequent, distinct), len(frequent) - 1)
             n = np.where(frequent[at] == distinct, counts[at], 0)[where]
         else:
             n = np.zeros(len(tokens), np.int64)
+        values = log_probs(known, n_tokens, n_words, tokens, first, n)
         rare = pa.ListArray.from_arrays(
             pa.array(np.append(0, np.cumsum(words.sum_by(n == 0, first))), pa.int32()), pa.array(tokens[n == 0].view(np.int64))
         )

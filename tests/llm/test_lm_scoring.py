@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendlake.llm import lm_scoring
@@ -48,3 +50,24 @@ def test_pairs_seen_once_keep_their_count(spark):
     got = {r.doc_id: r.score for r in lm_scoring.score(spark.createDataFrame(asked, "doc_id long, text string"), model, exact).collect()}
     # A few unseen pairs are found in the filter by chance.
     assert sum(got[k] > got[1000 + k] + 1 for k in range(300)) > 280
+
+
+def test_probabilities_add_up(spark):
+    """Over all words and an unseen one: first words exactly, words after a known one nearly."""
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(300)]
+    weights = [1 / (i + 1) for i in range(300)]
+    rows = [(k, " ".join(rng.choices(vocabulary, weights, k=40))) for k in range(300)]
+    model, exact = lm_scoring.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    seen = sorted({w for _, t in rows for w in t.split()})
+    counts = Counter(w for _, t in rows for w in t.split())
+    hashes = lm_scoring._tokens(pa.record_batch({"text": [" ".join([*seen, "unseen"])]}))[0]
+    single = model.filter.count(hashes, np.zeros(len(hashes), bool))
+    assert math.isclose(single.sum(), model.tokens, rel_tol=0.02)
+    sums = []
+    for at in range(0, len(seen), 10):
+        tokens = np.stack([np.full(len(hashes), hashes[at]), hashes], axis=1).ravel()
+        first = np.array([0, len(tokens)])
+        n = np.where(tokens == hashes[at], counts[seen[at]], 0)
+        sums.append((10 ** lm_scoring.log_probs(model.filter, model.tokens, model.distinct, tokens, first, n)[1::2]).sum())
+    assert abs(np.mean(sums) - 1) < 0.02 and max(abs(s - 1) for s in sums) < 0.1
