@@ -11,12 +11,13 @@ Only windows that hold enough word pairs of items of their length are embedded.
 An item within distance d of a window of n words shares at least n - 1 - 2d
 pairs with it, so this test loses nothing.
 
-Items of few words are found where they stand exactly, as whole words. Scripts that
-write no blanks count by characters there, so their items are found as well.
+In scripts that write no blanks each character counts as a word of its own. Items
+of few words are found where they stand exactly, as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ from spendlake.llm.tasks import map_batches, row_key, settle, texts
 
 #: Shorter items have too few words for edits and are searched for exactly.
 LEAST_WORDS = 5
+#: What a character of a script without blanks tells, in words: a letter (Thai, Lao, Burmese, Khmer) or a sign (Chinese, Japanese).
+LETTER, SIGN = 0.25, 0.5
 #: Edits allowed per word of the item.
 SHARE = 0.2
 #: Walks, keys from each, and positions in a key. A pair with half of its copies equal meets with 98.6 %.
@@ -40,6 +43,8 @@ PAIR_BITS = 26
 #: Punctuation that is no part of a word.
 MARKS = np.zeros(256, bool)
 MARKS[list(b"!\"#$%&()*+,./:;<=>?@[\\]^`{|}~")] = True
+#: The same characters as in ``_alone``, in bytes.
+ALONE = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9].|\xef[\xbc-\xbe]|\xf0[\xa0-\xbf].).", re.DOTALL)
 
 
 def _pair_places(pairs: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -87,20 +92,63 @@ def distance(a: list[bytes], b: list[bytes]) -> int:
     return score
 
 
-def _hashed(part: pa.RecordBatch) -> tuple[np.ndarray, words.Spans, np.ndarray]:
+def _alone(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where characters of scripts without blanks begin: letters, signs of three bytes, signs of four."""
+    after = np.append(data[1:], 0)
+    # Thai and Lao; Burmese; Khmer.
+    letters = (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (data == 0xE1) & np.isin(after, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    # Chinese and Japanese with their marks, full-width forms; rare characters.
+    signs = (data >= 0xE3) & (data <= 0xE9) | (data == 0xEF) & (after >= 0xBC) & (after <= 0xBE)
+    return letters, signs, (data == 0xF0) & (after >= 0xA0)
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, marks: bool) -> words.Spans:
+    """Words, cut at characters of scripts without blanks and, with ``marks``, at punctuation; each of these stands alone."""
+    letters, signs, rare = _alone(data)
+    inside = np.append(~words.WHITE_SPACE[data], False)
+    # A new piece begins at such a character and right after it.
+    begins = np.zeros(len(data) + 5, bool)
+    for kind, size in ((letters | signs, 3), (rare, 4), *([(MARKS[data], 1)] if marks else [])):
+        at = np.flatnonzero(kind)
+        begins[at] = begins[at + size] = True
+    begins[offsets] = True
+    begins = begins[: len(data) + 1]
+    begins[1:] |= ~inside[:-1]
+    starts = np.flatnonzero(begins & inside)
+    ends = np.flatnonzero(inside[:-1] & (begins | ~inside)[1:]) + 1
+    return words.Spans(starts, ends, np.searchsorted(starts, offsets))
+
+
+def _hashed(part: pa.RecordBatch, marks: bool = False) -> tuple[np.ndarray, words.Spans, words.Spans, np.ndarray]:
+    """Lower-cased bytes, blank-separated words, pieces and their hashes."""
     data, offsets = words.text_bytes(part.column("text"))
     data = words.LOWER[data]
-    spans = words.split(data, offsets)
-    return data, spans, words.hash_spans(data, spans)
+    pieces = _pieces(data, offsets, marks)
+    return data, words.split(data, offsets), pieces, words.hash_spans(data, pieces)
+
+
+def _bears_edits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each text is long enough to be recognised with edits."""
+    letters, signs, rare = _alone(data)
+    pieces = _pieces(data, offsets, False)
+    at = pieces.starts
+    told = np.where(letters[at], LETTER, np.where(signs[at] | rare[at], SIGN, 1.0))
+    return words.sum_by(told, pieces.first) >= LEAST_WORDS
+
+
+def _split(text: bytes) -> list[bytes]:
+    """The pieces of one text, as ``_pieces`` cuts them without marks."""
+    return ALONE.sub(rb" \g<0> ", text).split()
 
 
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in words.slices(batch):
-            _, spans, hashes = _hashed(part)
-            for i, n in enumerate(spans.counts.tolist()):
-                if n >= LEAST_WORDS:
-                    own = hashes[spans.first[i] : spans.first[i + 1]]
+            _, _, pieces, hashes = _hashed(part)
+            long = _bears_edits(*words.text_bytes(part.column("text")))
+            for i, n in enumerate(pieces.counts.tolist()):
+                if long[i]:
+                    own = hashes[pieces.first[i] : pieces.first[i + 1]]
                     pairs, _ = words.windows(own, np.array([0, n]), 2)
                     yield pa.record_batch(
                         {
@@ -141,28 +189,6 @@ def _candidates(hits: np.ndarray, n: int, first: np.ndarray) -> tuple[np.ndarray
     return starts[fit], owner[fit]
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> words.Spans:
-    """Words, cut at punctuation marks and at characters of scripts without blanks, which each stand alone."""
-    after = np.append(data[1:], 0)
-    # Thai and Lao; Burmese; Khmer; Chinese and Japanese with their marks, full-width forms, rare characters.
-    alone = (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (data == 0xE1) & np.isin(after, [0x80, 0x81, 0x82, 0x9E, 0x9F])
-    alone |= (data >= 0xE3) & (data <= 0xE9) | (data == 0xEF) & (after >= 0xBC) & (after <= 0xBE)
-    rare = (data == 0xF0) & (after >= 0xA0)
-    mark = MARKS[data]
-    inside = np.append(~words.WHITE_SPACE[data], False)
-    # A new piece begins at such a character and right after it.
-    begins = np.zeros(len(data) + 5, bool)
-    for kind, size in ((mark, 1), (alone, 3), (rare, 4)):
-        at = np.flatnonzero(kind)
-        begins[at] = begins[at + size] = True
-    begins[offsets] = True
-    begins = begins[: len(data) + 1]
-    begins[1:] |= ~inside[:-1]
-    starts = np.flatnonzero(begins & inside)
-    ends = np.flatnonzero(inside[:-1] & (begins | ~inside)[1:]) + 1
-    return words.Spans(starts, ends, np.searchsorted(starts, offsets))
-
-
 def _run_hash(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     total = np.full(len(at), n, np.uint64)
     for k in range(n):
@@ -173,10 +199,9 @@ def _run_hash(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
 def _short_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in words.slices(batch):
-            data, spans, _ = _hashed(part)
-            pieces = _pieces(data, words.text_bytes(part.column("text"))[1])
-            hashes = words.hash_spans(data, pieces)
-            for i in np.flatnonzero((spans.counts > 0) & (spans.counts < LEAST_WORDS)).tolist():
+            _, spans, pieces, hashes = _hashed(part, marks=True)
+            long = _bears_edits(*words.text_bytes(part.column("text")))
+            for i in np.flatnonzero((spans.counts > 0) & ~long).tolist():
                 at, n = pieces.first[i : i + 1], int(pieces.counts[i])
                 yield pa.record_batch(
                     {
@@ -190,7 +215,7 @@ def _short_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
-    """Exact places of the items under ``LEAST_WORDS`` words, in the columns of ``find_leaks``; none without such items."""
+    """Exact places of the items too short for edits, in the columns of ``find_leaks``; none without such items."""
     kind, item_kind = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     schema = f"item_id {item_kind}, n_words long, n long, head long, whole long"
     items = settle(map_batches(texts(benchmark, "item_id"), _short_items, schema))
@@ -206,9 +231,7 @@ def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
         wanted, heads = shared.value
         for batch in batches:
             for part in words.slices(batch):
-                data, spans, _ = _hashed(part)
-                pieces = _pieces(data, words.text_bytes(part.column("text"))[1])
-                hashes = words.hash_spans(data, pieces)
+                _, spans, pieces, hashes = _hashed(part, marks=True)
                 left = pieces.first[1:][pieces.owner] - np.arange(len(hashes))
                 for size, known in heads.items():
                     begin = np.flatnonzero(left >= size)
@@ -239,6 +262,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has item_id and text. Letters A-Z match in either case. Null
     and empty texts match nothing; repeated items and rows are each reported.
+    ``start`` and ``n_words`` count blank-separated words, so a passage within a
+    long run of Chinese has one word; ``edits`` counts its characters.
     """
     spark = docs.sparkSession
     kind, item_kind = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
@@ -272,17 +297,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         waiting = 0
         for batch in batches:
             for part in words.slices(batch):
-                data, spans, hashes = _hashed(part)
-                pairs, at = words.windows(hashes, spans.first, 2)
+                data, spans, pieces, hashes = _hashed(part)
+                pairs, at = words.windows(hashes, pieces.first, 2)
                 known = np.flatnonzero(has(whole, _pair_places(pairs, 0)))
                 pairs, at = pairs[known], at[known]
                 for n in lengths if len(at) else []:
-                    starts, owner = _candidates(at[has(cells, _pair_places(pairs, n))], n, spans.first)
+                    starts, owner = _candidates(at[has(cells, _pair_places(pairs, n))], n, pieces.first)
                     if not len(starts):
                         continue
-                    cut = [data[a:b].tobytes() for a, b in zip(spans.starts[starts], spans.ends[starts + n - 1], strict=True)]
+                    begin, end = pieces.starts[starts], pieces.ends[starts + n - 1]
+                    cut = [data[a:b].tobytes() for a, b in zip(begin, end, strict=True)]
+                    word = np.searchsorted(spans.starts, begin, "right") - 1
                     own = {c: part.column(c).take(pa.array(owner)) for c in ("doc_id", "row_key")}
-                    own |= {"start": starts - spans.first[owner], "n": np.full(len(starts), n), "passage": pa.array(cut, pa.binary())}
+                    own |= {"piece": starts - pieces.first[owner], "n": np.full(len(starts), n), "start": word - spans.first[owner]}
+                    own |= {"n_words": np.searchsorted(spans.starts, end) - word, "passage": pa.array(cut, pa.binary())}
                     held.setdefault(n, []).append((hashes[starts[:, None] + np.arange(n)], pa.record_batch(own)))
                     waiting += len(starts) * n
                 if waiting > HELD_WORDS:
@@ -291,30 +319,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         yield from embedded(held)
 
     keyed = texts(docs.withColumn("row_key", row_key()), "doc_id", "row_key")
-    place_columns = f"doc_id {kind}, row_key long, start long, n long"
+    place_columns = f"doc_id {kind}, row_key long, piece long, n long, start long, n_words long"
     found = settle(map_batches(keyed, search, f"{place_columns}, passage binary, keys array<long>"))
     wanted = items.select("item_id", "item", F.explode("keys").alias("key"))
-    windows = found.dropDuplicates(["row_key", "start", "n"])
+    windows = found.dropDuplicates(["row_key", "piece", "n"])
     met = (
-        windows.select("row_key", "start", "n", F.explode("keys").alias("key"))
+        windows.select("row_key", "piece", "n", F.explode("keys").alias("key"))
         .join(wanted, "key")
-        .select("row_key", "start", "n", "item_id", "item")
+        .select("row_key", "piece", "n", "item_id", "item")
         .distinct()
-        .join(windows.drop("keys"), ["row_key", "start", "n"])
+        .join(windows.drop("keys"), ["row_key", "piece", "n"])
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist(), strict=True)
-            edits = [distance(a.lower().split(), b.split()) for a, b in pairs]
-            yield pa.record_batch({c: batch.column(c) for c in ("doc_id", "row_key", "start", "n", "item_id")} | {"edits": edits})
+            edits = [distance(_split(a.lower()), _split(b)) for a, b in pairs]
+            columns = ("doc_id", "row_key", "piece", "n", "start", "n_words", "item_id")
+            yield pa.record_batch({c: batch.column(c) for c in columns} | {"edits": edits})
 
     checked = map_batches(met, verify, f"{place_columns}, item_id {item_kind}, edits long")
     close = (
         checked.where(F.col("edits") <= F.floor(SHARE * F.col("n")))
         .groupBy("row_key", "item_id")
-        .agg(F.min(F.struct("edits", "start", "n", "doc_id")).alias("best"))
-        .select("best.doc_id", "row_key", "item_id", "best.start", F.col("best.n").alias("n_words"), "best.edits")
+        .agg(F.min(F.struct("edits", "piece", "n", "start", "n_words", "doc_id")).alias("best"))
+        .select("best.doc_id", "row_key", "item_id", "best.start", "best.n_words", "best.edits")
     )
     short = _short_leaks(docs, benchmark)
     return close if short is None else close.unionByName(short)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from spendlake.llm.leaks import distance, find_leaks
+import numpy as np
+
+from spendlake.llm.leaks import _pieces, _split, distance, find_leaks
 
 
 def plain(a, b):
@@ -58,3 +60,29 @@ def test_short_items_and_scripts_without_blanks(spark):
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.start, r.n_words, r.edits) for r in find_leaks(docs, bench).collect()}
     assert got == {(0, 0, 1, 3, 0), (0, 1, 6, 1, 0), (2, 2, 1, 1, 0), (4, 3, 0, 1, 0)}
+
+
+def test_changed_passages_in_scripts_without_blanks(spark):
+    """Made-up questions, each with a few characters changed, taken out or put in."""
+    chinese, thai = "请问世界上最长的河流是哪一条河流", "แม่น้ำที่ยาวที่สุดในโลกคือแม่น้ำอะไร"
+    rows = [
+        "序言 以下内容" + chinese.replace("世界", "全球") + "谢谢大家",
+        "前 言 " + chinese[:5] + chinese[6:] + " end",
+        "ก่อน" + thai.replace("โลก", "โลกา") + "หลัง",
+        "这条河流的水很清，世界上有很多人喜欢在河边散步",
+        "plain words only",
+    ]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, chinese), (1, thai)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.start, r.n_words, r.edits) for r in find_leaks(docs, bench).collect()}
+    assert set(got) == {(0, 0), (1, 0), (2, 1)}
+    # Windows have the item's length, so where a character is missing the one before the passage belongs to it.
+    assert got[0, 0] == (1, 1, 2) and got[1, 0] == (1, 2, 2) and got[2, 1][:2] == (0, 1)
+
+
+def test_both_ways_of_cutting_agree():
+    rng = random.Random(3)
+    for _ in range(200):
+        text = "".join(rng.choice("ab é\t\n水。ｆน้ก𠀀क한က,“") for _ in range(rng.randint(0, 30))).encode()
+        spans = _pieces(np.frombuffer(text, np.uint8), np.array([0, len(text)]), False)
+        assert [text[a:b] for a, b in zip(spans.starts, spans.ends, strict=True)] == _split(text)
