@@ -21,6 +21,7 @@ from spendlake.operators import (
     cleaning,
     dashboard_requests,
     dimensions,
+    forecast,
     merchants,
     quality,
     reports,
@@ -28,7 +29,7 @@ from spendlake.operators import (
     slices,
     statements,
 )
-from spendlake.plans import dashboard, etl, reporting
+from spendlake.plans import corrections, dashboard, etl, reporting
 from spendlake.plans.warehouse import Warehouse
 from spendlake.session import new_run_dir, stored
 from spendlake.streaming import ingest, monthly
@@ -151,6 +152,10 @@ def installment_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return charges.installment_forecast(_t(spark, folder))
 
 
+def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.spend_forecast(_t(spark, folder))
+
+
 def late_installment_lines(spark: SparkSession, folder: str) -> DataFrame:
     return charges.late_installment_lines(_t(spark, folder))
 
@@ -288,6 +293,14 @@ def consolidated_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.transactions
 
 
+def correct_resent_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each statement's earliest file, then correct the warehouse by the latest ones; the changed transactions."""
+    files, root = _files(spark, folder), new_run_dir(spark, "warehouse")
+    earliest = corrections.offered_copies(files, latest=False)
+    etl.incremental_load(spark, files.join(earliest.select("path"), "path", "left_semi"), root, summarise=False)
+    return corrections.correct_statements(spark, files, root)
+
+
 def _landed_load(spark: SparkSession, folder: str, summarise: bool = False) -> etl.LoadResult:
     return etl.landed_rows_load(spark, _rows(spark, folder), new_run_dir(spark, "warehouse"), summarise)
 

@@ -72,9 +72,9 @@ class LoadResult:
     summary: DataFrame | None
 
 
-def lines_from_files(files: DataFrame) -> DataFrame:
+def lines_from_files(files: DataFrame, fail_if_none: bool = True) -> DataFrame:
     """Every record of the matching files, cleaned, with ``regra`` (each record counts)."""
-    records = sf.scan_statements(files)
+    records = sf.scan_statements(files, fail_if_none)
     return cleaning.annotate_lines(records.drop("modification_time"), key=None)
 
 
@@ -98,19 +98,26 @@ def _rule_counts(staged: DataFrame) -> DataFrame:
 DIMENSIONS = [DIM_DATE, DIM_CARDHOLDER, DIM_CATEGORY, DIM_MERCHANT]
 
 
+def write_star(
+    wh: Warehouse, star: dict[str, DataFrame], known: dict[str, DataFrame] | None, names: DataFrame, gen: int, batch: int
+) -> None:
+    """Dimensions and facts side by side, then, once the new ids are checked, the manifest."""
+    # The tables do not depend on each other, and no reader sees them before the manifest.
+    with ThreadPoolExecutor(len(star)) as pool:
+        list(pool.map(lambda name: wh.write_table(star[name], name, gen, batch), star))
+    check_unique_ids({dim: wh.batch_table(dim, gen, batch) for dim in DIMENSIONS}, known)
+    wh.write_manifest(names, gen, batch)
+
+
 def _write_batch(wh: Warehouse, t: DataFrame, names: DataFrame, gen: int, batch: int, line_cols: list[str]) -> None:
-    """Dimensions (only missing keys) and facts side by side, then, once the new ids are checked, the manifest."""
+    """The batch's facts and the dimension keys that the warehouse lacks."""
     star = build_star(t)
     star[FACTS] = fact_table(t, line_cols)
     known = None if wh.manifest(gen).isEmpty() else wh.star(gen)
     if known:
         for dim in DIMENSIONS:
             star[dim] = star[dim].join(known[dim].select(*NATURAL_KEY[dim]), NATURAL_KEY[dim], "left_anti")
-    # The tables do not depend on each other, and no reader sees them before the manifest.
-    with ThreadPoolExecutor(len(star)) as pool:
-        list(pool.map(lambda name: wh.write_table(star[name], name, gen, batch), star))
-    check_unique_ids({dim: wh.batch_table(dim, gen, batch) for dim in DIMENSIONS}, known)
-    wh.write_manifest(names, gen, batch)
+    write_star(wh, star, known, names, gen, batch)
 
 
 def _loaded_transactions(wh: Warehouse, gen: int, batch: int) -> DataFrame:
@@ -271,5 +278,5 @@ def table_sizes(wh: Warehouse) -> DataFrame:
 __all__ = [
     "ConsolidatedLoad", "LoadResult", "choose_copies", "consolidated_load", "full_load", "full_reload", "incremental_load", "incremental_rows_load", "landed_rows_load",
     "table_sizes",
-    "lines_from_files", "lines_from_rows",
+    "lines_from_files", "lines_from_rows", "write_star",
 ]

@@ -43,6 +43,8 @@ def test_loads_of_nothing(spark, folder):
     summary = jobs.load_summary(spark, folder).first()
     assert (summary.total_transacoes, summary.total_datas, summary.soma_compras_brl) == (0, 0, None)
     described = jobs.create_warehouse(spark, folder).collect()
+    assert jobs.spend_forecast(spark, folder).count() == 0
+    assert jobs.correct_resent_statements(spark, folder).count() == 0
     assert len(described) == 27 and {(r.linhas, r.nulos) for r in described} == {(0, 0)}
 
 
