@@ -94,22 +94,24 @@ def distance(a: list[bytes], b: list[bytes]) -> int:
 
 def _alone(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where characters of scripts without blanks begin: letters, signs of three bytes, signs of four."""
-    after = np.append(data[1:], 0)
+    at = np.flatnonzero(data >= 0xE0)
+    lead, after = data[at], data[np.minimum(at + 1, len(data) - 1)]
     # Thai and Lao; Burmese; Khmer.
-    letters = (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (data == 0xE1) & np.isin(after, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    letters = (lead == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (lead == 0xE1) & np.isin(after, [0x80, 0x81, 0x82, 0x9E, 0x9F])
     # Chinese and Japanese with their marks, full-width forms; rare characters.
-    signs = (data >= 0xE3) & (data <= 0xE9) | (data == 0xEF) & (after >= 0xBC) & (after <= 0xBE)
-    return letters, signs, (data == 0xF0) & (after >= 0xA0)
+    signs = (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xEF) & (after >= 0xBC) & (after <= 0xBE)
+    return at[letters], at[signs], at[(lead == 0xF0) & (after >= 0xA0)]
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, marks: bool) -> words.Spans:
     """Words, cut at characters of scripts without blanks and, with ``marks``, at punctuation; each of these stands alone."""
     letters, signs, rare = _alone(data)
+    if not (marks or len(letters) or len(signs) or len(rare)):
+        return words.split(data, offsets)
     inside = np.append(~words.WHITE_SPACE[data], False)
     # A new piece begins at such a character and right after it.
     begins = np.zeros(len(data) + 5, bool)
-    for kind, size in ((letters | signs, 3), (rare, 4), *([(MARKS[data], 1)] if marks else [])):
-        at = np.flatnonzero(kind)
+    for at, size in ((letters, 3), (signs, 3), (rare, 4), *([(np.flatnonzero(MARKS[data]), 1)] if marks else [])):
         begins[at] = begins[at + size] = True
     begins[offsets] = True
     begins = begins[: len(data) + 1]
@@ -131,9 +133,9 @@ def _bears_edits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each text is long enough to be recognised with edits."""
     letters, signs, rare = _alone(data)
     pieces = _pieces(data, offsets, False)
-    at = pieces.starts
-    told = np.where(letters[at], LETTER, np.where(signs[at] | rare[at], SIGN, 1.0))
-    return words.sum_by(told, pieces.first) >= LEAST_WORDS
+    told = np.ones(len(data))
+    told[letters], told[signs], told[rare] = LETTER, SIGN, SIGN
+    return words.sum_by(told[pieces.starts], pieces.first) >= LEAST_WORDS
 
 
 def _split(text: bytes) -> list[bytes]:
