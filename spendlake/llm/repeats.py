@@ -31,6 +31,8 @@ SIZE = 20
 MINIMISER = 4
 #: Packed bytes that a task holds back to send larger parts.
 HELD_BYTES = 12 << 20
+#: Windows compared at once within a bucket.
+SORTED_WINDOWS = 1 << 20
 NULL_ID = -(2**63)
 _PLACE = "doc long, tag long, start long"
 
@@ -140,24 +142,50 @@ def _join(parts: list[tuple[bytes, bytes]]) -> bytes:
     return np.int64(heads.shape[1]).tobytes() + heads.tobytes() + b"".join(t for _, t in parts)
 
 
-def _mark(table: pa.Table, size: int) -> pa.Table:
-    """Of one bucket: the word spans covered by windows that have an equal one earlier."""
+def _mark(table: pa.Table, size: int, most: int = SORTED_WINDOWS) -> pa.Table:
+    """Of one bucket: the word spans covered by windows that have an equal one earlier.
+
+    Buckets grow with the corpus. So parts are read one after another, leaving a hash and a place for each window, and
+    windows are compared in classes of about ``most``; equal ones are always in the same class.
+    """
     marked = {c: table.column(c).drop_null().to_numpy() for c in ("doc", "tag", "start", "stop")}
-    parts = [zstandard.decompress(p.as_py()) for p in table.column("part").drop_null()]
-    if parts:
-        counts = [int(np.frombuffer(p, np.int64, 1)[0]) for p in parts]
-        heads = [np.frombuffer(p, np.int64, 4 * n, 8).reshape(4, n) for p, n in zip(parts, counts, strict=True)]
-        doc, tag, start, length = np.concatenate(heads, axis=1)
-        data = np.concatenate([np.frombuffer(p, np.uint8, -1, 8 + 32 * n) for p, n in zip(parts, counts, strict=True)])
-        del parts
-        spans = words.split(data, np.append(0, np.cumsum(length)))
-        hashes, at = words.windows(words.hash_spans(data, spans), spans.first, size)
-        own = spans.owner[at]
-        doc, tag, start = doc[own], tag[own], start[own] + at - spans.first[own]
-        later, _ = _earliest(hashes, doc, tag, start)
-        more = _runs(doc[later], tag[later], start[later], size)
-        marked = {c: np.concatenate([marked[c], more[c]]) for c in marked}
-    return pa.table(marked)
+    heads, hashes, owners, places, n_runs = [], [], [], [], 0
+    for packed in table.column("part").drop_null():
+        part = zstandard.decompress(packed.as_py())
+        n = int(np.frombuffer(part, np.int64, 1)[0])
+        head = np.frombuffer(part, np.int64, 4 * n, 8).reshape(4, n)
+        data, edges = np.frombuffer(part, np.uint8, -1, 8 + 32 * n), np.append(0, np.cumsum(head[3]))
+        heads.append(head[:3].copy())
+        at = 0
+        while at < n:
+            end = max(at + 1, int(np.searchsorted(edges, edges[at] + words.SLICE_BYTES, "right")) - 1)
+            spans = words.split(data[edges[at] : edges[end]], edges[at : end + 1] - edges[at])
+            found, first = words.windows(words.hash_spans(data[edges[at] : edges[end]], spans), spans.first, size)
+            own = spans.owner[first]
+            hashes.append(found)
+            owners.append((own + at + n_runs).astype(np.int32))
+            places.append((first - spans.first[own]).astype(np.int32))
+            at = end
+        n_runs += n
+    if not n_runs:
+        return pa.table(marked)
+    doc, tag, start = np.concatenate(heads, axis=1)
+    hashes, owner, place = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
+    classes = len(hashes) // most + 1
+    later = np.zeros(len(hashes), bool)
+    for k in range(classes):
+        # The low bits of a hash are as good as random; the bucket was chosen by another hash.
+        some = np.flatnonzero(hashes % np.uint64(classes) == k) if classes > 1 else np.arange(len(hashes))
+        own = owner[some]
+        later[some] = _earliest(hashes[some], doc[own], tag[own], start[own] + place[some])[0]
+    owner, place = owner[later], place[later]
+    # Windows of a run still follow one another here.
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (place[1:] > place[:-1] + size)
+    last = np.append(np.flatnonzero(new)[1:], len(owner)) - 1 if len(owner) else np.zeros(0, int)
+    own = owner[new]
+    more = {"doc": doc[own], "tag": tag[own], "start": start[own] + place[new], "stop": start[own] + place[last] + size}
+    return pa.table({c: np.concatenate([marked[c], more[c]]) for c in marked})
 
 
 def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:

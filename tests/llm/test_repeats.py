@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from spendlake.llm.repeats import remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from spendlake.llm.repeats import _mark, _pack, remove_repeats
 
 
 def direct(rows, size):
@@ -45,3 +49,19 @@ def test_repeated_rows_and_null_ids(spark):
     got = sorted((r.doc_id or 0, r.text) for r in remove_repeats(docs).collect())
     assert got == [(0, text + " y"), (1, ""), (1, ""), (2, "p\nq")]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_large_bucket_needs_little_memory():
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["ab", "cde", "fghi", "jklmn"], k=400)) for _ in range(1500)]
+    texts += texts[:300]
+    n = len(texts)
+    batch = pa.record_batch({"doc": np.arange(n), "tag": np.zeros(n, np.int64), "text": pa.array(texts, pa.binary())})
+    bucket = pa.Table.from_batches(_pack(iter([batch]), 20, 1))
+    tracemalloc.start()
+    marked = _mark(bucket, 20, most=50_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * sum(map(len, texts))
+    gone = {(d, w) for d, a, b in zip(*(marked[c].to_pylist() for c in ("doc", "start", "stop")), strict=True) for w in range(a, b)}
+    assert gone == {(d, w) for d in range(1500, 1800) for w in range(400)}
