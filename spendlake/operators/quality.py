@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.constants import UNCATEGORIZED
@@ -78,13 +78,22 @@ DUPLICATE_KEY = ["data_compra", "nome_titular", "final_cartao", "descricao", "va
 
 
 def duplicate_fact_groups(t: DataFrame) -> DataFrame:
-    """Groups of transactions sharing date, card, merchant and amount() (NULL amounts together)."""
+    """Groups of transactions sharing date, card, merchant and amount() (NULL amounts together).
+
+    Distinct values are counted where they first occur in the sorted group, so each transaction is shuffled once.
+    """
+
+    def first_seen(c: str) -> Column:
+        before = F.lag(c).over(Window.partitionBy(*DUPLICATE_KEY).orderBy(c))
+        return (F.col(c).isNotNull() & ~F.col(c).eqNullSafe(before)).alias(f"_new_{c}")
+
     return (
-        t.groupBy(*DUPLICATE_KEY)
+        t.select(*DUPLICATE_KEY, first_seen("arquivo_origem"), first_seen("num_parcela"))
+        .groupBy(*DUPLICATE_KEY)
         .agg(
             F.count(F.lit(1)).alias("linhas"),
-            F.countDistinct("arquivo_origem").alias("arquivos"),
-            F.countDistinct("num_parcela").alias("parcelas_distintas"),
+            F.count_if("_new_arquivo_origem").alias("arquivos"),
+            F.count_if("_new_num_parcela").alias("parcelas_distintas"),
         )
         .where(F.col("linhas") > 1)
         .select(*DUPLICATE_KEY, *[F.col(c).cast("long").alias(c) for c in ("linhas", "arquivos", "parcelas_distintas")])
