@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from conftest import landed_rows
-from spendlake.operators import cleaning
+from spendlake.operators import cleaning, quality, reports
 
 
 def _clean(spark):
@@ -23,3 +23,14 @@ def test_cleaning_methods_are_small_enough_to_compile(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # the JVM compiles no method of more bytes
+
+
+def test_distinct_counts_do_not_multiply_rows(spark, capsys):
+    t = _clean(spark)
+    for df in (quality.duplicate_fact_groups(t), reports.holder_comparison_approx(t)):
+        df.explain()
+        assert "Expand" not in capsys.readouterr().out
+    group = quality.duplicate_fact_groups(t).first()
+    assert (group.linhas, group.arquivos, group.parcelas_distintas) == (3, 2, 1)
+    holder = reports.holder_comparison_approx(t).first()
+    assert (holder.meses_ativos, holder.categorias_distintas, holder.estabelecimentos_distintos) == (1, 1, 1)
