@@ -34,3 +34,14 @@ def test_distinct_counts_do_not_multiply_rows(spark, capsys):
     assert (group.linhas, group.arquivos, group.parcelas_distintas) == (3, 2, 1)
     holder = reports.holder_comparison_approx(t).first()
     assert (holder.meses_ativos, holder.categorias_distintas, holder.estabelecimentos_distintos) == (1, 1, 1)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_moves_each_line_once(spark):
+    records = landed_rows(spark, []).withColumnRenamed("linha", "registro")
+    for lines in (_clean(spark), cleaning.annotate_lines(records, key=None)):
+        assert _plan(lines).count("Exchange") == 1
+        assert "Join" not in _plan(lines)
