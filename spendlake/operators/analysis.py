@@ -62,9 +62,13 @@ def merchant_category_suggest(t: DataFrame) -> DataFrame:
 
 
 def split_by_manifest(rows: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines of files in the manifest, the other lines); decided by base name only."""
-    names = manifest.select("arquivo_origem").distinct()
-    return rows.join(names, "arquivo_origem", "left_semi"), rows.join(names, "arquivo_origem", "left_anti")
+    """(lines of files in the manifest, the other lines); decided by base name only.
+
+    The lines meet the manifest once and are stored with the answer. The few names are hashed, so lines need no sorting.
+    """
+    names = manifest.select("arquivo_origem").distinct().withColumn("_listed", F.lit(True)).hint("shuffle_hash")
+    lines = stored(rows.join(names, "arquivo_origem", "left"), "split-lines")
+    return lines.where("_listed").drop("_listed"), lines.where("_listed is null").drop("_listed")
 
 
 def incremental_vs_full_reconcile(rows: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -5,7 +5,12 @@ from __future__ import annotations
 import re
 
 from conftest import landed_rows
-from spendlake.operators import cleaning, quality, reports
+from pyspark.sql import functions as F
+
+from spendlake import jobs
+from spendlake.operators import analysis, cleaning, dimensions, quality, reports
+from spendlake.plans import dashboard
+from spendlake.plans.warehouse import TABLE_SCHEMAS
 
 
 def _clean(spark):
@@ -45,3 +50,11 @@ def test_cleaning_moves_each_line_once(spark):
     for lines in (_clean(spark), cleaning.annotate_lines(records, key=None)):
         assert _plan(lines).count("Exchange") == 1
         assert "Join" not in _plan(lines)
+
+
+def test_lines_split_by_the_manifest_meet_it_once(spark):
+    rows = spark.createDataFrame([("a.csv", 1), ("b.csv", 1)], "arquivo_origem string, linha int")
+    manifest = spark.createDataFrame([("a.csv",)], "arquivo_origem string")
+    for part, name in zip(analysis.split_by_manifest(rows, manifest), ("a.csv", "b.csv"), strict=True):
+        assert "Join" not in _plan(part)
+        assert [r.arquivo_origem for r in part.collect()] == [name]
