@@ -58,3 +58,12 @@ def test_lines_split_by_the_manifest_meet_it_once(spark):
     for part, name in zip(analysis.split_by_manifest(rows, manifest), ("a.csv", "b.csv"), strict=True):
         assert "Join" not in _plan(part)
         assert [r.arquivo_origem for r in part.collect()] == [name]
+
+
+def _star(spark) -> dict:
+    return {name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()}
+
+
+def test_key_checks_count_facts_before_they_are_moved(spark):
+    below_join = _plan(quality.check_missing_holder_key(_star(spark))).split("LeftAnti")[1]
+    assert "partial_count(1)" in below_join
