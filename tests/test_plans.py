@@ -67,3 +67,9 @@ def _star(spark) -> dict:
 def test_key_checks_count_facts_before_they_are_moved(spark):
     below_join = _plan(quality.check_missing_holder_key(_star(spark))).split("LeftAnti")[1]
     assert "partial_count(1)" in below_join
+
+
+def test_a_report_joins_only_the_dimensions_that_it_shows(spark):
+    t = dimensions.as_transactions(dimensions.transactions_view(_star(spark)))
+    assert _plan(t.groupBy("categoria").agg(F.sum("valor_brl"))).count("LeftOuter") == 1
+    assert _plan(t).count("LeftOuter") == 4
