@@ -73,3 +73,11 @@ def test_a_report_joins_only_the_dimensions_that_it_shows(spark):
     t = dimensions.as_transactions(dimensions.transactions_view(_star(spark)))
     assert _plan(t.groupBy("categoria").agg(F.sum("valor_brl"))).count("LeftOuter") == 1
     assert _plan(t).count("LeftOuter") == 4
+
+
+def test_a_dashboard_refresh_cleans_the_lines_once(spark, data_dir, monkeypatch):
+    given = []
+    refresh = dashboard.dashboard_refresh
+    monkeypatch.setattr(dashboard, "dashboard_refresh", lambda t, **filters: given.append(t) or refresh(t, **filters))
+    assert jobs.dashboard_refresh(spark, f"{data_dir}/sf0.001").count() > 0
+    assert "Exchange" not in _plan(given[0])
