@@ -104,9 +104,22 @@ def first_line(spark: SparkSession, file: str) -> str:
         reader.close()
 
 
+def _read_once(t: DataFrame) -> DataFrame:
+    """The transactions stored, so that several reports do not each join them from the warehouse.
+
+    Where a value cannot be read they stay as they are, and only the reports that need it fail.
+    """
+    try:
+        return stored(t, "transactions")
+    except Exception as exc:
+        print(f"transactions not stored: {str(exc).splitlines()[0]}")
+        return t
+
+
 def export_reports_csv(spark: SparkSession, t: DataFrame, out_dir: str) -> DataFrame:
     """Export every registered report in full; a failing report is skipped. Rows: nome, arquivo, linhas."""
     rows = []
+    t = _read_once(t)
     for name, job in REPORTS.items():
         try:
             d = export_report_csv(spark, job(t), name, out_dir).first()

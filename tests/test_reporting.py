@@ -44,6 +44,20 @@ def test_report_run_exports_what_it_counts(spark, loaded, scratch):
             assert len(file.read().splitlines()) == step["linhas"] + 1, step["nome"]
 
 
+def test_reports_share_one_reading_of_the_warehouse(spark, loaded, scratch):
+    _, t, star = loaded
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    exported = reporting.export_reports_csv(spark, t.where(counted("valor_brl")), scratch)
+    assert exported.count() == len(reporting.REPORTS)
+    assert read.value == t.count()
+
+
 def test_key_checks_find_missing_and_orphan_keys(loaded):
     _, t, star = loaded
     facts = star[dimensions.FACTS]
