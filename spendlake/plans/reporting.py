@@ -152,6 +152,8 @@ def report_run(
     report.show(truncate=False)
     steps.append((0, "validacoes", report.count(), "OK" if passed else "FALHA"))
     names = [only] if only else list(REPORTS)
+    if not only:
+        t = _read_once(t)
     for i, name in enumerate(names, start=1):
         try:
             df = stored(REPORTS[name](t).withColumn("_place", F.monotonically_increasing_id()), "report")
