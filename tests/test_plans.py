@@ -52,6 +52,13 @@ def test_cleaning_moves_each_line_once(spark):
         assert "Join" not in _plan(lines)
 
 
+def test_many_lines_are_sorted_in_more_tasks(spark):
+    rows = landed_rows(spark, [])
+    few, many = (cleaning.clean_statements(rows, n) for n in (10, 20 * cleaning.LINES_PER_TASK))
+    assert "REPARTITION_BY_COL" in _plan(few)
+    assert ", 20), REPARTITION_BY_NUM" in _plan(many)
+
+
 def test_lines_split_by_the_manifest_meet_it_once(spark):
     rows = spark.createDataFrame([("a.csv", 1), ("b.csv", 1)], "arquivo_origem string, linha int")
     manifest = spark.createDataFrame([("a.csv",)], "arquivo_origem string")
