@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from test_golden_statements import GOLDEN
 from test_statement_files import _sample
 
-from spendlake.operators import cleaning, dimensions
+from spendlake.operators import cleaning, dimensions, quality
 from spendlake.plans import etl, reporting
 from spendlake.plans.warehouse import Warehouse
 from spendlake.session import path_exists
@@ -161,3 +161,16 @@ def test_export_round_trip(spark, scratch):
         f"{scratch}/resultados_analiticos/amostra.csv"
     )
     assert {r[0] for r in back.collect()} == {"a;b", "line\nbreak", "plain"}
+
+
+def test_checks_do_not_gather_a_load_in_one_task(spark, scratch):
+    star = etl.landed_rows_load(spark, landed_rows(spark, GOLDEN), scratch, summarise=False).warehouse.star()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # A manifest naming many files is too large for Spark to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for check in (quality.check_missing_category_key, quality.fact_checks, quality.fact_duplicates):
+            plan = check(star)._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin [lote" in plan and "SortMergeJoin [lote" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
