@@ -174,3 +174,11 @@ def test_checks_do_not_gather_a_load_in_one_task(spark, scratch):
             assert "BroadcastHashJoin [lote" in plan and "SortMergeJoin [lote" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_each_load_is_written_to_its_own_part(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    t = cleaning.clean_statements(landed_rows(spark, GOLDEN))
+    for load in (3, 4, 4):
+        wh.write_table(dimensions.fact_table(t), dimensions.FACTS, 1, load)
+    assert wh.batch_table(dimensions.FACTS, 1, 3).count() == wh.batch_table(dimensions.FACTS, 1, 4).count() == 12
