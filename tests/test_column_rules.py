@@ -8,10 +8,11 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from spendlake.constants import WHITESPACE_CHARS
 from spendlake.functions.amounts import parse_amount
 from spendlake.functions.dates import parse_purchase_date
 from spendlake.functions.installments import installment_parts
-from spendlake.functions.text import clean_text, is_missing
+from spendlake.functions.text import clean_text, is_missing, strip
 
 AMOUNTS = [
     ("1.234,56", D("1234.56")), ("1,234.56", D("1234.56")), ("1234.56", D("1234.56")),
@@ -71,3 +72,9 @@ def test_text_cleaning_strips_unicode_space_and_keeps_case(spark):
     values = [" Ana\tLima ", "N/A", None, "  ", "Lazer "]
     assert _values(spark, values, clean_text) == ["Ana\tLima", "", "", "", "Lazer"]
     assert _values(spark, ["NA", " NA", "na", ""], is_missing) == [True, False, False, True]
+
+
+def test_strip_removes_each_white_space_character_at_either_end(spark):
+    texts = ["a", "~x!", "Única", "é", "\u1681", "\u4e2d\u6587", "a b"]
+    padded = [f"{left}{t}{right}" for t in texts for c in WHITESPACE_CHARS for left, right in ((c, ""), ("", c), (c, c))]
+    assert _values(spark, [*texts, *padded], strip) == [*texts, *[p.strip() for p in padded]]
